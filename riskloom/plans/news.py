@@ -145,3 +145,28 @@ def news_reply_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.reply_quality_report(read_table(spark, root, "news_replies"), read_table(spark, root, "headlines"))
+
+
+def near_duplicate_headlines(spark: SparkSession, root: str) -> DataFrame:
+    from riskloom.operators.near_duplicates import near_duplicate_pairs
+
+    return near_duplicate_pairs(read_table(spark, root, "headlines").select("headline"))
+
+
+CUTOFF = dt.datetime(2026, 3, 16)
+
+
+def analysis_incremental_merge(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Load rows received before ``cutoff`` into the keyed analysis table, then merge the later rows."""
+    from riskloom.operators.merge import merge_headlines
+
+    h = read_table(spark, root, "headlines")
+    table_root = work_path(spark, "tables", _slug(root), "headline_analysis_keyed", dt.datetime.now().strftime("%Y%m%dT%H%M%S%f"))
+    merge_headlines(spark, table_root, h.where(F.col("received_at") < F.lit(cutoff)))
+    return merge_headlines(spark, table_root, h.where(F.col("received_at") >= F.lit(cutoff)))
+
+
+def _slug(root: str) -> str:
+    import re
+
+    return re.sub("[^A-Za-z0-9]+", "_", root).strip("_")
