@@ -191,3 +191,31 @@ def entity_index_build_with_model(spark: SparkSession, root: str, model: str = D
     ents = read_table(spark, root, "entities").select("id", "name")
     vec = _model_vectors(spark, root, model).withColumnRenamed("vec", "embedding")
     return ents.join(vec, "id", "left").select("id", "name", "embedding", F.lit(model).alias("model"))
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+
+_DUCK_DECIDED = """
+SELECT id, d.n AS name, d.t AS change_type, commit_version FROM (
+SELECT id, arg_max(struct_pack(n := name, t := change_type), struct_pack(v := commit_version, p := prec)) AS d,
+       max(commit_version) AS commit_version
+FROM (SELECT DISTINCT id, name, change_type, commit_version,
+             CASE change_type WHEN 'update_postimage' THEN 3 WHEN 'insert' THEN 2 WHEN 'delete' THEN 1 END AS prec
+      FROM entity_changes WHERE change_type <> 'update_preimage')
+GROUP BY id)
+"""
+
+ENTITY_CURRENT_STATE_SQL = f"""
+SELECT e.id, e.name, CAST(NULL AS BIGINT) AS last_version FROM entities e
+WHERE e.id NOT IN (SELECT id FROM ({_DUCK_DECIDED}))
+UNION ALL
+SELECT id, name, commit_version AS last_version FROM ({_DUCK_DECIDED}) WHERE change_type <> 'delete'
+"""
+
+ENTITY_SNAPSHOT_DIFF_SQL = f"""
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN n.id IS NULL THEN o.name ELSE n.name END AS name,
+       CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change_type
+FROM (SELECT id, name FROM entities) o FULL OUTER JOIN ({ENTITY_CURRENT_STATE_SQL}) n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name
+"""

@@ -170,3 +170,128 @@ def _slug(root: str) -> str:
     import re
 
     return re.sub("[^A-Za-z0-9]+", "_", root).strip("_")
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+# DuckDB's regular expressions have no look-around, so a whole word is matched
+# with a consumed boundary character (or a text end) on each side instead.
+
+def _duck_labels(matched: str) -> str:
+    from riskloom.functions.vocab import ASSET_ALIASES, ASSET_LABELS
+
+    whens = " ".join(f"WHEN regexp_full_match({matched}, '{ASSET_ALIASES[a]}') THEN '{a}'" for a in ASSET_LABELS)
+    return f"CASE WHEN {matched} = '' THEN 'None' {whens} ELSE 'None' END"
+
+
+def _duck_patterns() -> tuple[str, str]:
+    from riskloom.functions.text import ASSET_ALTERNATION, TOPIC_ALTERNATION
+
+    rel = f"(^|[^a-z0-9_])({ASSET_ALTERNATION}|{TOPIC_ALTERNATION})([^a-z0-9_]|$)"
+    asset = f"(^|[^a-z0-9_])({ASSET_ALTERNATION})([^a-z0-9_]|$)"
+    return rel, asset
+
+
+_REL, _ASSET = _duck_patterns()
+DUCK_FLAG = f"CASE WHEN headline IS NULL THEN NULL WHEN regexp_matches(lower(headline), '{_REL}') THEN 1 ELSE 0 END"
+DUCK_LABEL = _duck_labels(f"regexp_extract(lower(headline), '{_ASSET}', 2)")
+DUCK_TRIAGED = f"""
+    SELECT *, CASE WHEN is_relevant = 1 AND exposure_asset <> 'None' AND exposure_asset <> 'N/A' THEN 'HIGH_PRIORITY'
+                   WHEN is_relevant = 1 AND (exposure_asset = 'None' OR exposure_asset = 'N/A') THEN 'MEDIUM_PRIORITY'
+                   ELSE 'LOW_PRIORITY' END AS risk_priority
+    FROM (SELECT *, CASE WHEN is_relevant = 1 THEN {DUCK_LABEL} ELSE 'N/A' END AS exposure_asset
+          FROM (SELECT *, {DUCK_FLAG} AS is_relevant FROM headlines))
+"""
+
+RELEVANCE_CLASSIFY_SQL = f"""
+SELECT headline_id, headline,
+       CASE WHEN is_relevant IS NULL THEN NULL ELSE '{{"relevant":"' || is_relevant || '"}}' END AS relevance_pred_raw,
+       is_relevant
+FROM (SELECT headline_id, headline, {DUCK_FLAG} AS is_relevant FROM headlines)
+"""
+
+ASSET_CLASSIFY_SQL = f"""
+SELECT headline_id, headline, is_relevant,
+       CASE WHEN is_relevant = 1 THEN '{{"exposure_asset":"' || exposure_asset || '"}}' END AS asset_pred_raw,
+       exposure_asset
+FROM ({DUCK_TRIAGED})
+"""
+
+RELEVANCE_DISTRIBUTION_SQL = f"""
+WITH g AS (SELECT is_relevant, count(*) AS count FROM ({DUCK_TRIAGED}) GROUP BY is_relevant),
+     t AS (SELECT CAST(sum(count) AS BIGINT) AS total FROM g)
+SELECT is_relevant, count, CAST((count * 20000 + total) // (2 * total) AS DOUBLE) / 100.0 AS percentage
+FROM g, t ORDER BY is_relevant NULLS FIRST
+"""
+
+ASSET_DISTRIBUTION_SQL = f"""
+WITH g AS (SELECT exposure_asset, count(*) AS headline_count FROM ({DUCK_TRIAGED}) WHERE is_relevant = 1
+           GROUP BY exposure_asset),
+     t AS (SELECT CAST(sum(headline_count) AS BIGINT) AS total FROM g)
+SELECT exposure_asset, headline_count,
+       CAST((headline_count * 20000 + total) // (2 * total) AS DOUBLE) / 100.0 AS percentage
+FROM g, t ORDER BY headline_count DESC, exposure_asset NULLS LAST
+"""
+
+SUMMARY_METRICS_SQL = f"""
+WITH a AS (SELECT count(*) AS m0,
+                  CAST(sum(CASE WHEN is_relevant = 1 THEN 1 ELSE 0 END) AS BIGINT) AS m1,
+                  CAST(sum(CASE WHEN risk_priority = 'HIGH_PRIORITY' THEN 1 ELSE 0 END) AS BIGINT) AS m2
+           FROM ({DUCK_TRIAGED}))
+SELECT 'Total Headlines' AS metric, m0 AS count FROM a
+UNION ALL SELECT 'Relevant Headlines', m1 FROM a
+UNION ALL SELECT 'Headlines with Asset Mapping', m2 FROM a
+"""
+
+SOURCE_RELEVANCE_RATES_SQL = f"""
+SELECT source, count(*) AS headlines,
+       count(*) FILTER (WHERE is_relevant = 1) AS relevant,
+       count(*) FILTER (WHERE risk_priority = 'HIGH_PRIORITY') AS high_priority,
+       CAST(count(*) FILTER (WHERE is_relevant = 1) AS DOUBLE) / count(*) AS relevant_share
+FROM ({DUCK_TRIAGED}) GROUP BY source
+"""
+
+DUCK_TEXT_KEY = "nullif(lower(trim(regexp_replace(headline, '[ \\t\\n\\r\\x{00a0}]+', ' ', 'g'))), '')"
+
+HEADLINE_TEXT_GROUPS_SQL = f"""
+SELECT text_key, count(*) AS copies, count(DISTINCT headline_id) AS distinct_ids,
+       count(DISTINCT source) AS sources, min(published_at) AS first_published
+FROM (SELECT *, {DUCK_TEXT_KEY} AS text_key FROM headlines) WHERE text_key IS NOT NULL GROUP BY text_key
+"""
+
+LATE_HEADLINES_SQL = """
+SELECT headline_id, source, published_at, received_at,
+       CAST(trunc((epoch_us(received_at) - epoch_us(published_at)) / 1000000.0) AS BIGINT) AS lag_seconds,
+       epoch_us(received_at) - epoch_us(published_at) < 0 AS early
+FROM headlines
+WHERE published_at IS NOT NULL
+  AND (epoch_us(received_at) - epoch_us(published_at) > 3600000000 OR epoch_us(received_at) < epoch_us(published_at))
+"""
+
+DUCK_JSON = "CASE WHEN reply IS NOT NULL AND json_valid(trim(reply, ' \t\n\r')) THEN trim(reply, ' \t\n\r') END"
+
+RELEVANCE_FLAG_PARSE_SQL = f"""
+SELECT reply_id, headline_id,
+       CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.relevant') = 'VARCHAR'
+                 AND json_extract_string(j, '$.relevant') IN ('0', '1')
+            THEN CAST(json_extract_string(j, '$.relevant') AS INTEGER)
+            WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.relevant') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                 AND CAST(json_extract(j, '$.relevant') AS DOUBLE) IN (0, 1)
+            THEN CAST(CAST(json_extract(j, '$.relevant') AS DOUBLE) AS INTEGER) END AS is_relevant
+FROM (SELECT *, {DUCK_JSON} AS j FROM news_replies WHERE task = 'relevance')
+"""
+
+NEWS_REPLY_VALIDATION_SQL = f"""
+SELECT reply_id, headline_id, task, problem IS NULL AS is_valid, problem FROM (
+  SELECT *, CASE
+    WHEN reply IS NULL THEN 'call_failed'
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'invalid_json'
+    WHEN json_type(j, k) IS NULL THEN 'missing_field'
+    WHEN json_type(j, k) <> 'VARCHAR' THEN 'bad_value'
+    WHEN task = 'relevance' AND json_extract_string(j, k) IN ('0', '1') THEN NULL
+    WHEN task = 'asset' AND json_extract_string(j, k) IN
+         ('Eurostoxx50', 'VSTOXX', 'Bund_Futures', 'DAX', 'CAC40', 'EUR_USD', 'Oil', 'iTraxx_Europe', 'None') THEN NULL
+    ELSE 'bad_value' END AS problem
+  FROM (SELECT *, {DUCK_JSON} AS j,
+               CASE WHEN task = 'relevance' THEN '$.relevant' ELSE '$.exposure_asset' END AS k
+        FROM news_replies))
+"""

@@ -35,14 +35,37 @@ def build_session(master: str = "local[*]", app: str = "riskloom", conf: dict |
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when the session has none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root.rstrip("/")
 
 
+def ship_package(spark: SparkSession, folder: str) -> str:
+    """Zip this package into ``folder`` and add it to the session's Python path, like ``--py-files``.
+
+    Python workers then import the library even when it is not installed on
+    the executors.
+    """
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(folder, "riskloom.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    return target
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
