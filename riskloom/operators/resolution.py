@@ -76,7 +76,7 @@ def name_hits(names: DataFrame, index: DataFrame, k: int = 5, approx: bool = Fal
     distinct = names.select("name_norm").where(F.col("name_norm").isNotNull()).distinct()
     queries = vectors.embed(distinct, "name_norm", "vec").withColumnRenamed("name_norm", "qid")
     if approx:
-        hits = vectors.knn_lsh(queries, index_for_search(index), k=k, payload=["name"], tables=6, bits=4)
+        hits = vectors.knn_ivf(queries, index_for_search(index), k=k, payload=["name"], nprobe=8)
     else:
         hits = vectors.knn_exact(queries, index_for_search(index), k=k, payload=["name"])
     return hits.withColumnRenamed("qid", "name_norm")

@@ -12,8 +12,11 @@ pairs with one matrix product and keeps the top k per query. A final window
 keeps the global top k. No pair ever becomes a Spark row, and each task's
 memory is bounded by the block sizes, whatever the table sizes.
 
-Approximate top-k: the same kernel runs per LSH bucket (random hyperplanes
-over several tables), so only vectors sharing a bucket are scored.
+Approximate top-k: an inverted-file search. Spark ML k-means splits the
+index into clusters; each query is scored with the same kernel against the
+clusters nearest to it only. For neighbours within one table, a few rounds
+of neighbour-of-neighbour refinement then recover most of what the first
+pass missed.
 """
 
 from __future__ import annotations
@@ -183,87 +186,115 @@ def knn_exact(
 # --------------------------------------------------------------------------- approximate search
 
 
-def _planes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((tables, bits, dim))
+def _unit(m: np.ndarray) -> np.ndarray:
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def _signatures(df: DataFrame, key: str, planes: np.ndarray, center: np.ndarray | None, extra: list[str]) -> DataFrame:
-    """Rows of ``df`` repeated once per hash table with their bucket code (``tbl``, ``bucket``)."""
-    tables, bits, dim = planes.shape
-    flat = planes.reshape(tables * bits, dim)
-    weights = (1 << np.arange(bits)).astype(np.int64)
+def kmeans_centroids(index: DataFrame, k: int, seed: int = 11, max_iter: int = 10) -> np.ndarray:
+    """Unit-length centroids of the unit-normalised index vectors, from Spark ML k-means (k x dim on the driver)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
-    def sig(it):
-        for pdf in it:
-            if pdf.empty:
-                continue
-            m = _matrix(pdf["vec"])
-            m = m / np.linalg.norm(m, axis=1, keepdims=True)
-            if center is not None:
-                m = m - center
-            proj = (m @ flat.T > 0).reshape(len(pdf), tables, bits)
-            codes = (proj * weights).sum(axis=2)
-            yield pd.DataFrame({
-                key: np.repeat(pdf[key].to_numpy(), tables),
-                "tbl": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                "bucket": codes.reshape(-1).astype(np.int64),
-            })
-
-    schema = T.StructType([df.schema[key], T.StructField("tbl", T.IntegerType()),
-                           T.StructField("bucket", T.LongType())])
-    codes = df.select(key, "vec").mapInPandas(sig, schema)
-    return codes.join(df.select(key, "vec", *extra), key, "inner")
-
-
-def mean_direction(df: DataFrame, vec: str = "vec") -> np.ndarray:
-    """Mean of the unit-length vectors, from per-partition partial sums (one small row per partition)."""
-    def partial(it):
-        total, n, dim = None, 0, None
+    unit = index.select(F.transform("vec", lambda x: x / F.sqrt(F.aggregate(
+        "vec", F.lit(0.0).cast("double"), lambda acc, y: acc + y.cast("double") * y))).alias("u"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(
+        unit.select(array_to_vector("u").alias("features")))
+    return _unit(np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]))
+
+
+def _assign(df: DataFrame, key: str, centroids: np.ndarray, nprobe: int) -> DataFrame:
+    """(key, cluster) for the ``nprobe`` centroids nearest each row's vector."""
+    def run(it):
         for pdf in it:
             if pdf.empty:
                 continue
-            m = _matrix(pdf[vec])
-            m = m / np.linalg.norm(m, axis=1, keepdims=True)
-            total = m.sum(axis=0) if total is None else total + m.sum(axis=0)
-            n += len(pdf)
-        if n:
-            yield pd.DataFrame({"s": [total.tolist()], "n": [n]})
+            sims = _unit(_matrix(pdf["vec"])) @ centroids.T
+            top = np.argsort(-sims, axis=1)[:, :nprobe]
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), top.shape[1]),
+                                "cluster": top.reshape(-1).astype(np.int32)})
 
-    parts = _usable(df.select(vec), vec).mapInPandas(partial, "s array<double>, n long").collect()
-    if not parts:
-        return None
-    total = np.sum([np.asarray(r["s"]) for r in parts], axis=0)
-    return total / sum(r["n"] for r in parts)
+    schema = T.StructType([df.schema[key], T.StructField("cluster", T.IntegerType())])
+    return df.select(key, "vec").mapInPandas(run, schema)
 
 
-def knn_lsh(
+def knn_ivf(
     queries: DataFrame,
     index: DataFrame,
     k: int = 5,
     exclude_self: bool = False,
     payload: list[str] | None = None,
-    tables: int = 12,
-    bits: int = 8,
-    seed: int = 7,
-    centered: bool = True,
+    clusters: int | None = None,
+    nprobe: int = 8,
+    block_rows: int = 2048,
+    seed: int = 11,
 ) -> DataFrame:
-    """Approximate top-k: exact cosine within random-hyperplane LSH buckets over several tables.
-
-    Each query is scored only against index rows sharing one of its ``tables``
-    bucket codes; returned similarities are true cosines, and a pair found in
-    several tables counts once.
+    """Approximate top-k: each query is scored exactly against the index rows of its ``nprobe`` nearest
+    k-means clusters (an inverted-file search). A large cluster is split into chunks of at most
+    ``block_rows`` rows, so no task holds more than one block of it.
     """
     payload = payload or []
     q = _usable(queries.select("qid", "vec"), "vec").checkpoint()
     ix = _usable(index.select("id", "vec", *payload), "vec").checkpoint()
-    dim = len(ix.select("vec").first()["vec"]) if ix.take(1) else DIM
-    planes = _planes(dim, tables, bits, seed)
-    center = mean_direction(ix) if centered else None
-    qs = _signatures(q, "qid", planes, center, [])
-    xs = _signatures(ix, "id", planes, center, payload)
-    out_schema = _pair_schema(q, ix, payload)
-    partial = xs.groupBy("tbl", "bucket").cogroup(qs.groupBy("tbl", "bucket")).applyInPandas(
-        _cogroup_kernel(k, exclude_self, payload, isinstance(q.schema["qid"].dataType, T.StringType)), out_schema
+    n_i = ix.count()
+    if n_i == 0 or q.count() == 0:
+        return knn_exact(queries, index, k, exclude_self, payload, block_rows)
+    clusters = clusters or max(1, min(4096, int(math.sqrt(n_i))))
+    centroids = kmeans_centroids(ix, clusters, seed)
+    ix_c = _assign(ix.withColumnRenamed("id", "qid"), "qid", centroids, 1).withColumnRenamed("qid", "id")
+    sizes = {r["cluster"]: r["n"] for r in ix_c.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    chunks = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(max(1, math.ceil(n / block_rows))))])
+    ib = ix_c.join(ix, "id").withColumn("c", F.pmod(F.xxhash64("id"), F.coalesce(chunks[F.col("cluster")], F.lit(1)))
+                                         .cast("int"))
+    qc = _assign(q, "qid", centroids, nprobe).join(q, "qid")
+    qb = qc.withColumn("c", F.explode(F.sequence(F.lit(0), F.coalesce(chunks[F.col("cluster")], F.lit(1)) - 1)))
+    partial = ib.groupBy("cluster", "c").cogroup(qb.groupBy("cluster", "c")).applyInPandas(
+        _cogroup_kernel(k, exclude_self, payload, isinstance(q.schema["qid"].dataType, T.StringType)),
+        _pair_schema(q, ix, payload),
     )
-    distinct_pairs = partial.dropDuplicates(["qid", "id"])
-    return _rank_top_k(distinct_pairs, k).select("qid", "rank", "id", "similarity", *payload)
+    return _rank_top_k(partial, k).select("qid", "rank", "id", "similarity", *payload)
+
+
+def _local_join_kernel(k: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = pdf["id"].to_numpy(np.int64)
+        if len(ids) < 2:
+            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
+                                 "similarity": pd.Series([], dtype="float64")})
+        m = _matrix(pdf["vec"])
+        qid, pos, sim = top_k_block(ids, m, ids, m, k, exclude_self=True)
+        return pd.DataFrame({"qid": qid, "id": ids[pos], "similarity": sim})
+
+    return run
+
+
+def refine_neighbors(graph: DataFrame, vecs: DataFrame, k: int, rounds: int = 2) -> DataFrame:
+    """Neighbour-of-neighbour refinement of a self-kNN graph (qid, id, similarity).
+
+    Each round groups every node with its neighbours and reverse neighbours,
+    scores all pairs inside that small group exactly, and keeps the best k per
+    node. Each round's graph is checkpointed so lineage stays short.
+    """
+    g = graph.select("qid", "id", "similarity")
+    for _ in range(rounds):
+        edges = g.select(F.col("qid").alias("x"), F.col("id").alias("u")).unionByName(
+            g.select(F.col("id").alias("x"), F.col("qid").alias("u"))
+        ).unionByName(g.select(F.col("qid").alias("x"), F.col("qid").alias("u"))).distinct()
+        groups = edges.join(vecs.select(F.col("id").alias("u"), "vec"), "u").select("x", F.col("u").alias("id"), "vec")
+        cands = groups.groupBy("x").applyInPandas(
+            _local_join_kernel(k), "qid long, id long, similarity double")
+        merged = g.unionByName(cands).dropDuplicates(["qid", "id"])
+        g = _rank_top_k(merged, k).select("qid", "id", "similarity").checkpoint()
+    return g
+
+
+def knn_self_approx(vecs: DataFrame, k: int = 5, nprobe: int = 6, work_k: int = 15, rounds: int = 2,
+                    clusters: int | None = None) -> DataFrame:
+    """Approximate k nearest other rows for every row of (id, vec): an inverted-file pass for
+    ``work_k`` candidates, then neighbour-of-neighbour refinement; returns the best k."""
+    v = _usable(vecs.select("id", "vec"), "vec").checkpoint()
+    n = v.count()
+    clusters = clusters or max(1, min(4096, int(math.sqrt(n) * 0.6)))
+    first = knn_ivf(v.withColumnRenamed("id", "qid"), v, k=work_k, exclude_self=True, clusters=clusters,
+                    nprobe=nprobe)
+    refined = refine_neighbors(first, v, work_k, rounds)
+    return _rank_top_k(refined, k).select("qid", "rank", "id", "similarity")

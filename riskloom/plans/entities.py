@@ -82,8 +82,7 @@ def vector_neighbors(spark: SparkSession, root: str, k: int = 5, model: str = DE
 
 def vector_neighbors_approx(spark: SparkSession, root: str, k: int = 5, model: str = DEFAULT_VECTOR_MODEL) -> DataFrame:
     v = _model_vectors(spark, root, model)
-    hits = vectors.knn_lsh(v.withColumnRenamed("id", "qid"), v, k=k, exclude_self=True, tables=28, bits=6,
-                           centered=False)
+    hits = vectors.knn_self_approx(v, k=k)
     return hits.select(F.col("qid").alias("id"), "rank", F.col("id").alias("neighbor_id"), "similarity")
 
 
