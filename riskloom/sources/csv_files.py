@@ -22,7 +22,8 @@ READ_OPTIONS = {
     "escape": '"',
     "mode": "FAILFAST",
     "enforceSchema": "false",
-    "nullValue": "",
+    # Unquoted empty fields arrive as the parser's NULL marker; a quoted "" stays an empty string.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
