@@ -190,16 +190,30 @@ def _unit(m: np.ndarray) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def kmeans_centroids(index: DataFrame, k: int, seed: int = 11, max_iter: int = 10) -> np.ndarray:
-    """Unit-length centroids of the unit-normalised index vectors, from Spark ML k-means (k x dim on the driver)."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    unit = index.select(F.transform("vec", lambda x: x / F.sqrt(F.aggregate(
-        "vec", F.lit(0.0).cast("double"), lambda acc, y: acc + y.cast("double") * y))).alias("u"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(
-        unit.select(array_to_vector("u").alias("features")))
-    return _unit(np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]))
+def kmeans_centroids(index: DataFrame, k: int, seed: int = 11, max_iter: int = 15,
+                     train_rows: int = 32768) -> np.ndarray:
+    """Unit-length centroids for an inverted-file search, by spherical k-means.
+
+    Centroids only decide which part of the index each query scans, not any
+    score, so they are trained, as vector indexes usually are, on a bounded
+    training set: the ``train_rows`` index rows with the smallest id hash
+    (deterministic, and a fixed size however large the index). The result
+    is k x dim numbers.
+    """
+    rows = index.orderBy(F.xxhash64("id"), "id").limit(train_rows).select("vec").collect()
+    x = _unit(np.vstack([np.asarray(r["vec"], dtype=np.float64) for r in rows]))
+    k = min(k, len(x))
+    rng = np.random.default_rng(seed)
+    c = x[rng.choice(len(x), k, replace=False)].copy()
+    for _ in range(max_iter):
+        assign = np.argmax(x @ c.T, axis=1)
+        sums = np.zeros_like(c)
+        np.add.at(sums, assign, x)
+        counts = np.bincount(assign, minlength=k)
+        moved = counts > 0
+        c[moved] = sums[moved]
+        c = _unit(c)
+    return c
 
 
 def _assign(df: DataFrame, key: str, centroids: np.ndarray, nprobe: int) -> DataFrame:
@@ -256,31 +270,41 @@ def knn_ivf(
 
 def _local_join_kernel(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["id"].to_numpy(np.int64)
-        if len(ids) < 2:
+        outs = []
+        for _, grp in pdf.groupby("x", sort=False):
+            ids = grp["id"].to_numpy(np.int64)
+            if len(ids) < 2:
+                continue
+            m = _matrix(grp["vec"])
+            qid, pos, sim = top_k_block(ids, m, ids, m, k, exclude_self=True)
+            outs.append(pd.DataFrame({"qid": qid, "id": ids[pos], "similarity": sim}))
+        if not outs:
             return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
                                  "similarity": pd.Series([], dtype="float64")})
-        m = _matrix(pdf["vec"])
-        qid, pos, sim = top_k_block(ids, m, ids, m, k, exclude_self=True)
-        return pd.DataFrame({"qid": qid, "id": ids[pos], "similarity": sim})
+        return pd.concat(outs, ignore_index=True)
 
     return run
 
 
-def refine_neighbors(graph: DataFrame, vecs: DataFrame, k: int, rounds: int = 2) -> DataFrame:
+def refine_neighbors(graph: DataFrame, vecs: DataFrame, k: int, rounds: int = 2, nodes_per_group: int = 256) -> DataFrame:
     """Neighbour-of-neighbour refinement of a self-kNN graph (qid, id, similarity).
 
-    Each round groups every node with its neighbours and reverse neighbours,
-    scores all pairs inside that small group exactly, and keeps the best k per
-    node. Each round's graph is checkpointed so lineage stays short.
+    Each round puts every node together with its neighbours and reverse
+    neighbours, scores all pairs inside that small neighbourhood exactly, and
+    keeps the best k per node. Neighbourhoods are processed in hash buckets of
+    about ``nodes_per_group`` nodes per pandas call; each round's graph is
+    checkpointed so lineage stays short.
     """
     g = graph.select("qid", "id", "similarity")
+    n = g.select("qid").distinct().count()
+    buckets = max(1, math.ceil(n / nodes_per_group))
     for _ in range(rounds):
         edges = g.select(F.col("qid").alias("x"), F.col("id").alias("u")).unionByName(
             g.select(F.col("id").alias("x"), F.col("qid").alias("u"))
         ).unionByName(g.select(F.col("qid").alias("x"), F.col("qid").alias("u"))).distinct()
-        groups = edges.join(vecs.select(F.col("id").alias("u"), "vec"), "u").select("x", F.col("u").alias("id"), "vec")
-        cands = groups.groupBy("x").applyInPandas(
+        groups = edges.join(vecs.select(F.col("id").alias("u"), "vec"), "u").select(
+            "x", F.col("u").alias("id"), "vec", F.pmod(F.xxhash64("x"), F.lit(buckets)).alias("bucket"))
+        cands = groups.groupBy("bucket").applyInPandas(
             _local_join_kernel(k), "qid long, id long, similarity double")
         merged = g.unionByName(cands).dropDuplicates(["qid", "id"])
         g = _rank_top_k(merged, k).select("qid", "id", "similarity").checkpoint()
