@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from riskloom.functions.text import asset_key as asset_key_expr
 from riskloom.functions.text import collapse_name
 from riskloom.functions.vocab import ASSET_LABELS, NO_ASSET, SKIPPED
-from riskloom.plans.joins import broadcast_if_small, fits_rows
+from riskloom.plans.joins import fits_rows
 
 DEFAULT_WINDOW = (dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3))
 POSITION_COLUMNS = ["position_id", "member_lei", "member_name", "exposure_asset", "exposure_type", "exposure_value"]
@@ -46,9 +46,11 @@ def in_window(headlines: DataFrame, window: tuple[dt.datetime, dt.datetime] = DE
 def news_exposure_impact(triaged: DataFrame, exposures: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Every headline row paired with every position in its asset; unmatched headlines kept once.
 
-    Planned as an inner join (broadcasting whichever side is provably small)
-    plus an anti join against the set of held asset keys (at most eight rows),
-    so no task ever receives all rows of one asset.
+    When the positions fit the broadcast bound this is one broadcast left
+    join. Otherwise it is an inner join (broadcasting the news side if that is
+    provably small, else a salted join) plus an anti join against the set of
+    held asset keys (at most eight rows), so no task ever receives all rows
+    of one asset.
     """
     news = triaged.select(
         "headline_id", "headline", F.col("is_relevant").alias("relevant"),
@@ -59,16 +61,17 @@ def news_exposure_impact(triaged: DataFrame, exposures: DataFrame, max_broadcast
         F.col("asset_key").alias("exposure_asset"), "position_id", "member_lei", "member_name",
         "exposure_type", "exposure_value",
     )
+    cols = ["headline_id", "headline", "relevant", "exposure_asset", "position_id", "member_lei", "member_name",
+            "exposure_type", "exposure_value"]
     if fits_rows(pos, max_broadcast_rows):
-        matched = news.join(F.broadcast(pos), "exposure_asset", "inner")
-    elif fits_rows(news, max_broadcast_rows):
+        # One pass: a left join that builds the hash table from the (checked) position side.
+        return news.join(F.broadcast(pos), "exposure_asset", "left").select(*cols)
+    if fits_rows(news, max_broadcast_rows):
         matched = F.broadcast(news).join(pos, "exposure_asset", "inner")
     else:
         matched = salted_join(news, pos, "exposure_asset")
     held = pos.select("exposure_asset").distinct()  # at most eight labels
     unmatched = news.join(F.broadcast(held), "exposure_asset", "left_anti")
-    cols = ["headline_id", "headline", "relevant", "exposure_asset", "position_id", "member_lei", "member_name",
-            "exposure_type", "exposure_value"]
     return matched.select(*cols).unionByName(
         unmatched.select(
             "headline_id", "headline", "relevant", "exposure_asset",
