@@ -72,6 +72,27 @@ def structured_infer(prompts: str | Column, model: Model, batch_size: int = 32)
     return call.asNondeterministic()(col)
 
 
+def register_model(spark, name: str, model: Model, batch_size: int = 32) -> None:
+    """Make ``model`` callable from SQL as ``name(prompt)`` returning struct<reply, error>."""
+
+    @F.pandas_udf("struct<reply:string,error:string>")
+    def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for s in batches:
+            replies, errors = [None] * len(s), [None] * len(s)
+            todo = [i for i, p in enumerate(s) if p is not None]
+            for start in range(0, len(todo), batch_size):
+                chunk = todo[start:start + batch_size]
+                try:
+                    for i, r in zip(chunk, model([s.iloc[i] for i in chunk])):
+                        replies[i] = r
+                except Exception as e:  # reported per row, the query goes on
+                    for i in chunk:
+                        errors[i] = f"{type(e).__name__}: {e}"
+            yield pd.DataFrame({"reply": replies, "error": errors})
+
+    spark.udf.register(name, call.asNondeterministic())
+
+
 def triage_prompts(classified: DataFrame, text: str = "headline") -> DataFrame:
     """Relevance prompt for every row; asset prompt only where ``is_relevant`` = 1."""
     return classified.withColumn("relevance_prompt", F.concat(F.lit(RELEVANCE_INSTRUCTION), F.col(text))).withColumn(

@@ -60,6 +60,36 @@ def pair_score(a_norm: str | Column, b_norm: str | Column) -> Column:
     )
 
 
+def score_pairs(df: DataFrame, a_norm: str, b_norm: str, out: str = "s") -> DataFrame:
+    """Add ``out`` = pair_score of two normalised-name columns, computing cores, digit runs and
+    initials as separate columns first so each generated expression stays small."""
+    staged = df.select(
+        "*",
+        _core(F.col(a_norm)).alias("_ca"), _core(F.col(b_norm)).alias("_cb"),
+        F.regexp_extract_all(F.col(a_norm), F.lit("[0-9]+"), 0).alias("_da"),
+        F.regexp_extract_all(F.col(b_norm), F.lit("[0-9]+"), 0).alias("_db"),
+        _initials(F.col(a_norm)).alias("_ia"), _initials(F.col(b_norm)).alias("_ib"),
+        F.regexp_replace(F.col(a_norm), " ", "").alias("_sa"), F.regexp_replace(F.col(b_norm), " ", "").alias("_sb"),
+    )
+    a, b, ca, cb = F.col(a_norm), F.col(b_norm), F.col("_ca"), F.col("_cb")
+    one_edit = (F.length(ca) >= 5) & (F.length(cb) >= 5) & (F.levenshtein(ca, cb, 1) == 1)
+    joined_legal = F.exists(legal_word_array(), lambda w: (ca == F.concat(cb, w)) | (cb == F.concat(ca, w)))
+
+    def initials(squeezed, other_initials):
+        return (F.length(F.regexp_replace(squeezed, "[^a-z]", "")) >= 3) & (squeezed == other_initials)
+
+    score = (
+        F.when(a == b, F.struct(F.lit(5).alias("score"), F.lit("exact").alias("rule")))
+        .when((ca == cb) & (ca != ""), F.struct(F.lit(4).alias("score"), F.lit("core").alias("rule")))
+        .when((F.col("_da") == F.col("_db")) & (one_edit | joined_legal),
+              F.struct(F.lit(3).alias("score"), F.lit("variant").alias("rule")))
+        .when(initials(F.col("_sa"), F.col("_ib")) | initials(F.col("_sb"), F.col("_ia")),
+              F.struct(F.lit(2).alias("score"), F.lit("initials").alias("rule")))
+        .otherwise(F.struct(F.lit(1).alias("score"), F.lit("none").alias("rule")))
+    )
+    return staged.withColumn(out, score).drop("_ca", "_cb", "_da", "_db", "_ia", "_ib", "_sa", "_sb")
+
+
 # --------------------------------------------------------------------------- search
 
 
@@ -92,7 +122,8 @@ def knn_join(masters: DataFrame, index: DataFrame, key: str = "master_id", text:
 
 def scored_hits(hits: DataFrame) -> DataFrame:
     """Hits per normalised name with their rule score against it."""
-    return hits.withColumn("_s", pair_score(F.col("name_norm"), normalise_name("name"))).select(
+    staged = score_pairs(hits.withColumn("_other", normalise_name("name")), "name_norm", "_other", "_s")
+    return staged.select(
         "name_norm", "rank", "id", "name", "similarity", F.col("_s.score").alias("score"), F.col("_s.rule").alias("rule")
     )
 
@@ -150,9 +181,10 @@ def candidate_lists(hits: DataFrame, key: str = "master_id") -> DataFrame:
 
 def candidate_pair_scores(masters: DataFrame, hits: DataFrame, key: str = "master_id",
                           text: str = "master_entity") -> DataFrame:
-    j = hits.join(masters.select(key, text), key, "inner")
-    s = pair_score(normalise_name(text), normalise_name("name"))
-    return j.select(key, "rank", "id", s["score"].alias("score"), s["rule"].alias("rule"))
+    j = hits.join(masters.select(key, text), key, "inner").select(
+        key, "rank", "id", normalise_name(text).alias("_a"), normalise_name("name").alias("_b"))
+    return score_pairs(j, "_a", "_b").select(key, "rank", "id", F.col("s.score").alias("score"),
+                                             F.col("s.rule").alias("rule"))
 
 
 def resolve_from_replies(resolved: DataFrame, match_replies: DataFrame, key: str = "master_id") -> DataFrame:

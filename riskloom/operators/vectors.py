@@ -22,6 +22,7 @@ pass missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -322,3 +323,25 @@ def knn_self_approx(vecs: DataFrame, k: int = 5, nprobe: int = 6, work_k: int =
                     nprobe=nprobe)
     refined = refine_neighbors(first, v, work_k, rounds)
     return _rank_top_k(refined, k).select("qid", "rank", "id", "similarity")
+
+
+def embed_with_model(df: DataFrame, model, name_col: str = "name", out_col: str = "embedding",
+                     batch_size: int = 256) -> DataFrame:
+    """Add vectors from a caller's embedding model instead of the default embedder.
+
+    ``model`` takes a list of texts and returns one vector (sequence of floats)
+    per text. It runs in an iterator pandas UDF, so it is set up once per task
+    and called on batches; NULL or blank texts get a NULL vector and are not sent.
+    """
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def call(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for s in batches:
+            out = [None] * len(s)
+            todo = [i for i, t in enumerate(s) if t is not None and str(t).strip()]
+            for start in range(0, len(todo), batch_size):
+                chunk = todo[start:start + batch_size]
+                for i, v in zip(chunk, model([s.iloc[i] for i in chunk])):
+                    out[i] = np.asarray(v, dtype=np.float32)
+            yield pd.Series(out)
+
+    return df.withColumn(out_col, call.asNondeterministic()(F.col(name_col)))

@@ -174,9 +174,9 @@ def entity_duplicate_clusters(spark: SparkSession, root: str, k: int = 5) -> Dat
     queries = ix.select(F.col("id").alias("qid"), F.col("embedding").alias("vec"))
     hits = vectors.knn_exact(queries, resolution.index_for_search(ix), k=k, exclude_self=True, payload=["name"])
     names = ix.select(F.col("id").alias("qid"), F.col("name").alias("qname"))
-    scored = hits.join(names, "qid").withColumn(
-        "s", resolution.pair_score(resolution.normalise_name("qname"), resolution.normalise_name("name"))
-    )
+    pairs = hits.join(names, "qid").select(
+        "qid", "id", resolution.normalise_name("qname").alias("a"), resolution.normalise_name("name").alias("b"))
+    scored = resolution.score_pairs(pairs, "a", "b")
     edges = scored.where(F.col("s.score") >= 3).select(F.col("qid").alias("src"), F.col("id").alias("dst"))
     comp = graph.connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -186,10 +186,23 @@ def entity_duplicate_clusters(spark: SparkSession, root: str, k: int = 5) -> Dat
 
 
 def entity_index_build_with_model(spark: SparkSession, root: str, model: str = DEFAULT_VECTOR_MODEL) -> DataFrame:
-    """Index rows whose vectors come from an external embedding model's table instead of the default embedder."""
+    """The name index with vectors recorded from an external embedding model instead of the default embedder.
+
+    Exact copies of a vector row count once and other models' rows are left
+    out; entities without a vector keep a NULL embedding and are never found
+    by search. The index is stored like the default one, recording the model
+    as its embedder, so a sync with the default embedder refuses it.
+    """
+    from riskloom.sources.versioned import VersionedTable
+
     ents = read_table(spark, root, "entities").select("id", "name")
     vec = _model_vectors(spark, root, model).withColumnRenamed("vec", "embedding")
-    return ents.join(vec, "id", "left").select("id", "name", "embedding", F.lit(model).alias("model"))
+    rows = ents.join(vec, "id", "left").select(
+        "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(False).alias("deleted"))
+    store = VersionedTable(spark, work_path(spark, "index", _slug(root), f"entities_idx_{_slug(model)}"))
+    if store.latest() is None:
+        store.publish(rows, 0, {"embedder": model, "last_applied_version": 0})
+    return index.index_rows(store.read()).withColumn("model", F.lit(model))
 
 
 # --------------------------------------------------------------------------- DuckDB reference SQL

@@ -33,3 +33,16 @@ def save_overwrite(df: DataFrame, path: str, table: str | None = None) -> DataFr
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=path, source="parquet")
     return spark.read.parquet(path)
+
+
+def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A catalog table by (up to three-part) name, keeping only ``columns`` so the scan reads just those."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df
+
+
+def stage_view(df: DataFrame, name: str, keep: bool = True) -> DataFrame:
+    """Name a stage's result for later SQL; ``keep`` stores it so later reports reuse the rows."""
+    staged = df.persist() if keep else df
+    staged.createOrReplaceTempView(name)
+    return staged

@@ -63,3 +63,21 @@ def test_relevance_model_accuracy_and_reload(spark, sf001):
     assert a.count() == h.count()
     same_text = a.join(h, "headline_id").groupBy("headline").agg(F.countDistinct("score").alias("n"))
     assert same_text.where(F.col("n") > 1).count() == 0
+
+
+class CountingEmbedder:
+    """A made-up embedding model: a 4-value vector from character counts."""
+
+    def __call__(self, texts):
+        return [[len(t), t.count("a"), t.count("e"), 1.0] for t in texts]
+
+
+def test_embedding_model_and_sql_registration(spark):
+    from riskloom.operators import vectors
+
+    df = spark.createDataFrame([(1, "acme"), (2, None), (3, "  ")], "id long, name string")
+    out = {r.id: r.embedding for r in vectors.embed_with_model(df, CountingEmbedder()).collect()}
+    assert out[1] == [4.0, 1.0, 1.0, 1.0] and out[2] is None and out[3] is None
+    inference.register_model(spark, "ask_model", FlakyModel())
+    rows = spark.sql("SELECT ask_model(p) AS r FROM VALUES ('fine'), ('boom') AS t(p)").collect()
+    assert rows[0].r.reply == '{"relevant": "1"}' and "model unavailable" in rows[1].r.error

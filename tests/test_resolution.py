@@ -74,3 +74,13 @@ def test_resolve_from_replies_checks_candidates(spark):
         resolution.resolve_from_replies(resolved, replies)).collect()}
     assert summary == {("matched", 5): 1, ("error", 0): 2, ("no_candidates", 0): 1}
     assert F is not None
+
+
+def test_staged_scoring_equals_expression(spark):
+    pairs = [("Acme Holdings Inc", "ACME HOLDINGS, INC."), ("Pepsi", "PepsiCo"), ("IBM", "International Business "
+             "Machines"), ("Acme 2 Fund", "Acme 3 Fund"), ("Velmora Capital", "Velmora Capitol"), ("a", "b")]
+    df = spark.createDataFrame(pairs, "a string, b string").select(
+        normalise_name("a").alias("a"), normalise_name("b").alias("b"))
+    staged = [tuple(r.s) for r in resolution.score_pairs(df, "a", "b").collect()]
+    direct = [tuple(r[0]) for r in df.select(resolution.pair_score("a", "b")).collect()]
+    assert staged == direct
