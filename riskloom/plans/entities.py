@@ -46,6 +46,16 @@ def entity_current_state(spark: SparkSession, root: str) -> DataFrame:
     return E.current_state(read_table(spark, root, "entities"), read_table(spark, root, "entity_changes"))
 
 
+def write_current_state(spark: SparkSession, root: str, table_root: str) -> DataFrame:
+    """Publish the merged entity table as the next version under ``table_root`` and return it."""
+    from riskloom.sources.versioned import VersionedTable
+
+    store = VersionedTable(spark, table_root)
+    latest = store.latest()
+    store.publish(entity_current_state(spark, root), 0 if latest is None else latest + 1, {"kind": "entities"})
+    return store.read()
+
+
 def entity_index_sync(spark: SparkSession, root: str) -> DataFrame:
     """Build the index if needed, then apply the whole change feed as one batch."""
     ix_root = work_path(spark, "index", _slug(root), "entities_idx_synced")
@@ -59,8 +69,15 @@ def entity_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_change_feed_validate(spark: SparkSession, root: str) -> DataFrame:
-    out = E.change_feed_validate(read_table(spark, root, "entities"), read_table(spark, root, "entity_changes"))
-    return out.select("id", "change_type", "commit_version", "copies", "problems")
+    """Check the feed; changes with problems other than 'repeated' are quarantined, the rest passed on once."""
+    import uuid
+
+    checked = E.change_feed_validate(read_table(spark, root, "entities"), read_table(spark, root, "entity_changes"))
+    serious = F.size(F.filter("problems", lambda p: p != "repeated")) > 0
+    out = work_path(spark, "tables", "entity_changes_checked", uuid.uuid4().hex)
+    checked.where(~serious).select("id", "name", "change_type", "commit_version").write.parquet(f"{out}/accepted")
+    checked.where(serious).write.parquet(f"{out}/quarantine")
+    return checked.select("id", "change_type", "commit_version", "copies", "problems")
 
 
 def entity_name_duplicates(spark: SparkSession, root: str) -> DataFrame:

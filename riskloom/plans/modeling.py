@@ -56,5 +56,6 @@ def relevance_model_train(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "models", "relevance")
     model.write().overwrite().save(path)
     accuracy = learning.held_out_accuracy(model, held_out)
-    print(f"relevance model held-out accuracy: {accuracy:.4f}")
+    spark.createDataFrame([(float(accuracy), held_out.count())], "held_out_accuracy double, held_out_rows long") \
+        .coalesce(1).write.mode("overwrite").json(f"{path}_metrics")
     return learning.score(model, h)

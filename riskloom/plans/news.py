@@ -116,9 +116,19 @@ def headline_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headlines_validate(spark: SparkSession, root: str) -> DataFrame:
-    return quality.headlines_validate(read_table(spark, root, "headlines")).select(
-        "headline_id", "received_at", "is_valid", "reasons"
-    )
+    """Check every headline row; clean and quarantined rows (with reasons) are written."""
+    import uuid
+
+    from riskloom.sources.tables import write_checked
+
+    checked = quality.headlines_validate(read_table(spark, root, "headlines"))
+    out = work_path(spark, "tables", "headlines_checked", uuid.uuid4().hex)
+    write_checked(checked, out, "is_valid", "reasons")
+    clean = spark.read.parquet(f"{out}/clean").select(
+        "headline_id", "received_at", F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons"))
+    bad = spark.read.parquet(f"{out}/quarantine").select("headline_id", "received_at", F.lit(False).alias("is_valid"),
+                                                         "reasons")
+    return clean.unionByName(bad)
 
 
 def headline_text_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -138,9 +148,15 @@ def asset_label_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_reply_validation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.news_reply_validation(read_table(spark, root, "news_replies")).select(
-        "reply_id", "headline_id", "task", "is_valid", "problem"
-    )
+    """Check every reply; failing replies go to a quarantine table and counts per task and problem are written."""
+    import uuid
+
+    from riskloom.sources.tables import write_checked
+
+    checked = quality.news_reply_validation(read_table(spark, root, "news_replies"))
+    out = work_path(spark, "tables", "news_replies_checked", uuid.uuid4().hex)
+    write_checked(checked, out, "is_valid", "problem", group=["task"], explode=False)
+    return checked.select("reply_id", "headline_id", "task", "is_valid", "problem")
 
 
 def reply_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -46,3 +46,21 @@ def stage_view(df: DataFrame, name: str, keep: bool = True) -> DataFrame:
     staged = df.persist() if keep else df
     staged.createOrReplaceTempView(name)
     return staged
+
+
+def write_checked(checked: DataFrame, out_dir: str, valid: str, reason: str, group: list[str] | None = None,
+                  explode: bool = True) -> DataFrame:
+    """Write passing rows to ``out_dir/clean``, failing rows with their reasons to ``out_dir/quarantine``,
+    and the count per reason (and ``group`` columns) to ``out_dir/reason_counts``; returns the counts.
+
+    ``reason`` is an array of reasons (``explode=True``) or a single reason column.
+    """
+    from pyspark.sql import functions as F
+
+    checked.where(F.col(valid)).drop(valid, reason).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    checked.where(~F.col(valid)).drop(valid).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad = checked.sparkSession.read.parquet(f"{out_dir}/quarantine")
+    keyed = bad.select(*(group or []), (F.explode(reason) if explode else F.col(reason)).alias("reason"))
+    keyed.groupBy(*(group or []), "reason").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        f"{out_dir}/reason_counts")
+    return checked.sparkSession.read.parquet(f"{out_dir}/reason_counts")
