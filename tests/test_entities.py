@@ -109,3 +109,14 @@ def test_build_keeps_existing_and_refuses_other_embedder(spark):
     store.publish(store.read(), 5, {"embedder": "some-other-model"})
     with pytest.raises(index.EmbedderMismatch):
         index.sync_index(spark, root, _changes(spark, [(3, "x", "insert", 1)]))
+
+
+def test_current_state_is_published_as_versions(spark, sf0001):
+    from riskloom.plans import entities as plans
+
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "entities_current")
+    first = plans.write_current_state(spark, sf0001, root).count()
+    plans.write_current_state(spark, sf0001, root)
+    store = VersionedTable(spark, root)
+    assert store.versions() == [0, 1]
+    assert first == plans.entity_current_state(spark, sf0001).count()
