@@ -19,7 +19,12 @@ from riskloom.operators.triage import tier_number
 def share_of_total(n: str | Column, total: Column) -> Column:
     """n x 100 / total rounded half away from zero to two places, computed exactly in integers."""
     n = F.col(n) if isinstance(n, str) else n
-    return (F.floor((n * 20000 + total) / (total * 2)).cast("bigint") / F.lit(100.0)).cast("double")
+    return (_int_div(n * 20000 + total, total * 2) / F.lit(100.0)).cast("double")
+
+
+def _int_div(a: Column, b: Column) -> Column:
+    """Integer quotient of two non-negative integer columns, exact: (a - a mod b) / b has no remainder."""
+    return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
 def relevance_distribution(analysis: DataFrame) -> DataFrame:
