@@ -213,3 +213,27 @@ def exposure_quantiles_approx(exposures: DataFrame, accuracy: int = 10000) -> Da
     dec = T.DecimalType(18, 2)
     return q.select("asset_key", F.col("q")[0].cast(dec).alias("p50"), F.col("q")[1].cast(dec).alias("p90"),
                     F.col("q")[2].cast(dec).alias("p99"))
+
+
+def exposure_concentration(exposures: DataFrame) -> DataFrame:
+    """Per asset key: members, gross value, the largest member's share and the Herfindahl index.
+
+    Built on ``member_asset_exposure`` (one row per member and asset), so the
+    second aggregation sees at most members x nine rows whatever the number
+    of positions. Only positive gross values count toward shares; the index is
+    the sum of squared member shares (1.0 means one member holds everything).
+    """
+    per_member = member_asset_exposure(exposures).where(F.col("gross_value") > 0)
+    per_asset = per_member.groupBy("asset_key").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("gross_value").cast(T.DecimalType(28, 2)).alias("gross_value"),
+        F.max("gross_value").alias("_top"),
+        F.max_by("member_lei", F.struct("gross_value", F.col("member_lei"))).alias("top_member_lei"),
+        F.sum(F.col("gross_value").cast("double") * F.col("gross_value").cast("double")).alias("_sq"),
+    )
+    g = F.col("gross_value").cast("double")
+    return per_asset.select(
+        "asset_key", "members", "gross_value", "top_member_lei",
+        (F.col("_top").cast("double") / g).alias("top_member_share"),
+        (F.col("_sq") / (g * g)).alias("herfindahl"),
+    )

@@ -102,3 +102,20 @@ def test_approx_aggregates_within_bounds(spark, sf001):
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1
         assert r.p50 <= r.p90 <= r.p99
     assert np.isfinite(len(values))
+
+
+def test_exposure_concentration_matches_direct_computation(spark, sf001):
+    pos = read_table(spark, sf001, "exposures")
+    got = {r.asset_key: r for r in impact.exposure_concentration(pos).collect()}
+    per = {}
+    for r in impact.member_asset_exposure(pos).collect():
+        if r.gross_value is not None and r.gross_value > 0:
+            per.setdefault(r.asset_key, []).append((r.gross_value, r.member_lei))
+    assert set(got) == set(per)
+    for key, members in per.items():
+        total = sum(v for v, _ in members)
+        row = got[key]
+        assert row.members == len(members) and row.gross_value == total
+        assert row.top_member_lei == max(members)[1]
+        assert abs(row.top_member_share - float(max(members)[0] / total)) < 1e-12
+        assert abs(row.herfindahl - sum(float(v / total) ** 2 for v, _ in members)) < 1e-9
