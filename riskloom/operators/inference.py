@@ -118,19 +118,20 @@ def news_triage_with_model(headlines: DataFrame, model: Model, work_dir: str, as
     """Triage with a model: each distinct text is asked once, replies are stored, then joined back.
 
     Relevance is asked for every distinct non-NULL text and the asset only
-    for texts judged relevant. Replies are written to ``work_dir`` before use,
-    so the saved analysis never depends on calls being repeated.
+    for texts judged relevant. Replies are written to ``work_dir`` (a new
+    folder) before use, so the saved analysis never depends on calls being
+    repeated.
     """
     spark = headlines.sparkSession
     texts = headlines.select("headline").where(F.col("headline").isNotNull()).distinct()
     rel = texts.withColumn("r", structured_infer(F.concat(F.lit(RELEVANCE_INSTRUCTION), F.col("headline")), model))
-    rel.select("headline", F.col("r.reply").alias("relevance_pred_raw")).write.mode("overwrite").parquet(
+    rel.select("headline", F.col("r.reply").alias("relevance_pred_raw")).write.parquet(
         f"{work_dir}/relevance_replies")
     rel_t = spark.read.parquet(f"{work_dir}/relevance_replies").withColumn(
         "is_relevant", R.relevance_flag(F.col("relevance_pred_raw")))
     ask = rel_t.where(F.col("is_relevant") == 1).select("headline")
     asset = ask.withColumn("r", structured_infer(F.concat(F.lit(ASSET_INSTRUCTION), F.col("headline")), model))
-    asset.select("headline", F.col("r.reply").alias("asset_pred_raw")).write.mode("overwrite").parquet(
+    asset.select("headline", F.col("r.reply").alias("asset_pred_raw")).write.parquet(
         f"{work_dir}/asset_replies")
     asset_t = spark.read.parquet(f"{work_dir}/asset_replies")
     per_text = rel_t.join(asset_t, "headline", "left").withColumn(

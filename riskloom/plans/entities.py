@@ -157,10 +157,10 @@ def candidate_pair_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Resolve every master name; the result is also written keyed by master_id."""
+    from riskloom.sources.tables import save_overwrite
+
     out = resolution.resolve(_masters(spark, root), _entity_index(spark, root)).drop("entity_id")
-    path = work_path(spark, "tables", _slug(root), "entity_resolution")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_overwrite(out, work_path(spark, "tables", _slug(root), "entity_resolution"))
 
 
 def entity_resolution_from_replies(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ the offline rule model, so they run without a model service.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def match_prompt(spark: SparkSession, root: str) -> DataFrame:
 
 def news_triage_with_model(spark: SparkSession, root: str, model: inference.Model | None = None) -> DataFrame:
     h = read_table(spark, root, "headlines")
-    work = work_path(spark, "tables", "model_replies")
+    work = work_path(spark, "tables", "model_replies", uuid.uuid4().hex)
     out = inference.news_triage_with_model(h, model or inference.RuleModel(), work)
     return save_overwrite(out, work_path(spark, "tables", "headlines_risk_analysis_model"))
 
@@ -53,9 +55,9 @@ def relevance_model_train(spark: SparkSession, root: str) -> DataFrame:
     h = read_table(spark, root, "headlines").select("headline_id", "headline", "relevant")
     training, held_out = learning.split_labelled(h)
     model = learning.train(training)
-    path = work_path(spark, "models", "relevance")
-    model.write().overwrite().save(path)
+    path = work_path(spark, "models", "relevance", uuid.uuid4().hex)
+    model.write().save(path)
     accuracy = learning.held_out_accuracy(model, held_out)
     spark.createDataFrame([(float(accuracy), held_out.count())], "held_out_accuracy double, held_out_rows long") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}_metrics")
+        .coalesce(1).write.json(f"{path}_metrics")
     return learning.score(model, h)

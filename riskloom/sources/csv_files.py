@@ -47,10 +47,10 @@ def load_exposures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_into(df: DataFrame, target: str) -> DataFrame:
-    """Write loaded rows as the Parquet table at ``target`` (replacing it) and return the stored rows.
+    """Write loaded rows as the Parquet table at ``target`` (a new folder) and return the stored rows.
 
     The write is what surfaces a malformed line: FAILFAST raises while the
     files are read, before anything is committed.
     """
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return df.sparkSession.read.parquet(target)

@@ -22,17 +22,23 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def save_overwrite(df: DataFrame, path: str, table: str | None = None) -> DataFrame:
-    """Replace the rows and schema at ``path``; optionally name it in the session catalog.
+    """Replace the table kept under ``path`` with ``df``: rows and schema; returns the stored rows.
 
-    Parquet output replaces the schema with the new one, so a rerun replaces
-    the table rather than appending to it. Returns the written table.
+    Each run publishes a new version folder below ``path`` and, when
+    ``table`` is given, points that catalog name at it, so a rerun replaces
+    the table rather than appending, and no file is ever deleted.
     """
+    from riskloom.sources.versioned import VersionedTable
+
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
+    store = VersionedTable(spark, path)
+    latest = store.latest()
+    version = 0 if latest is None else latest + 1
+    store.publish(df, version, {"kind": "table", "table": table})
     if table:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
-    return spark.read.parquet(path)
+        spark.catalog.createTable(table, path=store.version_dir(version), source="parquet")
+    return store.read(version)
 
 
 def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -53,14 +59,15 @@ def write_checked(checked: DataFrame, out_dir: str, valid: str, reason: str, gro
     """Write passing rows to ``out_dir/clean``, failing rows with their reasons to ``out_dir/quarantine``,
     and the count per reason (and ``group`` columns) to ``out_dir/reason_counts``; returns the counts.
 
-    ``reason`` is an array of reasons (``explode=True``) or a single reason column.
+    ``reason`` is an array of reasons (``explode=True``) or a single reason column. ``out_dir`` must be
+    a new folder: existing output is never overwritten.
     """
     from pyspark.sql import functions as F
 
-    checked.where(F.col(valid)).drop(valid, reason).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.where(~F.col(valid)).drop(valid).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(F.col(valid)).drop(valid, reason).write.parquet(f"{out_dir}/clean")
+    checked.where(~F.col(valid)).drop(valid).write.parquet(f"{out_dir}/quarantine")
     bad = checked.sparkSession.read.parquet(f"{out_dir}/quarantine")
     keyed = bad.select(*(group or []), (F.explode(reason) if explode else F.col(reason)).alias("reason"))
-    keyed.groupBy(*(group or []), "reason").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+    keyed.groupBy(*(group or []), "reason").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         f"{out_dir}/reason_counts")
     return checked.sparkSession.read.parquet(f"{out_dir}/reason_counts")

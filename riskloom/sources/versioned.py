@@ -1,16 +1,19 @@
 """Keyed tables published as whole versions under one root folder.
 
-Each version is written to its own folder ``<root>/v=<number>``, never over
-the version being read. A version counts as published only once its
-``_meta.json`` exists; that small file is written after the data, to a
-temporary name and then renamed, so readers see a version whole or not at
-all. Paths go through the Hadoop FileSystem API, so the same code works on
-a local disk, HDFS or an object store.
+Each attempt to write a version goes to its own new folder
+``<root>/v=<number>.<token>``, so nothing is ever written over or deleted.
+A version counts as published only once its ``_meta.json`` exists; that
+small file is written after the data, to a temporary name and then renamed,
+so readers see a version whole or not at all, and a failed attempt is simply
+an unpublished folder that readers ignore. Paths go through the Hadoop
+FileSystem API, so the same code works on a local disk, HDFS or an object
+store.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,27 +33,31 @@ class VersionedTable:
     def _path(self, *parts: str):
         return self._Path("/".join([self.root, *parts]))
 
-    def version_dir(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def versions(self) -> list[int]:
-        """Published versions, ascending."""
+    def _published(self) -> dict[int, str]:
+        """Version number -> folder name of its published attempt (the first by name if several)."""
         root = self._path()
         if not self._fs.exists(root):
-            return []
-        out = []
-        for st in self._fs.listStatus(root):
+            return {}
+        out: dict[int, str] = {}
+        for st in sorted(self._fs.listStatus(root), key=lambda s: s.getPath().getName()):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("v=") and self._fs.exists(self._path(name, META)):
-                out.append(int(name[2:]))
-        return sorted(out)
+                out.setdefault(int(name[2:].split(".")[0]), name)
+        return out
+
+    def version_dir(self, version: int) -> str:
+        return f"{self.root}/{self._published()[version]}"
+
+    def versions(self) -> list[int]:
+        """Published versions, ascending."""
+        return sorted(self._published())
 
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def meta(self, version: int) -> dict:
-        stream = self._fs.open(self._path(f"v={version:012d}", META))
+        stream = self._fs.open(self._path(self._published()[version], META))
         try:
             return json.loads(self._io.toString(stream, "UTF-8"))
         finally:
@@ -66,13 +73,13 @@ class VersionedTable:
         """Write ``df`` as ``version``; returns False when that version is already published."""
         if version in self.versions():
             return False
-        target = self.version_dir(version)
-        df.write.mode("overwrite").parquet(target)
-        tmp = self._path(f"v={version:012d}", f"{META}.tmp")
-        out = self._fs.create(tmp, True)
+        folder = f"v={version:012d}.{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        tmp = self._path(folder, f"{META}.tmp")
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps({**meta, "version": version}).encode("utf-8")))
         finally:
             out.close()
-        self._fs.rename(tmp, self._path(f"v={version:012d}", META))
+        self._fs.rename(tmp, self._path(folder, META))
         return True
