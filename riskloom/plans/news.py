@@ -123,12 +123,7 @@ def headlines_validate(spark: SparkSession, root: str) -> DataFrame:
 
     checked = quality.headlines_validate(read_table(spark, root, "headlines"))
     out = work_path(spark, "tables", "headlines_checked", uuid.uuid4().hex)
-    write_checked(checked, out, "is_valid", "reasons")
-    clean = spark.read.parquet(f"{out}/clean").select(
-        "headline_id", "received_at", F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons"))
-    bad = spark.read.parquet(f"{out}/quarantine").select("headline_id", "received_at", F.lit(False).alias("is_valid"),
-                                                         "reasons")
-    return clean.unionByName(bad)
+    return write_checked(checked, out, "is_valid", "reasons").select("headline_id", "received_at", "is_valid", "reasons")
 
 
 def headline_text_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -155,8 +150,8 @@ def news_reply_validation(spark: SparkSession, root: str) -> DataFrame:
 
     checked = quality.news_reply_validation(read_table(spark, root, "news_replies"))
     out = work_path(spark, "tables", "news_replies_checked", uuid.uuid4().hex)
-    write_checked(checked, out, "is_valid", "problem", group=["task"], explode=False)
-    return checked.select("reply_id", "headline_id", "task", "is_valid", "problem")
+    rows = write_checked(checked, out, "is_valid", "problem", group=["task"], explode=False)
+    return rows.select("reply_id", "headline_id", "task", "is_valid", "problem")
 
 
 def reply_quality_report(spark: SparkSession, root: str) -> DataFrame:

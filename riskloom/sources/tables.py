@@ -56,18 +56,21 @@ def stage_view(df: DataFrame, name: str, keep: bool = True) -> DataFrame:
 
 def write_checked(checked: DataFrame, out_dir: str, valid: str, reason: str, group: list[str] | None = None,
                   explode: bool = True) -> DataFrame:
-    """Write passing rows to ``out_dir/clean``, failing rows with their reasons to ``out_dir/quarantine``,
-    and the count per reason (and ``group`` columns) to ``out_dir/reason_counts``; returns the counts.
+    """Write every checked row once, partitioned by ``valid``: ``out_dir/rows/<valid>=true`` is the
+    clean table and ``<valid>=false`` the quarantine with its reasons; the count per reason (and
+    ``group`` columns) goes to ``out_dir/reason_counts``. Returns all written rows.
 
     ``reason`` is an array of reasons (``explode=True``) or a single reason column. ``out_dir`` must be
     a new folder: existing output is never overwritten.
     """
     from pyspark.sql import functions as F
 
-    checked.where(F.col(valid)).drop(valid, reason).write.parquet(f"{out_dir}/clean")
-    checked.where(~F.col(valid)).drop(valid).write.parquet(f"{out_dir}/quarantine")
-    bad = checked.sparkSession.read.parquet(f"{out_dir}/quarantine")
+    spark = checked.sparkSession
+    checked.write.partitionBy(valid).parquet(f"{out_dir}/rows")
+    # The partition folder name holds the flag as text; restore its type.
+    rows = spark.read.parquet(f"{out_dir}/rows").withColumn(valid, F.col(valid).cast("boolean"))
+    bad = rows.where(~F.col(valid))
     keyed = bad.select(*(group or []), (F.explode(reason) if explode else F.col(reason)).alias("reason"))
     keyed.groupBy(*(group or []), "reason").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         f"{out_dir}/reason_counts")
-    return checked.sparkSession.read.parquet(f"{out_dir}/reason_counts")
+    return rows
