@@ -256,12 +256,17 @@ def knn_ivf(
     clusters = clusters or max(1, min(4096, int(math.sqrt(n_i))))
     centroids = kmeans_centroids(ix, clusters, seed)
     ix_c = _assign(ix.withColumnRenamed("id", "qid"), "qid", centroids, 1).withColumnRenamed("qid", "id")
-    sizes = {r["cluster"]: r["n"] for r in ix_c.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    chunks = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(max(1, math.ceil(n / block_rows))))])
-    ib = ix_c.join(ix, "id").withColumn("c", F.pmod(F.xxhash64("id"), F.coalesce(chunks[F.col("cluster")], F.lit(1)))
-                                         .cast("int"))
-    qc = _assign(q, "qid", centroids, nprobe).join(q, "qid")
-    qb = qc.withColumn("c", F.explode(F.sequence(F.lit(0), F.coalesce(chunks[F.col("cluster")], F.lit(1)) - 1)))
+    # Chunks per cluster: one small row per cluster (at most ``clusters`` rows), joined by broadcast.
+    sizes = [(r["cluster"], max(1, math.ceil(r["n"] / block_rows)))
+             for r in ix_c.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()]
+
+    def chunks():
+        return F.broadcast(index.sparkSession.createDataFrame(sizes, "cluster int, chunks int"))
+
+    ib = ix_c.join(ix, "id").join(chunks(), "cluster").withColumn(
+        "c", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+    qc = _assign(q, "qid", centroids, nprobe).join(q, "qid").join(chunks(), "cluster")
+    qb = qc.withColumn("c", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     partial = ib.groupBy("cluster", "c").cogroup(qb.groupBy("cluster", "c")).applyInPandas(
         _cogroup_kernel(k, exclude_self, payload, isinstance(q.schema["qid"].dataType, T.StringType)),
         _pair_schema(q, ix, payload),
