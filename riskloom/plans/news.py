@@ -306,3 +306,25 @@ SELECT reply_id, headline_id, task, problem IS NULL AS is_valid, problem FROM (
                CASE WHEN task = 'relevance' THEN '$.relevant' ELSE '$.exposure_asset' END AS k
         FROM news_replies))
 """
+
+RELEVANCE_LABEL_AGREEMENT_SQL = f"""
+WITH chosen AS (
+  SELECT headline_id, arg_max(reply, struct_pack(t := replied_at, r := reply_id)) AS reply
+  FROM news_replies WHERE task = 'relevance' AND reply IS NOT NULL GROUP BY headline_id),
+parsed AS (
+  SELECT headline_id,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.relevant') = 'VARCHAR'
+                   AND json_extract_string(j, '$.relevant') IN ('0', '1')
+              THEN CAST(json_extract_string(j, '$.relevant') AS INTEGER)
+              WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.relevant') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                   AND CAST(json_extract(j, '$.relevant') AS DOUBLE) IN (0, 1)
+              THEN CAST(CAST(json_extract(j, '$.relevant') AS DOUBLE) AS INTEGER) END AS flag
+  FROM (SELECT *, {DUCK_JSON} AS j FROM chosen)),
+rows AS (
+  SELECT h.relevant AS label, h.is_relevant AS rules, p.flag AS replies
+  FROM (SELECT headline_id, relevant, {DUCK_FLAG} AS is_relevant FROM headlines WHERE relevant IS NOT NULL) h
+  LEFT JOIN parsed p ON p.headline_id = h.headline_id)
+SELECT 'rules' AS method, label, rules AS predicted, count(*) AS rows FROM rows GROUP BY label, rules
+UNION ALL
+SELECT 'replies', label, replies, count(*) FROM rows GROUP BY label, replies
+"""
