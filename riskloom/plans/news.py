@@ -328,3 +328,21 @@ SELECT 'rules' AS method, label, rules AS predicted, count(*) AS rows FROM rows
 UNION ALL
 SELECT 'replies', label, replies, count(*) FROM rows GROUP BY label, replies
 """
+
+REPLY_QUALITY_REPORT_SQL = f"""
+WITH v AS (
+  SELECT r.headline_id, r.task, r.model, c.problem,
+         r.headline_id NOT IN (SELECT DISTINCT headline_id FROM headlines) AS orphan
+  FROM news_replies r JOIN ({NEWS_REPLY_VALIDATION_SQL}) c ON c.reply_id = r.reply_id),
+p AS (
+  SELECT task, model, headline_id, count(*) AS n,
+         count(*) FILTER (WHERE problem = 'call_failed') AS failed,
+         count(*) FILTER (WHERE problem IS NOT NULL AND problem <> 'call_failed') AS invalid,
+         count(*) FILTER (WHERE orphan) AS orphans
+  FROM v GROUP BY task, model, headline_id)
+SELECT task, model, CAST(sum(n) AS BIGINT) AS replies, CAST(sum(failed) AS BIGINT) AS failed_calls,
+       CAST(sum(invalid) AS BIGINT) AS invalid_replies, count(*) FILTER (WHERE n >= 2) AS retried_prompts,
+       CAST(sum(orphans) AS BIGINT) AS orphan_replies,
+       CAST(sum(n) - sum(failed) - sum(invalid) AS DOUBLE) / sum(n) AS valid_share
+FROM p GROUP BY task, model
+"""
