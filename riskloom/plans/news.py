@@ -346,3 +346,12 @@ SELECT task, model, CAST(sum(n) AS BIGINT) AS replies, CAST(sum(failed) AS BIGIN
        CAST(sum(n) - sum(failed) - sum(invalid) AS DOUBLE) / sum(n) AS valid_share
 FROM p GROUP BY task, model
 """
+
+ASSET_LABEL_PARSE_SQL = f"""
+SELECT reply_id, headline_id, label AS exposure_asset,
+       coalesce(label IN ('Eurostoxx50', 'VSTOXX', 'Bund_Futures', 'DAX', 'CAC40', 'EUR_USD', 'Oil',
+                          'iTraxx_Europe', 'None'), false) AS in_vocabulary
+FROM (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.exposure_asset') = 'VARCHAR'
+                     THEN json_extract_string(j, '$.exposure_asset') END AS label
+      FROM (SELECT *, {DUCK_JSON} AS j FROM news_replies WHERE task = 'asset'))
+"""
