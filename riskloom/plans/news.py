@@ -355,3 +355,10 @@ FROM (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.exposure_a
                      THEN json_extract_string(j, '$.exposure_asset') END AS label
       FROM (SELECT *, {DUCK_JSON} AS j FROM news_replies WHERE task = 'asset'))
 """
+
+DAILY_ASSET_NEWS_COUNTS_SQL = f"""
+SELECT CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS day, exposure_asset, count(*) AS headlines,
+       count(DISTINCT {DUCK_TEXT_KEY}) AS distinct_texts
+FROM ({DUCK_TRIAGED}) WHERE is_relevant = 1 AND published_at IS NOT NULL
+GROUP BY 1, 2
+"""
