@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node on an edge; component is the smallest node id in it."""
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node on an edge; component is the smallest node id in it.
+
+    Rounds go on until no label changes, however long the chains are.
+    """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed(
         "a", "node"
     ).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nb = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b").groupBy("a").agg(
             F.min("nl").alias("nl")
         )
@@ -33,6 +37,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         ).select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")).checkpoint()
         changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
     return labels.withColumnRenamed("label", "component")
