@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import setlinks, wordhash
 from riskloom.llm.wordhash import U64, mix
-from riskloom.operators.graph import connected_components
 from riskloom.session import work_path
 
 SMALLEST_PART = 4
@@ -218,7 +217,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     groups = setlinks.candidate_groups(signatures(docs, words, percent)).withColumnRenamed("node", "set_id")
     members = groups.join(classes, "set_id").withColumnRenamed("set_id", "node")
     links = linked_sets(members, docs, words, percent)
-    reach = connected_components(links.where("node != root").select("node", "root"), "node", "root")
+    reach = setlinks.link_classes(links)
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = stored(reach.join(totals, "node").withColumnRenamed("node", "set_id").join(
         classes.select("set_id", "first_doc"), "set_id"), "linked")

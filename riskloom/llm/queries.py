@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm.credentials import find_credentials
 from riskloom.llm.ngram_join import jaccard_components
+from riskloom.llm.token_files import tokenized
+
+
+def vocabulary(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +23,13 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are nearly the same text: shingle counts, links and classes."""
     return jaccard_components(table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, before a corpus is published or trained on."""
+    return find_credentials(table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document into token files and describe each from what the files hold."""
+    return tokenized(table(spark, root, "documents"), tokenizer or vocabulary("word_bpe_49k.json"))

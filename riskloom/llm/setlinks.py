@@ -50,25 +50,26 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
 def cells(members: DataFrame, size: Column) -> DataFrame:
     """``members`` (with ``node`` and ``component``) repeated for each cell, a pair of blocks of its group.
 
-    Adds ``low`` and ``high``, the cell's blocks, and ``block``, the member's own.
+    Adds ``blocks``, how many its group has, ``block``, the member's own, and ``low`` and ``high``, the cell's.
     """
     groups = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(size) / BLOCK_VALUES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     return members.join(groups, "component").withColumn("block", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *members.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        *members.columns, "blocks", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
-LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])
+LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("links", pa.int64()), ("whole", pa.bool_())])
 
 
 def verified_links(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root, links) for sets that link with another one: 100 * shared >= percent * all values of both.
+    """(node, root, links, whole) for sets that link with another one: 100 * shared >= percent * all values of both.
 
     ``sets`` has ``component``, ``low``, ``high``, ``block``, ``node``, ``copies`` and ``values``, the
     sorted distinct 64-bit values as bytes. ``links`` counts the partners' copies; a set of a group of
-    several blocks has several rows, whose links add up. ``root`` is a set that ``node`` reaches.
+    several blocks has several rows, whose links add up. ``root`` is a set that ``node`` reaches: the
+    same one for all of its class where ``whole`` is true, as one task then saw the whole group.
     """
     key = ["component", "low", "high"]
 
@@ -76,11 +77,19 @@ def verified_links(sets: DataFrame, percent: int) -> DataFrame:
         for rows in _runs(batches, key):
             found = _cell_links(rows, percent)
             if found is not None:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], schema=LINKS)
+                whole = pa.array(np.full(len(found[0]), rows["blocks"][0].as_py() == 1))
+                yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), whole], schema=LINKS)
 
-    columns = [*key, "block", "node", "copies", "values"]
+    columns = [*key, "blocks", "block", "node", "copies", "values"]
     dealt = sets.select(*columns).repartition(*key).sortWithinPartitions(*key, "node")
-    return dealt.mapInArrow(run, "node long, root long, links long")
+    return dealt.mapInArrow(run, "node long, root long, links long, whole boolean")
+
+
+def link_classes(links: DataFrame) -> DataFrame:
+    """(node, component) of the stored result of ``verified_links``: sets that reach each other share a component."""
+    whole = links.where("whole").select("node", F.col("root").alias("component"))
+    parts = links.where("NOT whole AND node != root")
+    return whole if parts.isEmpty() else whole.unionByName(connected_components(parts, "node", "root"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
