@@ -1,10 +1,9 @@
 """Connected components of an undirected edge list, by min-label propagation.
 
-Every round each node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which shortens
-long chains quickly. Each round's labels are checkpointed to the session's
-checkpoint folder so the lineage stays short and a lost executor only
-recomputes one round.
+Every round each node takes the smallest label among itself, its neighbours
+and its label's label (pointer jumping), which shortens long chains quickly.
+Each round's labels are checkpointed to the session's checkpoint folder so the
+lineage stays short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -18,23 +17,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Rounds go on until no label changes, however long the chains are.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed(
-        "a", "node"
-    ).checkpoint()
-    changed = 1
+    one_way = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    both = one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).select(
+        "node", F.least("label", "node").alias("label")).checkpoint()
+    changed = True
     while changed:
-        nb = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b").groupBy("a").agg(
-            F.min("nl").alias("nl")
-        )
-        stepped = labels.join(nb.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = stepped.alias("s").join(
-            stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left"
-        ).select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
+        near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
+            F.col("a").alias("node")).agg(F.min("label").alias("near"))
+        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+        stepped = labels.join(near, "node").join(onward, "label").select(
+            "node", F.least("label", "near", "onward").alias("label"),
+            (F.least("near", "onward") < F.col("label")).alias("changed")).checkpoint()
+        changed = not stepped.where("changed").isEmpty()
+        labels = stepped.select("node", "label")
     return labels.withColumnRenamed("label", "component")
