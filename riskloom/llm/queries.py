@@ -6,8 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm import language, masked_lm
 from riskloom.llm.credentials import find_credentials
+from riskloom.llm.decontamination import contaminated
+from riskloom.llm.mixing import mix_sources
+from riskloom.llm.nearest import nearest_vectors
 from riskloom.llm.ngram_join import jaccard_components
+from riskloom.llm.passages import repeated_passages
 from riskloom.llm.token_files import tokenized
 
 
@@ -25,11 +30,43 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_components(table(spark, root, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold items of the benchmark that a model will be tested with."""
+    return contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors for every 50th embedding."""
+    return nearest_vectors(table(spark, root, "embeddings"), every=50, k=5)
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that several documents share, such as licences and quoted text."""
+    return repeated_passages(table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of the corpus itself predicts each document."""
+    return masked_lm.score_documents(table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from the labelled ones that are not held out."""
+    docs = table(spark, root, "documents").withColumn("held_out", language.held_out())
+    found = language.identify_languages(docs, vocabulary("piece_bpe_32k.model"), ["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document, before a corpus is published or trained on."""
     return find_credentials(table(spark, root, "documents"))
 
 
-def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take each document so that no source dominates and none repeats more than twice."""
+    return mix_sources(table(spark, root, "documents"), ["doc_id", "source"])
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document into token files and describe each from what the files hold."""
-    return tokenized(table(spark, root, "documents"), tokenizer or vocabulary("word_bpe_49k.json"))
+    return tokenized(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,12 @@ from pyarrow import fs, ipc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm import wordhash
 from riskloom.session import work_path
 
 SEQUENCE = 2048
 BATCH = 256  # sequences in a record batch
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -41,10 +44,10 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file, remembering the ids of words seen before.
+    """Encodes texts with a ``tokenizers`` file, each different word once.
 
-    For tokenizers that drop white space and never join words across it: the ids of a text are
-    then those of its parts between spaces and line ends, one after the other.
+    For tokenizers that lower-case and drop white space: the ids of a text are then those of its
+    words, one after the other. Texts that may hold special tokens are encoded as they are.
     """
 
     def __init__(self, path: str):
@@ -52,17 +55,43 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*parts) - self.known.keys())
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = wordhash.WordNumbers()
+        self.ends = np.zeros(1, dtype=np.int64)  # word k's ids are ids[ends[k]:ends[k + 1]]
+        self.ids = np.zeros(0, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one text; where each id's characters begin tells whose it is."""
+        code = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
+        at = np.fromiter((a for a, _ in code.offsets), dtype=np.int64, count=len(code))
+        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(at, begins[1:]))
+        self.ids = np.append(self.ids, np.array(code.ids, dtype="<u4"))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a null text has none."""
+        for w in wordhash.words(texts):
+            if len(self.numbers) > CACHED_WORDS:
+                self._forget()
+            number = self.numbers.of(w, self._learn)
+            n = self.ends[number + 1] - self.ends[number]
+            before = np.concatenate([[0], np.cumsum(n)])
+            ids = self.ids[np.arange(before[-1]) + np.repeat(self.ends[number] - before[:-1], n)]
+            cuts = before[w.offsets].tolist()
+            special = b"<|" in w.data.tobytes()
+            for row, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                if special and "<|" in (text := texts[w.first_row + row].as_py() or ""):
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+                else:
+                    yield ids[a:b]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder per worker process, so later tasks know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 class SequenceWriter:
@@ -120,16 +149,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     files.create_dir(base, recursive=True)
 
     def run(batches):
-        encoder = WordEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         out, rows = None, []
+        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for a in range(0, batch.num_rows, 256):
-                part = batch.slice(a, 256)
-                texts = part.column("text").to_pylist()
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode([t or "" for t in texts])):
-                    out = out or SequenceWriter(folder, uuid.uuid4().hex, length)
-                    rows.append((doc, out.total, len(ids) // 4 + 1))
-                    out.add(ids + np.array([end_id], dtype="<u4").tobytes())
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+                out = out or SequenceWriter(folder, uuid.uuid4().hex, length)
+                rows.append((doc, out.total, len(ids) + 1))
+                out.add(ids.tobytes() + end)
         if out:
             out.close(pa.table([list(c) for c in zip(*rows)], schema=DOCS))
             yield pa.RecordBatch.from_pydict({

@@ -7,7 +7,7 @@ megabytes, so memory does not depend on the number of rows in a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,24 +159,53 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def row_keys(columns: list[np.ndarray], salt: int) -> np.ndarray:
+    """One hash per row of several columns of hashes."""
+    total = np.full(len(columns[0]), salt + 1, dtype=U64)
+    for j, column in enumerate(columns):
+        total += column * _ORDER[j]
+    return mix(total)
+
+
 class KeySet:
     """A fixed set of 64-bit hashes; ``find`` gives each value's place in it, or -1.
 
     A bitmap over the hashes' leading bits settles nearly all values that are absent.
     """
 
-    BITS = 20
-
     def __init__(self, keys: np.ndarray):
         self.keys = np.unique(keys.astype(U64))
-        self.seen = np.zeros(1 << self.BITS, dtype=bool)
-        self.seen[self.keys >> U64(64 - self.BITS)] = True
+        self.shift = U64(64 - min(26, max(16, len(self.keys).bit_length() + 5)))
+        self.seen = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+        self.seen[self.keys >> self.shift] = True
 
     def find(self, values: np.ndarray) -> np.ndarray:
         out = np.full(len(values), -1, dtype=np.int64)
         if len(self.keys):
-            maybe = np.flatnonzero(self.seen[values >> U64(64 - self.BITS)])
+            maybe = np.flatnonzero(self.seen[values >> self.shift])
             at = np.minimum(np.searchsorted(self.keys, values[maybe]), len(self.keys) - 1)
             hit = self.keys[at] == values[maybe]
             out[maybe[hit]] = at[hit]
         return out
+
+
+class WordNumbers:
+    """Numbers different words 0, 1, 2, ... as they come, so that work on a word is done once."""
+
+    def __init__(self):
+        self.known: dict[int, int] = {}
+
+    def __len__(self) -> int:
+        return len(self.known)
+
+    def of(self, w: Words, learn: Callable[[list[str]], None]) -> np.ndarray:
+        """The number of each word of ``w``; new words go to ``learn`` first, in the order of their numbers."""
+        hashes, first, which = np.unique(w.hashes, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        new = [i for i, k in enumerate(keys) if k not in self.known]
+        if new:
+            data = w.data.tobytes()
+            spans = zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist())
+            learn([data[a:b].decode() for a, b in spans])
+            self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
+        return np.array(list(map(self.known.__getitem__, keys)), dtype=np.int64)[which]
