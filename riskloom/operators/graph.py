@@ -2,8 +2,8 @@
 
 Every round each node takes the smallest label among itself, its neighbours
 and its label's label (pointer jumping), which shortens long chains quickly.
-Each round's labels are checkpointed to the session's checkpoint folder so the
-lineage stays short and a lost executor only recomputes one round.
+Each round's labels are written to the shared work folder, so the lineage stays
+short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.sources.tables import stored
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node id in it.
@@ -18,17 +20,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Rounds go on until no label changes, however long the chains are.
     """
     one_way = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).select(
-        "node", F.least("label", "node").alias("label")).checkpoint()
+    both = stored(one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).select(
+        "node", F.least("label", "node").alias("label")), "labels")
     changed = True
     while changed:
         near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
             F.col("a").alias("node")).agg(F.min("label").alias("near"))
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-        stepped = labels.join(near, "node").join(onward, "label").select(
+        stepped = stored(labels.join(near, "node").join(onward, "label").select(
             "node", F.least("label", "near", "onward").alias("label"),
-            (F.least("near", "onward") < F.col("label")).alias("changed")).checkpoint()
+            (F.least("near", "onward") < F.col("label")).alias("changed")), "labels")
         changed = not stepped.where("changed").isEmpty()
         labels = stepped.select("node", "label")
     return labels.withColumnRenamed("label", "component")

@@ -6,8 +6,11 @@ declared schema so column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import work_path
 from riskloom.sources import schemas
 
 
@@ -41,6 +44,16 @@ def save_overwrite(df: DataFrame, path: str, table: str | None = None) -> DataFr
     return store.read(version)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared work folder and read back.
+
+    Later steps then start from finished rows, and Spark knows the table's real size when it plans joins.
+    """
+    path = work_path(df.sparkSession, "stored", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
     """A catalog table by (up to three-part) name, keeping only ``columns`` so the scan reads just those."""
     df = spark.table(name)
