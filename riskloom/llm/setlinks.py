@@ -42,8 +42,8 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
     ``signatures`` has columns ``sig`` and ``node``, and ``peer``: null, or a node that is known
     to share a signature with ``node``.
     """
-    before = F.lag("node").over(Window.partitionBy("sig").orderBy("node"))
-    edges = signatures.select("node", F.coalesce("peer", before).alias("other")).where("node != other")
+    smallest = F.first("node").over(Window.partitionBy("sig").orderBy("node"))
+    edges = signatures.select("node", F.coalesce("peer", smallest).alias("other")).where("node != other")
     return connected_components(edges.distinct(), "node", "other")
 
 

@@ -1,7 +1,8 @@
 """Token ids of a corpus in Arrow files of equal-length sequences, written and read in parallel.
 
 A file is an Arrow IPC file whose batches hold one fixed-size-list column of
-ids and one of masks (1 for a token, 0 for padding at the file's end), so a
+ids, of 16 bits where the vocabulary allows, and one of masks (false for padding
+at the file's end), so a
 reader can map it into memory and take any sequence without copying or
 parsing. Documents follow each other in ascending doc_id order, each ended by
 one id; beside each file, ``.docs`` lists where its documents lie.
@@ -97,10 +98,10 @@ def encoder_of(path: str) -> WordEncoder:
 class SequenceWriter:
     """Appends ids to an Arrow file as fixed-size lists, a batch of sequences at a time."""
 
-    def __init__(self, folder: str, name: str, length: int):
+    def __init__(self, folder: str, name: str, length: int, id_type: pa.DataType):
         self.files, base = file_system(folder)
         self.path, self.length = f"{base}/{name}", length
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.sink = self.files.open_output_stream(f"{self.path}.arrow")
         self.writer = ipc.new_file(self.sink, self.schema)
         self.held: list[bytes] = []
@@ -118,13 +119,13 @@ class SequenceWriter:
         full = sequences * self.length
         self.held = [] if last else [ids[full:].tobytes()]
         self.held_bytes = 0 if last else 4 * (len(ids) - full)
-        mask = np.ones(full, dtype=np.uint8)
+        mask = np.ones(full, dtype=bool)
         if last:
-            mask[len(ids):] = 0
+            mask[len(ids):] = False
             ids = np.concatenate([ids, np.zeros(full - len(ids), dtype="<u4")])
         for a in range(0, full, self.length * BATCH):
-            columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[a:min(full, a + self.length * BATCH)]), self.length)
-                       for x in (ids, mask)]
+            columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[a:min(full, a + self.length * BATCH)], t.value_type), self.length)
+                       for x, t in zip((ids, mask), self.schema.types)]
             self.writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def close(self, docs: pa.Table) -> None:
@@ -151,10 +152,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def run(batches):
         encoder = encoder_of(tokenizer)
         out, rows = None, []
+        id_type = pa.uint16() if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
-                out = out or SequenceWriter(folder, uuid.uuid4().hex, length)
+                out = out or SequenceWriter(folder, uuid.uuid4().hex, length, id_type)
                 rows.append((doc, out.total, len(ids) + 1))
                 out.add(ids.tobytes() + end)
         if out:

@@ -45,7 +45,7 @@ def test_sequences_have_equal_length_and_masks(spark, rows, tmp_path):
     for f in files:
         with pa.memory_map(str(tmp_path / "t" / f"{f.name}.arrow")) as source:
             table = pa.ipc.open_file(source).read_all()
-        assert table.schema.field("ids").type == pa.list_(pa.uint32(), 16)
+        assert table.schema.field("ids").type == pa.list_(pa.uint16(), 16)
         assert sum(map(sum, table["mask"].to_pylist())) == f.n_tokens
 
 
