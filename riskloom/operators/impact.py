@@ -21,7 +21,7 @@ from riskloom.functions.text import collapse_name
 from riskloom.functions.vocab import ASSET_LABELS, NO_ASSET, SKIPPED
 from riskloom.plans.joins import fits_rows
 
-DEFAULT_WINDOW = (dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3))
+DEFAULT_WINDOW = (dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc))
 POSITION_COLUMNS = ["position_id", "member_lei", "member_name", "exposure_asset", "exposure_type", "exposure_value"]
 
 
@@ -174,7 +174,7 @@ def member_name_conflicts(exposures: DataFrame) -> DataFrame:
 def exposures_validate(exposures: DataFrame) -> DataFrame:
     """Every position row with its failed rules (bad_lei, missing_name, missing_asset, bad_type, bad_value)."""
     checks = [
-        ("bad_lei", ~F.coalesce(F.col("member_lei").rlike("^[A-Z0-9]{20}$"), F.lit(False))),
+        ("bad_lei", ~F.coalesce(F.col("member_lei").rlike("^[A-Z0-9]{20}\\z"), F.lit(False))),
         ("missing_name", F.col("member_name").isNull() | F.col("member_name").rlike("^[\\s\\u00a0]*$")),
         ("missing_asset", F.col("exposure_asset").isNull() | F.col("exposure_asset").rlike("^[\\s\\u00a0]*$")),
         ("bad_type", ~F.coalesce(F.col("exposure_type").isin("Long", "Short", "Long Vol", "Short Vol"), F.lit(False))),

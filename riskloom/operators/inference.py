@@ -19,17 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import replies as R
-from riskloom.functions.vocab import ASSET_LABELS, NO_ASSET, NO_MATCHING, SKIPPED
+from riskloom.functions.vocab import ASSET_LABELS, LEGAL_WORDS, NO_ASSET, NO_MATCHING, SKIPPED, TOPIC_TERMS
 from riskloom.operators import resolution
 from riskloom.operators.triage import analysis_stamp, risk_priority
 
 Model = Callable[[list[str]], list[str]]
 
-# Fixed instructions placed before the headline text.
+# Fixed instructions placed before the headline text. They state the default rules in words, from the
+# same vocabulary, so a model and the rule backend judge by one definition.
 RELEVANCE_INSTRUCTION = (
-    "Decide whether this news headline matters for market risk. It is relevant when it is about "
-    "market moves, economic figures, central banks, company earnings, geopolitics or the financial "
-    'sector. Reply with JSON {"relevant": "1"} or {"relevant": "0"}. Headline: '
+    "Label a headline for a clearing house's risk desk. Label it 1 if it speaks of any of: "
+    + ", ".join(TOPIC_TERMS)
+    + "; or if it names one of the assets "
+    + ", ".join(ASSET_LABELS)
+    + '. Otherwise label it 0. Output {"relevant": "1"} or {"relevant": "0"} and nothing else. Headline: '
 )
 ASSET_INSTRUCTION = (
     "Name the one market asset this headline is most about. Choose one of "
@@ -37,60 +40,63 @@ ASSET_INSTRUCTION = (
     + ', or None when it is about none of them. Reply with JSON {"exposure_asset": "<label>"}. Headline: '
 )
 MATCH_SYSTEM_PROMPT = (
-    "You decide whether any candidate names the same entity as the master entity: the same "
-    "company under its exact name, an alias, an abbreviation or a spelling variant. Never pick a "
-    "candidate that is only similar, a competitor or in the same industry. If none is the same "
-    "entity, answer no_matching. Give a confidence score from 1 to 5 and a short justification. "
-    'Reply only with JSON {"best_match": ..., "score": ..., "justification": ...}.'
+    "Two company names match at one of these levels. 5: equal apart from case, accents and spacing. "
+    "4: equal once legal endings such as " + ", ".join(LEGAL_WORDS) + " are left out. 3: a spelling variant, one or two "
+    "letters apart. 2: one is the initials of the other. Take the candidate with the highest level as "
+    "best_match and the level as score. Below level 2, best_match is " + NO_MATCHING + " and the score is 1. "
+    'Output one object {"best_match": string, "score": number, "justification": the level\'s reason}.'
 )
 
 
-def structured_infer(prompts: str | Column, model: Model, batch_size: int = 32) -> Column:
-    """struct<reply, error> per row from ``model``; NULL prompts are never sent."""
+def _asker(model: Model, batch_size: int):
+    """A Pandas UDF that sends prompts in batches and gives struct<reply, error> per row."""
+
+    def ask(prompts: list[str]) -> list[tuple[str | None, str | None]]:
+        try:
+            replies = model(prompts)
+            if len(replies) != len(prompts):
+                raise ValueError(f"the model gave {len(replies)} replies to {len(prompts)} prompts")
+            return [(r, None) for r in replies]
+        except Exception as e:
+            if len(prompts) > 1:  # ask one by one, so that one bad prompt spoils no other
+                return [row for p in prompts for row in ask([p])]
+            return [(None, f"{type(e).__name__}: {e}")]
 
     @F.pandas_udf("struct<reply:string,error:string>")
     def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for s in batches:
-            replies: list[str | None] = [None] * len(s)
-            errors: list[str | None] = [None] * len(s)
+            rows: list[tuple[str | None, str | None]] = [(None, None)] * len(s)
             todo = [i for i, p in enumerate(s) if p is not None]
             for start in range(0, len(todo), batch_size):
                 chunk = todo[start:start + batch_size]
-                try:
-                    out = model([s.iloc[i] for i in chunk])
-                    for i, r in zip(chunk, out):
-                        replies[i] = r
-                except Exception:
-                    for i in chunk:
-                        try:
-                            replies[i] = model([s.iloc[i]])[0]
-                        except Exception as e:  # the row's error is reported, the job goes on
-                            errors[i] = f"{type(e).__name__}: {e}"
-            yield pd.DataFrame({"reply": replies, "error": errors})
-
-    col = F.col(prompts) if isinstance(prompts, str) else prompts
-    return call.asNondeterministic()(col)
+                for i, row in zip(chunk, ask([s.iloc[i] for i in chunk])):
+                    rows[i] = row
+            yield pd.DataFrame(rows, columns=["reply", "error"])
+
+    return call.asNondeterministic()
+
+
+def structured_infer(prompts: str | Column, model: Model, batch_size: int = 32) -> Column:
+    """struct<reply, error> per row from ``model``; NULL prompts are never sent.
+
+    Every prompt that was sent has a reply or an error, also when the model gives too few replies.
+    """
+    return _asker(model, batch_size)(F.col(prompts) if isinstance(prompts, str) else prompts)
 
 
 def register_model(spark, name: str, model: Model, batch_size: int = 32) -> None:
     """Make ``model`` callable from SQL as ``name(prompt)`` returning struct<reply, error>."""
+    spark.udf.register(name, _asker(model, batch_size))
 
-    @F.pandas_udf("struct<reply:string,error:string>")
-    def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for s in batches:
-            replies, errors = [None] * len(s), [None] * len(s)
-            todo = [i for i, p in enumerate(s) if p is not None]
-            for start in range(0, len(todo), batch_size):
-                chunk = todo[start:start + batch_size]
-                try:
-                    for i, r in zip(chunk, model([s.iloc[i] for i in chunk])):
-                        replies[i] = r
-                except Exception as e:  # reported per row, the query goes on
-                    for i in chunk:
-                        errors[i] = f"{type(e).__name__}: {e}"
-            yield pd.DataFrame({"reply": replies, "error": errors})
 
-    spark.udf.register(name, call.asNondeterministic())
+def _saved_replies(asked: DataFrame, path: str, on_error: str) -> DataFrame:
+    """Write ``asked`` (with its struct ``r``) and read it back; with ``on_error="raise"`` failed calls raise."""
+    asked.select("headline", "r.reply", "r.error").write.parquet(path)
+    saved = asked.sparkSession.read.parquet(path)
+    failed = saved.where("error IS NOT NULL").agg(F.count(F.lit(1)), F.min("error")).first() if on_error == "raise" else (0, None)
+    if failed[0]:
+        raise RuntimeError(f"{failed[0]} model calls failed, for example with {failed[1]}; all replies are in {path}")
+    return saved
 
 
 def triage_prompts(classified: DataFrame, text: str = "headline") -> DataFrame:
@@ -114,26 +120,24 @@ def match_messages(master: str | Column, candidates: str | Column) -> Column:
     )
 
 
-def news_triage_with_model(headlines: DataFrame, model: Model, work_dir: str, as_of=None) -> DataFrame:
+def news_triage_with_model(headlines: DataFrame, model: Model, work_dir: str, as_of=None,
+                           on_error: str = "raise") -> DataFrame:
     """Triage with a model: each distinct text is asked once, replies are stored, then joined back.
 
     Relevance is asked for every distinct non-NULL text and the asset only
     for texts judged relevant. Replies are written to ``work_dir`` (a new
     folder) before use, so the saved analysis never depends on calls being
-    repeated.
+    repeated. A failed call raises; with ``on_error="keep"`` its headlines stay
+    without a relevance flag, and the error is kept beside the replies.
     """
-    spark = headlines.sparkSession
     texts = headlines.select("headline").where(F.col("headline").isNotNull()).distinct()
     rel = texts.withColumn("r", structured_infer(F.concat(F.lit(RELEVANCE_INSTRUCTION), F.col("headline")), model))
-    rel.select("headline", F.col("r.reply").alias("relevance_pred_raw")).write.parquet(
-        f"{work_dir}/relevance_replies")
-    rel_t = spark.read.parquet(f"{work_dir}/relevance_replies").withColumn(
-        "is_relevant", R.relevance_flag(F.col("relevance_pred_raw")))
+    rel_t = _saved_replies(rel, f"{work_dir}/relevance_replies", on_error).select(
+        "headline", R.relevance_flag("reply").alias("is_relevant"))
     ask = rel_t.where(F.col("is_relevant") == 1).select("headline")
     asset = ask.withColumn("r", structured_infer(F.concat(F.lit(ASSET_INSTRUCTION), F.col("headline")), model))
-    asset.select("headline", F.col("r.reply").alias("asset_pred_raw")).write.parquet(
-        f"{work_dir}/asset_replies")
-    asset_t = spark.read.parquet(f"{work_dir}/asset_replies")
+    asset_t = _saved_replies(asset, f"{work_dir}/asset_replies", on_error).select(
+        "headline", F.col("reply").alias("asset_pred_raw"))
     per_text = rel_t.join(asset_t, "headline", "left").withColumn(
         "exposure_asset",
         F.when(F.col("is_relevant") == 1, R.asset_label(F.col("asset_pred_raw"))).otherwise(F.lit(SKIPPED)),

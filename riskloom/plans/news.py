@@ -164,7 +164,7 @@ def near_duplicate_headlines(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_pairs(read_table(spark, root, "headlines").select("headline"))
 
 
-CUTOFF = dt.datetime(2026, 3, 16)
+CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def analysis_incremental_merge(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:

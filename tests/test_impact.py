@@ -119,3 +119,9 @@ def test_exposure_concentration_matches_direct_computation(spark, sf001):
         assert row.top_member_lei == max(members)[1]
         assert abs(row.top_member_share - float(max(members)[0] / total)) < 1e-12
         assert abs(row.herfindahl - sum(float(v / total) ** 2 for v, _ in members)) < 1e-9
+
+
+def test_default_window_is_utc():
+    from riskloom.operators.impact import DEFAULT_WINDOW
+
+    assert [t.isoformat() for t in DEFAULT_WINDOW] == ["2026-03-02T00:00:00+00:00", "2026-03-03T00:00:00+00:00"]

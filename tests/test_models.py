@@ -81,3 +81,24 @@ def test_embedding_model_and_sql_registration(spark):
     inference.register_model(spark, "ask_model", FlakyModel())
     rows = spark.sql("SELECT ask_model(p) AS r FROM VALUES ('fine'), ('boom') AS t(p)").collect()
     assert rows[0].r.reply == '{"relevant": "1"}' and "model unavailable" in rows[1].r.error
+
+
+def test_failed_and_missing_replies_show(spark, tmp_path):
+    import pytest
+
+    from riskloom.operators import inference
+
+    df = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "headline string").coalesce(1)
+    got = df.select(inference.structured_infer("headline", lambda prompts: ["one"]).alias("r")).select("r.*").collect()
+    assert [tuple(r) for r in got] == [("one", None)] * 3 + [(None, None)]
+    none = df.select(inference.structured_infer("headline", lambda prompts: []).alias("r")).select("r.*").collect()
+    assert all(r.error for r in none[:3]) and none[3].error is None
+
+    def down(prompts):
+        raise ConnectionError("no model")
+
+    news = spark.createDataFrame([(1, "DAX falls")], "headline_id long, headline string")
+    with pytest.raises(RuntimeError, match="no model"):
+        inference.news_triage_with_model(news, down, str(tmp_path / "a"))
+    kept = inference.news_triage_with_model(news, down, str(tmp_path / "b"), on_error="keep").collect()
+    assert kept[0].is_relevant is None

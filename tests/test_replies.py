@@ -67,3 +67,17 @@ def test_triage_from_replies_picks_latest_non_null(spark):
     assert (out[0].is_relevant, out[0].exposure_asset, out[0].risk_priority) == (1, "dax", "HIGH_PRIORITY")
     assert (out[2].is_relevant, out[2].exposure_asset, out[2].risk_priority) == (1, None, "LOW_PRIORITY")
     assert (out[3].is_relevant, out[3].exposure_asset, out[3].asset_pred_raw) == (None, "N/A", None)
+
+
+def test_a_reply_is_exactly_one_json_value(spark):
+    """Made-up replies with text or further values after the JSON."""
+    from pyspark.sql import functions as F
+
+    from riskloom.functions import replies as R
+
+    good, asset = '{"relevant": "1"}', '{"exposure_asset": "DAX"}'
+    rows = [(good, asset), (f" {good}\n", asset), (good + " and more", asset + " text"), (good + good, asset + ",1"),
+            (good + ',"end"', asset + "]"), (good[:-1], "")]
+    got = spark.createDataFrame(rows, "r string, a string").select(
+        R.relevance_flag("r"), R.asset_label("a"), R.triage_problem(F.lit("relevance"), "r")).collect()
+    assert [tuple(x) for x in got] == [(1, "DAX", None)] * 2 + [(None, None, "invalid_json")] * 4
