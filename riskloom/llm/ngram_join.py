@@ -10,8 +10,10 @@ their union. The join is size-aware:
   the cost of reading both sets for a check.
 * **Large sets** are scanned by inverted lists. Values fall into numbered parts
   by their hash, a few more parts than linked sets can have differences, so
-  some part is the same in both; the lists are keyed by whole parts of at least
-  four values. A single common phrase therefore never makes a list.
+  some part is the same in both, and the lists are keyed by whole parts. Common
+  shingles are left out of the parts, as differences stay few without them:
+  documents then meet for what is their own, not for a licence or a menu. Sets
+  that consist mostly of common shingles are listed with all of them.
 
 Sets on one list are candidates, which ``setlinks`` counts exactly.
 """
@@ -26,10 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import setlinks, wordhash
-from riskloom.llm.wordhash import U64, mix
+from riskloom.llm.wordhash import U64, KeySet, mix
 from riskloom.sources.tables import stored
 
-SMALLEST_PART = 4
+SMALLEST_COMMON_PART = 4  # common shingles that a part must hold to make a list
+OWN_SHARE = 0.5  # sets with at least this share of uncommon shingles are listed by those
+COMMON_IN_BATCH, COMMON_KEPT = 8, 1_000_000
 
 
 class Sizes:
@@ -44,7 +48,10 @@ class Sizes:
             lows.append(lows[-1] * max(134, 10_000 // percent + 1) // 100 + 1)
         self.lows = np.array(lows, dtype=np.int64)
         differences = self.differences(np.append(self.lows[1:], self.lows[-1] * 2) - 1)
-        self.spare = 1 + differences // 12
+        # More spare parts allow for leaving out more small ones, which say little about a document. The
+        # less alike linked sets must be, the fewer values a part has.
+        self.smallest_part, share = (3, 12) if percent >= 90 else (2, 6) if percent >= 85 else (1, 12)
+        self.spare = 1 + differences // share
         self.parts = differences + 1 + self.spare
 
     def differences(self, larger):
@@ -71,31 +78,60 @@ def small_signatures(values: np.ndarray, offsets: np.ndarray, ids: np.ndarray, s
     return np.concatenate([mix(less), mix(ids[whole])]), np.concatenate([row[of_small], whole])
 
 
-def large_signatures(values: np.ndarray, offsets: np.ndarray, sizes: Sizes):
+def large_signatures(values: np.ndarray, offsets: np.ndarray, sizes: Sizes, common: KeySet):
     """(signature, row) under which linked sets meet whose larger one has the split size or more: equal parts."""
-    n = np.diff(offsets)
-    own, up = sizes.size_class(n), sizes.size_class(sizes.largest_partner(n))
-    for classes, use in ((own, own >= 0), (up, (up >= 0) & (up != own) & (n > 0))):
-        rows = np.flatnonzero(use)
-        if not len(rows):
-            continue
-        taken = values[np.repeat(use, n)]
-        parts = sizes.parts[classes[rows]]
-        base = np.concatenate([[0], np.cumsum(parts)])
-        part = np.repeat(base[:-1], n[rows]) + ((taken >> U64(20)) % np.repeat(parts, n[rows]).astype(U64)).astype(np.int64)
-        mixed, total = mix(taken), int(base[-1])
-        # Sums modulo 2^64 from two sums of 32-bit halves, which floating point holds exactly.
-        low = np.bincount(part, (mixed & U64(0xFFFFFFFF)).astype(np.float64), total).astype(U64)
-        high = np.bincount(part, (mixed >> U64(32)).astype(np.float64), total).astype(U64)
-        count = np.bincount(part, minlength=total)
-        # At least ``spare + 1`` parts agree in linked sets. One of them is large enough, unless more than
-        # ``spare`` parts of the set are not; such a set gives all of its parts.
-        small = count < SMALLEST_PART
-        many = np.add.reduceat(small.astype(np.int64), base[:-1]) > sizes.spare[classes[rows]]
-        kept = ~small | np.repeat(many, parts)
-        number = np.arange(total) - np.repeat(base[:-1], parts)
-        label = np.repeat(classes[rows] + 1, parts) * (1 << 40) + number
-        yield mix(low + (high << U64(32)) + mix(label.astype(U64)))[kept], np.repeat(rows, parts)[kept]
+    n, own = np.diff(offsets), common.find(values) < 0
+    share = wordhash.row_sums(own.astype(np.int64), offsets) / np.maximum(n, 1)
+    # The largest share that a set can have when it links with one below OWN_SHARE.
+    like = sizes.percent / 100
+    border = max(OWN_SHARE / like, OWN_SHARE * like + 1 - like) + 1e-9
+    by_size, by_partner = sizes.size_class(n), sizes.size_class(sizes.largest_partner(n))
+    for classes, use in ((by_size, by_size >= 0), (by_partner, (by_partner >= 0) & (by_partner != by_size) & (n > 0))):
+        yield _parts(values, n, own, classes, use & (share >= OWN_SHARE), sizes.smallest_part, sizes)
+        yield _parts(values, n, np.ones_like(own), classes, use & (share < border), SMALLEST_COMMON_PART, sizes)
+
+
+def _parts(values, n, taken, classes, use, smallest: int, sizes: Sizes):
+    """(signature, row) of the parts of the rows in ``use``, made of the values in ``taken``."""
+    rows = np.flatnonzero(use)
+    if not len(rows):
+        return np.zeros(0, dtype=U64), rows
+    parts = sizes.parts[classes[rows]]
+    base = np.concatenate([[0], np.cumsum(parts)])
+    of = np.repeat(np.cumsum(use) - 1, n)
+    taken = taken & np.repeat(use, n)
+    values, of = values[taken], of[taken]
+    part = base[of] + ((values >> U64(20)) % parts[of].astype(U64)).astype(np.int64)
+    mixed, total = mix(values), int(base[-1])
+    # Sums modulo 2^64 from two sums of 32-bit halves, which floating point holds exactly.
+    low = np.bincount(part, (mixed & U64(0xFFFFFFFF)).astype(np.float64), total).astype(U64)
+    high = np.bincount(part, (mixed >> U64(32)).astype(np.float64), total).astype(U64)
+    # At least ``spare + 1`` parts agree in linked sets. One of them is large enough, unless more than
+    # ``spare`` parts of the set are not; such a set gives all of its parts.
+    small = np.bincount(part, minlength=total) < smallest
+    many = np.add.reduceat(small.astype(np.int64), base[:-1]) > sizes.spare[classes[rows]]
+    kept = ~small | np.repeat(many, parts)
+    number = np.arange(total) - np.repeat(base[:-1], parts)
+    label = (np.repeat(classes[rows] + 1, parts) * 8 + smallest) * (1 << 40) + number
+    return mix(low + (high << U64(32)) + mix(label.astype(U64)))[kept], np.repeat(rows, parts)[kept]
+
+
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Shingles of many documents, found by counting all of them batch by batch; the most common million.
+
+    Which shingles are in it only decides how many candidates there are, not which documents link.
+    """
+
+    def run(batches):
+        for batch in batches:
+            sets = [values for _, values, _, _ in _sets(batch, words)]
+            shingle, n = np.unique(np.concatenate(sets) if sets else np.zeros(0, dtype=U64), return_counts=True)
+            often = n >= COMMON_IN_BATCH
+            yield pa.RecordBatch.from_arrays([_signed(shingle[often]), pa.array(n[often], pa.int64())], names=["shingle", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).toPandas()
+    return top["shingle"].to_numpy(dtype=np.int64).view(U64)
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,9 +161,10 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(sig, node, peer) for ``setlinks.candidate_groups``; of equal sets or signatures in a batch one goes on."""
+    often = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
     def run(batches):
-        sizes = Sizes(percent)
+        sizes, common = Sizes(percent), KeySet(often.value)
         for batch in batches:
             seen: set[int] = set()
             found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -140,7 +177,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 n = np.diff(offsets)
                 values, ids = values[np.repeat(new, n)], ids[new]
                 offsets = np.concatenate([[0], np.cumsum(n[new])])
-                for sig, row in (small_signatures(values, offsets, ids, sizes), *large_signatures(values, offsets, sizes)):
+                for sig, row in (small_signatures(values, offsets, ids, sizes), *large_signatures(values, offsets, sizes, common)):
                     found.append((sig, ids[row]))
             if not found:
                 continue

@@ -87,3 +87,21 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component long")
     got = sorted(map(tuple, jaccard_components(docs).collect()), key=str)
     assert got == sorted([(5, 28, 5, 2), (5, 28, 5, 2), (7, 29, 5, 2), (None, 28, None, 0)], key=str)
+
+
+def test_common_passages_hide_no_links(spark):
+    """Made-up texts with a shared passage of every relative length, which counts as common."""
+    rnd = random.Random(3)
+    passage = [f"p{i}" for i in range(60)]
+    rows = []
+    for i in range(60):
+        words = passage + [f"w{i}x{j}" for j in range(rnd.randrange(0, 90))]
+        for edits in range(3):
+            copy = list(words)
+            for _ in range(edits):
+                copy[rnd.randrange(len(copy))] = f"e{rnd.randrange(10**6)}"
+            rows.append((len(rows), " ".join(copy)))
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    for words, percent in ((3, 90), (5, 80)):
+        got = sorted(map(tuple, jaccard_components(docs, words, percent).collect()))
+        assert got == brute_force(rows, words, percent)
