@@ -1,11 +1,12 @@
 """The keyed name index: build once, then keep it current from the change feed.
 
 The stored state has one row per id ever seen: name, embedding, the commit
-version that last decided it, and a ``deleted`` flag. Deleted keys stay as
-tombstones so a change that arrives late, with a lower version, cannot
-revive them. Applying a batch keeps, per key, whichever of the stored row and
-the batch's deciding change has the higher version, so batches may come in
-any order, may repeat, and only keys the batch wins are embedded again.
+version and change precedence that last decided it, and a ``deleted`` flag.
+Deleted keys stay as tombstones so a change that arrives late, with a lower
+version, cannot revive them. Applying a batch keeps, per key, whichever of the
+stored row and the batch's deciding change is later by version and precedence.
+So batches may be cut anywhere, come in any order and repeat, and only keys
+the batch wins are embedded again.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from riskloom.operators import entities as E
 from riskloom.operators import vectors
 from riskloom.sources.versioned import VersionedTable
 
-STATE_COLUMNS = ["id", "name", "embedding", "last_version", "deleted"]
-
 
 class EmbedderMismatch(RuntimeError):
     pass
@@ -32,7 +31,8 @@ def index_rows(state: DataFrame) -> DataFrame:
 def initial_state(source: DataFrame) -> DataFrame:
     """State of a fresh index over (id, name) rows; version 0 precedes every change."""
     return vectors.embed(source.select("id", "name")).select(
-        "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(False).alias("deleted")
+        "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(0).alias("last_precedence"),
+        F.lit(False).alias("deleted")
     )
 
 
@@ -40,20 +40,22 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """New state after a batch of change rows; only keys whose change wins are embedded."""
     decided = E.deciding_changes(changes).select(
         "id", F.col("name").alias("c_name"), F.col("change_type").alias("c_type"),
-        F.col("commit_version").alias("c_version"),
+        F.col("commit_version").alias("c_version"), E.change_precedence().alias("c_precedence"),
     )
-    stored = state.select("id", "last_version")
+    stored = state.select("id", "last_version", "last_precedence")
     winners = decided.join(stored, "id", "left").where(
-        F.col("last_version").isNull() | (F.col("c_version") > F.col("last_version"))
+        F.col("last_version").isNull()
+        | (F.struct("c_version", "c_precedence") > F.struct("last_version", "last_precedence"))
     )
     deleted = winners.where(F.col("c_type") == "delete")
     live = winners.where(F.col("c_type") != "delete")
-    embedded = vectors.embed(live.select("id", F.col("c_name").alias("name"), "c_version")).select(
-        "id", "name", "embedding", F.col("c_version").alias("last_version"), F.lit(False).alias("deleted")
+    embedded = vectors.embed(live.select("id", F.col("c_name").alias("name"), "c_version", "c_precedence")).select(
+        "id", "name", "embedding", F.col("c_version").alias("last_version"),
+        F.col("c_precedence").alias("last_precedence"), F.lit(False).alias("deleted")
     )
     tombstones = deleted.select(
         "id", F.lit(None).cast("string").alias("name"), F.lit(None).cast("array<float>").alias("embedding"),
-        F.col("c_version").alias("last_version"), F.lit(True).alias("deleted"),
+        F.col("c_version").alias("last_version"), F.col("c_precedence").alias("last_precedence"), F.lit(True).alias("deleted"),
     )
     kept = state.join(winners.select("id"), "id", "left_anti")
     return kept.unionByName(embedded).unionByName(tombstones)
@@ -67,11 +69,11 @@ def build_index(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     return index_rows(store.read())
 
 
-def sync_index(spark: SparkSession, root: str, changes: DataFrame, version: int | None = None) -> DataFrame:
+def sync_index(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to the latest index version and publish the next version.
 
-    Refuses an index built by another embedder. ``version`` names the new
-    version (a stream's batch number); an already published one is not written again.
+    Refuses an index built by another embedder. A batch that is applied again,
+    as after a restart, changes no row.
     """
     store = VersionedTable(spark, root)
     current = store.latest()
@@ -80,11 +82,8 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, version: int
     meta = store.meta(current)
     if meta.get("embedder") != vectors.EMBEDDER_NAME:
         raise EmbedderMismatch(f"index built by {meta.get('embedder')!r}, not {vectors.EMBEDDER_NAME!r}")
-    target = current + 1 if version is None else version
-    if target <= current:
-        return index_rows(store.read())
     agg = changes.agg(F.max("commit_version").alias("m")).first()
     applied = max(int(meta.get("last_applied_version", 0)), int(agg["m"] or 0))
-    store.publish(apply_changes(store.read(current), changes), target,
+    store.publish(apply_changes(store.read(current), changes), current + 1,
                   {"embedder": vectors.EMBEDDER_NAME, "last_applied_version": applied})
     return index_rows(store.read())

@@ -12,7 +12,7 @@ pairs with one matrix product and keeps the top k per query. A final window
 keeps the global top k. No pair ever becomes a Spark row, and each task's
 memory is bounded by the block sizes, whatever the table sizes.
 
-Approximate top-k: an inverted-file search. Spark ML k-means splits the
+Approximate top-k: an inverted-file search. K-means over all rows splits the
 index into clusters; each query is scored with the same kernel against the
 clusters nearest to it only. For neighbours within one table, a few rounds
 of neighbour-of-neighbour refinement then recover most of what the first
@@ -188,33 +188,46 @@ def knn_exact(
 
 
 def _unit(m: np.ndarray) -> np.ndarray:
-    return m / np.linalg.norm(m, axis=1, keepdims=True)
+    return m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), np.finfo(np.float64).tiny)
 
 
-def kmeans_centroids(index: DataFrame, k: int, seed: int = 11, max_iter: int = 15,
-                     train_rows: int = 32768) -> np.ndarray:
-    """Unit-length centroids for an inverted-file search, by spherical k-means.
+def kmeans_centroids(index: DataFrame, k: int, rounds: int = 8) -> np.ndarray:
+    """Unit-length centroids of all rows of (id, vec), by spherical k-means.
 
-    Centroids only decide which part of the index each query scans, not any
-    score, so they are trained, as vector indexes usually are, on a bounded
-    training set: the ``train_rows`` index rows with the smallest id hash
-    (deterministic, and a fixed size however large the index). The result
-    is k x dim numbers.
+    Starts from one row of each of ``k`` groups of ids. Each round, every task
+    adds up its vectors per nearest centroid and Spark adds up the tasks' sums,
+    so only k x dim numbers reach the driver, whatever the size of the index.
     """
-    rows = index.orderBy(F.xxhash64("id"), "id").limit(train_rows).select("vec").collect()
-    x = _unit(np.vstack([np.asarray(r["vec"], dtype=np.float64) for r in rows]))
-    k = min(k, len(x))
-    rng = np.random.default_rng(seed)
-    c = x[rng.choice(len(x), k, replace=False)].copy()
-    for _ in range(max_iter):
-        assign = np.argmax(x @ c.T, axis=1)
-        sums = np.zeros_like(c)
-        np.add.at(sums, assign, x)
-        counts = np.bincount(assign, minlength=k)
-        moved = counts > 0
-        c[moved] = sums[moved]
-        c = _unit(c)
-    return c
+    group = F.pmod(F.xxhash64("id"), F.lit(k))
+    first = index.groupBy(group.alias("cluster")).agg(F.min_by("vec", "id").alias("vec")).orderBy("cluster")
+    centroids = _unit(_matrix(first.toPandas()["vec"]))
+    for _ in range(rounds):
+        sums = _cluster_sums(index, centroids).toPandas()
+        centroids[sums["cluster"].to_numpy()] = _matrix(sums["total"])
+        centroids = _unit(centroids)
+    return centroids
+
+
+def _cluster_sums(index: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """(cluster, total): the sum of the unit vectors nearest to each centroid; empty clusters have no row."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _unit(_matrix(pdf["vec"]))
+            nearest = np.argmax(x @ centroids.T, axis=1)
+            order = np.argsort(nearest, kind="stable")
+            found, starts = np.unique(nearest[order], return_index=True)
+            for c, v in zip(found.tolist(), np.add.reduceat(x[order], starts)):
+                total[c] = total[c] + v if c in total else v
+        yield pd.DataFrame({"cluster": np.array(list(total), dtype=np.int32), "total": list(total.values())})
+
+    def merge(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cluster": [key[0]], "total": [_matrix(pdf["total"]).sum(axis=0)]})
+
+    schema = "cluster int, total array<double>"
+    return index.select("vec").mapInPandas(add_up, schema).groupBy("cluster").applyInPandas(merge, schema)
 
 
 def _assign(df: DataFrame, key: str, centroids: np.ndarray, nprobe: int) -> DataFrame:
@@ -241,33 +254,34 @@ def knn_ivf(
     clusters: int | None = None,
     nprobe: int = 8,
     block_rows: int = 2048,
-    seed: int = 11,
 ) -> DataFrame:
     """Approximate top-k: each query is scored exactly against the index rows of its ``nprobe`` nearest
-    k-means clusters (an inverted-file search). A large cluster is split into chunks of at most
-    ``block_rows`` rows, so no task holds more than one block of it.
+    k-means clusters (an inverted-file search). A large cluster's rows and queries are both split into
+    chunks of about ``block_rows``, so no task holds more than one chunk of each.
     """
     payload = payload or []
-    q = _usable(queries.select("qid", "vec"), "vec").checkpoint()
+    q = _usable(queries.select("qid", F.col("vec").alias("vec")), "vec").checkpoint()
     ix = _usable(index.select("id", "vec", *payload), "vec").checkpoint()
     n_i = ix.count()
     if n_i == 0 or q.count() == 0:
         return knn_exact(queries, index, k, exclude_self, payload, block_rows)
-    clusters = clusters or max(1, min(4096, int(math.sqrt(n_i))))
-    centroids = kmeans_centroids(ix, clusters, seed)
-    ix_c = _assign(ix.withColumnRenamed("id", "qid"), "qid", centroids, 1).withColumnRenamed("qid", "id")
-    # Chunks per cluster: one small row per cluster (at most ``clusters`` rows), joined by broadcast.
-    sizes = [(r["cluster"], max(1, math.ceil(r["n"] / block_rows)))
-             for r in ix_c.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()]
-
-    def chunks():
-        return F.broadcast(index.sparkSession.createDataFrame(sizes, "cluster int, chunks int"))
-
-    ib = ix_c.join(ix, "id").join(chunks(), "cluster").withColumn(
-        "c", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-    qc = _assign(q, "qid", centroids, nprobe).join(q, "qid").join(chunks(), "cluster")
-    qb = qc.withColumn("c", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    partial = ib.groupBy("cluster", "c").cogroup(qb.groupBy("cluster", "c")).applyInPandas(
+    centroids = kmeans_centroids(ix, clusters or max(1, math.isqrt(n_i)))
+    ix_c = _assign(ix.withColumnRenamed("id", "qid"), "qid", centroids, 1).withColumnRenamed("qid", "id").checkpoint()
+    q_c = _assign(q, "qid", centroids, nprobe).checkpoint()
+
+    def chunks(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    # One small row per cluster.
+    sizes = F.broadcast(chunks(ix_c, "chunks").join(chunks(q_c, "blocks"), "cluster").checkpoint())
+    ib = ix_c.join(sizes, "cluster").join(ix, "id").withColumn(
+        "c", F.pmod(F.xxhash64("id"), "chunks").cast("int")).withColumn(
+        "b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("chunks", "blocks")
+    qb = q_c.join(sizes, "cluster").join(q, "qid").withColumn(
+        "b", F.pmod(F.xxhash64("qid"), "blocks").cast("int")).withColumn(
+        "c", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks", "blocks")
+    key = ["cluster", "b", "c"]
+    partial = ib.groupBy(*key).cogroup(qb.groupBy(*key)).applyInPandas(
         _cogroup_kernel(k, exclude_self, payload, isinstance(q.schema["qid"].dataType, T.StringType)),
         _pair_schema(q, ix, payload),
     )
@@ -277,7 +291,7 @@ def knn_ivf(
 def _local_join_kernel(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         outs = []
-        for _, grp in pdf.groupby("x", sort=False):
+        for _, grp in pdf.groupby(["x", "part"], sort=False):
             ids = grp["id"].to_numpy(np.int64)
             if len(ids) < 2:
                 continue
@@ -292,24 +306,29 @@ def _local_join_kernel(k: int):
     return run
 
 
-def refine_neighbors(graph: DataFrame, vecs: DataFrame, k: int, rounds: int = 2, nodes_per_group: int = 256) -> DataFrame:
+def refine_neighbors(graph: DataFrame, vecs: DataFrame, k: int, rounds: int = 2, nodes_per_group: int = 256,
+                     followers: int = 256) -> DataFrame:
     """Neighbour-of-neighbour refinement of a self-kNN graph (qid, id, similarity).
 
-    Each round puts every node together with its neighbours and reverse
-    neighbours, scores all pairs inside that small neighbourhood exactly, and
-    keeps the best k per node. Neighbourhoods are processed in hash buckets of
-    about ``nodes_per_group`` nodes per pandas call; each round's graph is
+    Each round puts every node and its neighbours together with the nodes that
+    chose it, scores all pairs of that small neighbourhood exactly, and keeps
+    the best k per node. A node that very many others chose, such as one of
+    many equal vectors, has them split into parts of about ``followers``, each
+    with its own copy of the node's k neighbours. Each round's graph is
     checkpointed so lineage stays short.
     """
     g = graph.select("qid", "id", "similarity")
-    n = g.select("qid").distinct().count()
-    buckets = max(1, math.ceil(n / nodes_per_group))
     for _ in range(rounds):
-        edges = g.select(F.col("qid").alias("x"), F.col("id").alias("u")).unionByName(
-            g.select(F.col("id").alias("x"), F.col("qid").alias("u"))
-        ).unionByName(g.select(F.col("qid").alias("x"), F.col("qid").alias("u"))).distinct()
+        parts = g.groupBy(F.col("id").alias("x")).agg(F.ceil(F.count(F.lit(1)) / followers).cast("int").alias("parts"))
+        chose = g.select(F.col("id").alias("x"), F.col("qid").alias("u")).join(parts, "x").select(
+            "x", "u", F.pmod(F.xxhash64("u"), "parts").cast("int").alias("part"))
+        own = g.select(F.col("qid").alias("x"), F.col("id").alias("u")).unionByName(
+            g.select(F.col("qid").alias("x"), F.col("qid").alias("u"))).join(parts, "x").select(
+            "x", "u", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        edges = chose.unionByName(own).distinct().checkpoint()
+        buckets = max(1, math.ceil(edges.select("x", "part").distinct().count() / nodes_per_group))
         groups = edges.join(vecs.select(F.col("id").alias("u"), "vec"), "u").select(
-            "x", F.col("u").alias("id"), "vec", F.pmod(F.xxhash64("x"), F.lit(buckets)).alias("bucket"))
+            "x", "part", F.col("u").alias("id"), "vec", F.pmod(F.xxhash64("x", "part"), F.lit(buckets)).alias("bucket"))
         cands = groups.groupBy("bucket").applyInPandas(
             _local_join_kernel(k), "qid long, id long, similarity double")
         merged = g.unionByName(cands).dropDuplicates(["qid", "id"])
@@ -323,7 +342,7 @@ def knn_self_approx(vecs: DataFrame, k: int = 5, nprobe: int = 6, work_k: int =
     ``work_k`` candidates, then neighbour-of-neighbour refinement; returns the best k."""
     v = _usable(vecs.select("id", "vec"), "vec").checkpoint()
     n = v.count()
-    clusters = clusters or max(1, min(4096, int(math.sqrt(n) * 0.6)))
+    clusters = clusters or max(1, int(math.sqrt(n) * 0.6))
     first = knn_ivf(v.withColumnRenamed("id", "qid"), v, k=work_k, exclude_self=True, clusters=clusters,
                     nprobe=nprobe)
     refined = refine_neighbors(first, v, work_k, rounds)

@@ -215,7 +215,8 @@ def entity_index_build_with_model(spark: SparkSession, root: str, model: str = D
     ents = read_table(spark, root, "entities").select("id", "name")
     vec = _model_vectors(spark, root, model).withColumnRenamed("vec", "embedding")
     rows = ents.join(vec, "id", "left").select(
-        "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(False).alias("deleted"))
+        "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(0).alias("last_precedence"),
+        F.lit(False).alias("deleted"))
     store = VersionedTable(spark, work_path(spark, "index", _slug(root), f"entities_idx_{_slug(model)}"))
     if store.latest() is None:
         store.publish(rows, 0, {"embedder": model, "last_applied_version": 0})

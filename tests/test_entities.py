@@ -120,3 +120,16 @@ def test_current_state_is_published_as_versions(spark, sf0001):
     store = VersionedTable(spark, root)
     assert store.versions() == [0, 1]
     assert first == plans.entity_current_state(spark, sf0001).count()
+
+
+def test_same_version_changes_split_over_batches_equal_one_batch(spark):
+    changes = [(1, "Acme", "delete", 4), (1, "Acme Two", "insert", 4)]
+    base = tempfile.mkdtemp(prefix="run-")
+    seen = []
+    for name, batches in [("one", [changes]), ("two", [changes[:1], changes[1:]]), ("back", [changes[1:], changes[:1]])]:
+        root = os.path.join(base, name)
+        index.build_index(spark, _ents(spark, [(1, "Acme")]), root)
+        for batch in batches:
+            index.sync_index(spark, root, _changes(spark, batch))
+        seen.append([r[:2] for r in _visible(spark, root)])
+    assert seen == [[(1, "Acme Two")]] * 3

@@ -121,3 +121,24 @@ def test_name_search_approx_recall(spark, sf001):
     for r in plans.name_knn_join(spark, sf001).collect():
         if r["rank"] == 1 and r.similarity == 1.0:
             assert top[r.master_id].similarity == 1.0
+
+
+def test_approx_neighbours_of_thousands_of_equal_vectors(spark):
+    rng = np.random.default_rng(5)
+    other = rng.normal(size=(300, 8))
+    rows = [(i, [1.0] * 8) for i in range(3000)] + [(3000 + i, v.tolist()) for i, v in enumerate(other)]
+    table = spark.createDataFrame(rows, "id long, vec array<float>")
+    got = {}
+    for r in vectors.knn_self_approx(table, k=3, work_k=6, rounds=1).collect():
+        got.setdefault(r.qid, []).append(r.similarity)
+    assert len(got) == 3300 and all(len(s) == 3 for s in got.values())
+    assert all(min(got[i]) > 0.999999 for i in range(3000))
+
+
+def test_centroids_come_from_all_rows(spark):
+    # Two directions; all but a few rows point one way, and the few must still get a centroid of their own.
+    rows = [(i, [1.0, 0.01 * (i % 3), 0.0]) for i in range(500)] + [(500 + i, [0.0, 0.0, 1.0]) for i in range(60)]
+    table = spark.createDataFrame(rows, "id long, vec array<float>").repartition(4)
+    centroids = vectors.kmeans_centroids(table, 12)
+    assert np.allclose(np.linalg.norm(centroids, axis=1), 1)
+    assert (centroids @ np.array([0.0, 0.0, 1.0])).max() > 0.99 and (centroids @ np.array([1.0, 0.0, 0.0])).max() > 0.99
