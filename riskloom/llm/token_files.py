@@ -31,7 +31,7 @@ from riskloom.session import work_path
 
 SEQUENCE = 2048
 BATCH = 256  # sequences in a record batch
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000  # different words that a worker keeps, about 100 MB
 DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 

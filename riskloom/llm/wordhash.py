@@ -1,8 +1,8 @@
 """Words and word shingles of whole Arrow text columns as 64-bit hashes, without a Python object per word.
 
 Words are runs of characters other than the six ASCII white-space characters;
-A-Z count as a-z. A column is cut into runs of whole rows of about two
-megabytes, so memory does not depend on the number of rows in a batch.
+A-Z count as a-z. A column is cut into runs of whole rows of about one
+megabyte, so memory does not depend on the number of rows in a batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
