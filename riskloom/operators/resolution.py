@@ -8,16 +8,14 @@ model call and no Python. Everything per name is bounded by k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.functions import replies as R
 from riskloom.functions.text import core_words, legal_word_array, name_words, normalise_name
 from riskloom.functions.vocab import NO_CANDIDATES, NO_CANDIDATES_REASON, NO_MATCHING
 from riskloom.operators import vectors
 
-RESULT_TYPE = "struct<best_match:string,score:int,justification:string>"
 
 
 # --------------------------------------------------------------------------- pair rules
@@ -217,12 +215,51 @@ def outcome_summary(resolved: DataFrame) -> DataFrame:
     counts = resolved.groupBy(outcome.alias("outcome"), F.col("resolution_result.score").alias("score")).agg(
         F.count(F.lit(1)).alias("names")
     )
-    from pyspark.sql import Window
-
     total = F.sum("names").over(Window.partitionBy())
     return counts.withColumn("share", (F.col("names") / total).cast("double"))
 
 
+def resolve_names(names: DataFrame, index: DataFrame, text: str = "master_entity", k: int = 5) -> DataFrame:
+    """(text, entity_id, best_match, score) once per distinct value of ``text``, NULL included."""
+    distinct = names.select(F.col(text).alias("_key"), text).distinct()
+    return resolve(distinct, index, key="_key", text=text, k=k).select(
+        text, "entity_id", F.col("resolution_result.best_match").alias("best_match"), F.col("resolution_result.score").alias("score"))
+
+
+def drift(masters: DataFrame, old_index: DataFrame, new_index: DataFrame, k: int = 5) -> DataFrame:
+    """Each master name's outcome over two states of the index, and whether the entity it resolves to changed."""
+    runs = masters.select("master_id", "master_entity")
+    for run, ix in (("old", old_index), ("new", new_index)):
+        found = resolve_names(masters, ix, k=k).select(
+            F.col("master_entity").alias("_name"), F.col("entity_id").alias(f"{run}_entity_id"),
+            F.col("best_match").alias(f"{run}_match"), F.col("score").alias(f"{run}_score"))
+        runs = runs.join(found, F.col("master_entity").eqNullSafe(F.col("_name"))).drop("_name")
+    return runs.select(
+        "master_id", "master_entity", "old_entity_id", "new_entity_id", "old_match", "new_match", "old_score", "new_score",
+        (~F.col("old_entity_id").eqNullSafe(F.col("new_entity_id"))).alias("changed"))
+
+
+def accuracy(registry: DataFrame, entities: DataFrame, index: DataFrame, k: int = 5) -> DataFrame:
+    """Records per outcome and score when a register's legal names are resolved and its own links are the truth.
+
+    ``right`` finds the registered record, ``twin`` another one of the same normalised name, ``wrong``
+    any other; ``missed`` finds none where there is one, ``false_link`` one where there is none, and
+    ``unlinked`` rightly none. ``share`` is the part of all records with that score.
+    """
+    found = resolve_names(registry, index, "legal_name", k).select(F.col("legal_name").alias("_name"), F.col("entity_id").alias("found"), "score")
+    pairs = registry.select("legal_name", "entity_id").join(found, F.col("legal_name").eqNullSafe(F.col("_name"))).groupBy(
+        "entity_id", "found", "score").agg(F.count(F.lit(1)).alias("records"))
+    names = entities.groupBy("id").agg(F.min(normalise_name("name")).alias("norm"))
+    named = pairs.join(names.toDF("entity_id", "true_norm"), "entity_id", "left").join(names.toDF("found", "found_norm"), "found", "left")
+    outcome = (
+        F.when(F.col("entity_id").isNull() & F.col("found").isNull(), "unlinked")
+        .when(F.col("entity_id").isNull(), "false_link").when(F.col("found").isNull(), "missed")
+        .when(F.col("entity_id") == F.col("found"), "right")
+        .when(F.col("true_norm") == F.col("found_norm"), "twin").otherwise("wrong"))
+    counts = named.groupBy(outcome.alias("outcome"), "score").agg(F.sum("records").alias("records"))
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("score")))
+
+
 def member_names(exposures: DataFrame) -> DataFrame:
     """Per member_lei: the name on its lowest position_id among rows with a name."""
     return exposures.groupBy("member_lei").agg(
@@ -236,13 +273,3 @@ def verdict_parse(match_replies: DataFrame) -> DataFrame:
         "reply_id", "master_id", v["best_match"].alias("best_match"), v["score"].alias("score"),
         v["justification"].alias("justification"), v["is_valid"].alias("is_valid"),
     )
-
-
-RESOLUTION_SCHEMA = T.StructType([
-    T.StructField("master_id", T.LongType()),
-    T.StructField("master_entity", T.StringType()),
-    T.StructField("candidates", T.ArrayType(T.StringType())),
-    T.StructField("resolution_result", T.StructType([
-        T.StructField("best_match", T.StringType()), T.StructField("score", T.IntegerType()),
-        T.StructField("justification", T.StringType())])),
-])

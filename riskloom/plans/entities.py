@@ -185,6 +185,17 @@ def member_entity_linking(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def resolution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Master names resolved before and after the entity table's recorded changes."""
+    after = vectors.embed(entity_current_state(spark, root).select("id", "name"))
+    return resolution.drift(_masters(spark, root), _entity_index(spark, root), after)
+
+
+def resolution_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far name resolution can be trusted per score, by a register that knows each firm's record."""
+    return resolution.accuracy(read_table(spark, root, "member_registry"), read_table(spark, root, "entities"), _entity_index(spark, root))
+
+
 def entity_duplicate_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Components of close-name pairs (rule score 3 or more) among each entity's k nearest others."""
     ix = _entity_index(spark, root)

@@ -291,8 +291,7 @@ SELECT reply_id, headline_id,
 FROM (SELECT *, {DUCK_JSON} AS j FROM news_replies WHERE task = 'relevance')
 """
 
-NEWS_REPLY_VALIDATION_SQL = f"""
-SELECT reply_id, headline_id, task, problem IS NULL AS is_valid, problem FROM (
+DUCK_CHECKED_REPLIES = f"""
   SELECT *, CASE
     WHEN reply IS NULL THEN 'call_failed'
     WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'invalid_json'
@@ -304,7 +303,11 @@ SELECT reply_id, headline_id, task, problem IS NULL AS is_valid, problem FROM (
     ELSE 'bad_value' END AS problem
   FROM (SELECT *, {DUCK_JSON} AS j,
                CASE WHEN task = 'relevance' THEN '$.relevant' ELSE '$.exposure_asset' END AS k
-        FROM news_replies))
+        FROM news_replies)
+"""
+
+NEWS_REPLY_VALIDATION_SQL = f"""
+SELECT reply_id, headline_id, task, problem IS NULL AS is_valid, problem FROM ({DUCK_CHECKED_REPLIES})
 """
 
 RELEVANCE_LABEL_AGREEMENT_SQL = f"""

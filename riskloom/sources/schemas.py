@@ -69,6 +69,27 @@ MATCH_REPLIES = T.StructType([
     T.StructField("replied_at", T.TimestampType()),
 ])
 
+POSITION_HISTORY = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("position_id", T.LongType()),
+    T.StructField("exposure_value", T.DecimalType(18, 2)),
+    T.StructField("valid_from", T.TimestampType()),
+])
+
+MEMBER_LIMITS = T.StructType([
+    T.StructField("limit_id", T.LongType()),
+    T.StructField("member_lei", T.StringType()),
+    T.StructField("exposure_limit", T.DecimalType(18, 2)),
+    T.StructField("valid_from", T.TimestampType()),
+])
+
+MEMBER_REGISTRY = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("member_lei", T.StringType()),
+    T.StructField("legal_name", T.StringType()),
+    T.StructField("entity_id", T.LongType()),
+])
+
 BY_NAME = {
     "headlines": HEADLINES,
     "news_replies": NEWS_REPLIES,
@@ -78,6 +99,9 @@ BY_NAME = {
     "entity_vectors": ENTITY_VECTORS,
     "master_names": MASTER_NAMES,
     "match_replies": MATCH_REPLIES,
+    "position_history": POSITION_HISTORY,
+    "member_limits": MEMBER_LIMITS,
+    "member_registry": MEMBER_REGISTRY,
 }
 
 # The stored index: one row per entity id with its name and name vector.

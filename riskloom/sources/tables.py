@@ -61,8 +61,8 @@ def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None
 
 
 def stage_view(df: DataFrame, name: str, keep: bool = True) -> DataFrame:
-    """Name a stage's result for later SQL; ``keep`` stores it so later reports reuse the rows."""
-    staged = df.persist() if keep else df
+    """Name a stage's result for later SQL; ``keep`` writes it once, so later reports reuse the rows."""
+    staged = stored(df, name) if keep else df
     staged.createOrReplaceTempView(name)
     return staged
 

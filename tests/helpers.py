@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["headlines", "news_replies", "exposures", "entities", "entity_changes", "entity_vectors",
-          "master_names", "match_replies"]
+          "master_names", "match_replies", "position_history", "member_limits", "member_registry"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
