@@ -48,9 +48,6 @@ TOPIC_TERMS = [
     "tariffs", "bank", "banks", "credit", "liquidity",
 ]
 
-# Risk tiers in order of urgency.
-PRIORITY_TIERS = ["HIGH_PRIORITY", "MEDIUM_PRIORITY", "LOW_PRIORITY"]
-
 # Position types a clean position may carry.
 EXPOSURE_TYPES = ["Long", "Short", "Long Vol", "Short Vol"]
 

@@ -2,7 +2,7 @@
 
 The join key is an asset label, so there are at most eight keys: a plain
 shuffle join would put each asset's rows on one task. Joins here therefore
-either broadcast a side whose size is checked against a row bound, or join
+either broadcast a side of checked size, split both sides of each asset, or join
 against the per-asset aggregate (at most eight rows, a bound that holds by
 construction). Positions are made distinct by ``position_id`` first, since
 exact copies may occur.
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from riskloom.functions.text import asset_key as asset_key_expr
 from riskloom.functions.text import collapse_name
-from riskloom.functions.vocab import ASSET_LABELS, NO_ASSET, SKIPPED
-from riskloom.plans.joins import fits_rows
+from riskloom.functions.vocab import ASSET_LABELS, EXPOSURE_TYPES, NO_ASSET, SKIPPED
+from riskloom.plans.joins import MAX_BROADCAST_BYTES, few_keys_join, fits_bytes
 
 DEFAULT_WINDOW = (dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc))
 POSITION_COLUMNS = ["position_id", "member_lei", "member_name", "exposure_asset", "exposure_type", "exposure_value"]
@@ -43,14 +43,13 @@ def in_window(headlines: DataFrame, window: tuple[dt.datetime, dt.datetime] = DE
     return headlines.where((F.col("published_at") >= F.lit(start)) & (F.col("published_at") < F.lit(end)))
 
 
-def news_exposure_impact(triaged: DataFrame, exposures: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def news_exposure_impact(triaged: DataFrame, exposures: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Every headline row paired with every position in its asset; unmatched headlines kept once.
 
     When the positions fit the broadcast bound this is one broadcast left
-    join. Otherwise it is an inner join (broadcasting the news side if that is
-    provably small, else a salted join) plus an anti join against the set of
-    held asset keys (at most eight rows), so no task ever receives all rows
-    of one asset.
+    join. Otherwise it is an inner join that splits both sides of each asset,
+    plus an anti join against the set of held asset keys (at most eight rows),
+    so no task ever receives all rows of one asset.
     """
     news = triaged.select(
         "headline_id", "headline", F.col("is_relevant").alias("relevant"),
@@ -63,13 +62,10 @@ def news_exposure_impact(triaged: DataFrame, exposures: DataFrame, max_broadcast
     )
     cols = ["headline_id", "headline", "relevant", "exposure_asset", "position_id", "member_lei", "member_name",
             "exposure_type", "exposure_value"]
-    if fits_rows(pos, max_broadcast_rows):
+    if fits_bytes(exposures.select(*POSITION_COLUMNS), max_broadcast_bytes):  # copies included, so an upper bound
         # One pass: a left join that builds the hash table from the (checked) position side.
         return news.join(F.broadcast(pos), "exposure_asset", "left").select(*cols)
-    if fits_rows(news, max_broadcast_rows):
-        matched = F.broadcast(news).join(pos, "exposure_asset", "inner")
-    else:
-        matched = salted_join(news, pos, "exposure_asset")
+    matched = few_keys_join(news, pos, "exposure_asset", max_broadcast_bytes)
     held = pos.select("exposure_asset").distinct()  # at most eight labels
     unmatched = news.join(F.broadcast(held), "exposure_asset", "left_anti")
     return matched.select(*cols).unionByName(
@@ -82,15 +78,6 @@ def news_exposure_impact(triaged: DataFrame, exposures: DataFrame, max_broadcast
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int = 64) -> DataFrame:
-    """Inner join for two large sides on a low-cardinality key: the left is spread over
-    ``salts`` random buckets and the right is replicated to each, so one key's rows
-    are shared among many tasks."""
-    l2 = left.withColumn("_salt", (F.rand(17) * salts).cast("int"))
-    r2 = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return l2.join(r2, [key, "_salt"], "inner").drop("_salt")
-
-
 def hit_assets(triaged_window: DataFrame) -> DataFrame:
     """Labels named by relevant news in the window with their relevant row counts (at most eight rows)."""
     return (
@@ -177,21 +164,22 @@ def exposures_validate(exposures: DataFrame) -> DataFrame:
         ("bad_lei", ~F.coalesce(F.col("member_lei").rlike("^[A-Z0-9]{20}\\z"), F.lit(False))),
         ("missing_name", F.col("member_name").isNull() | F.col("member_name").rlike("^[\\s\\u00a0]*$")),
         ("missing_asset", F.col("exposure_asset").isNull() | F.col("exposure_asset").rlike("^[\\s\\u00a0]*$")),
-        ("bad_type", ~F.coalesce(F.col("exposure_type").isin("Long", "Short", "Long Vol", "Short Vol"), F.lit(False))),
+        ("bad_type", ~F.coalesce(F.col("exposure_type").isin(*EXPOSURE_TYPES), F.lit(False))),
         ("bad_value", ~F.coalesce(F.col("exposure_value") > 0, F.lit(False))),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
     return exposures.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0)
 
 
-def distinct_members_per_asset_approx(exposures: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
-    """Distinct members per asset key from a HyperLogLog++ sketch (1% target error).
+def distinct_members_per_asset_approx(exposures: DataFrame, exact_below: int = 200, log_size: int = 14) -> DataFrame:
+    """Distinct members per asset key from a HyperLogLog sketch of 2^``log_size`` cells (error below 1 %).
 
     Keys whose estimate is small are recounted exactly from the distinct
     (key, member) pairs of those keys only, so small counts are exact.
     """
     keyed = exposures.select(asset_key_expr("exposure_asset").alias("asset_key"), "member_lei")
-    approx = keyed.groupBy("asset_key").agg(F.approx_count_distinct("member_lei", rsd).alias("members_approx"))
+    approx = keyed.groupBy("asset_key").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_lei", F.lit(log_size))).alias("members_approx"))
     small = approx.where(F.col("members_approx") < exact_below).select("asset_key")
     exact = (
         keyed.join(F.broadcast(small), keyed["asset_key"].eqNullSafe(small["asset_key"]), "left_semi")

@@ -170,6 +170,15 @@ def resolve(masters: DataFrame, index: DataFrame, key: str = "master_id", text:
     )
 
 
+def with_candidates(masters: DataFrame, index: DataFrame, key: str = "master_id", text: str = "master_entity",
+                    k: int = 5) -> DataFrame:
+    """Every request with its candidate names in rank order, an empty list where search finds none."""
+    req = masters.select(key, text, normalise_name(text).alias("name_norm"))
+    lists = candidate_lists(name_hits(req, index, k), "name_norm")
+    return req.join(lists, "name_norm", "left").select(
+        key, text, F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"))
+
+
 def candidate_lists(hits: DataFrame, key: str = "master_id") -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("rank", "name")))
     return hits.groupBy(key).agg(F.transform(ordered, lambda x: x["name"]).alias("candidates")).withColumn(
@@ -185,12 +194,12 @@ def candidate_pair_scores(masters: DataFrame, hits: DataFrame, key: str = "maste
                                              F.col("s.rule").alias("rule"))
 
 
-def resolve_from_replies(resolved: DataFrame, match_replies: DataFrame, key: str = "master_id") -> DataFrame:
-    """Replace rule verdicts with the latest recorded model verdict, checked against the candidates."""
+def resolve_from_replies(requests: DataFrame, match_replies: DataFrame, key: str = "master_id") -> DataFrame:
+    """The latest recorded model verdict for each request, checked against its ``candidates``; an earlier verdict is replaced."""
     latest = match_replies.groupBy(key).agg(
         F.max_by(F.struct("reply", "error"), F.struct("replied_at", "reply_id")).alias("r")
     )
-    j = resolved.join(latest, key, "left")
+    j = requests.join(latest, key, "left")
     v = R.verdict(F.col("r.reply"), F.col("r.error"))
     has_reply = F.col("r").isNotNull()
     valid = has_reply & v["is_valid"]
@@ -204,8 +213,7 @@ def resolve_from_replies(resolved: DataFrame, match_replies: DataFrame, key: str
                                 F.lit("Error occurred: best_match is not one of the candidates")))
         .otherwise(_result(v["best_match"], v["score"], v["justification"]))
     )
-    return j.select(key, *[c for c in resolved.columns if c not in (key, "resolution_result", "entity_id")],
-                    result.alias("resolution_result"))
+    return j.select(*[c for c in requests.columns if c not in ("resolution_result", "entity_id")], result.alias("resolution_result"))
 
 
 def outcome_summary(resolved: DataFrame) -> DataFrame:

@@ -184,6 +184,29 @@ def knn_exact(
     return _rank_top_k(partial, k).select("qid", "rank", "id", "similarity", *payload)
 
 
+def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 5) -> DataFrame:
+    """(rank, id, name, similarity) of the ``k`` rows of ``index`` nearest to one vector; none for a NULL vector.
+
+    Vectors are scored where they lie: each batch keeps its best ``k``, and only those are sorted.
+    """
+    query = np.array([vector or []], dtype=np.float64)
+
+    def best(batches):
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            flat = batch.column("embedding").flatten().to_numpy().astype(np.float64)
+            if len(ids):
+                _, at, similarity = top_k_block(np.zeros(1, dtype=np.int64), query, ids, flat.reshape(len(ids), -1), k, False)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(at)), batch.column("name").take(pa.array(at)), pa.array(similarity)],
+                    names=["id", "name", "similarity"])
+
+    rows = _usable(index, "embedding").where(F.lit(bool(vector))).select("id", "name", "embedding")
+    top = rows.mapInArrow(best, "id long, name string, similarity double").orderBy(F.desc("similarity"), "id").limit(k)
+    # At most k rows are left to number.
+    return top.select(F.row_number().over(Window.orderBy(F.desc("similarity"), "id")).alias("rank"), "id", "name", "similarity")
+
+
 # --------------------------------------------------------------------------- approximate search
 
 

@@ -141,10 +141,10 @@ def name_knn_join_approx(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 
 def similarity_search(spark: SparkSession, root: str, query_text: str = "Velmora Capital", k: int = 5) -> DataFrame:
-    """Top-k index names for one query text, embedded by the same Spark expression as the index."""
-    q = spark.createDataFrame([(0, query_text)], "master_id long, master_entity string")
-    hits = resolution.knn_join(q, _entity_index(spark, root), k=k)
-    return hits.select("rank", "id", "name", "similarity")
+    """Top-k names of the stored index for one query text, embedded as the index is."""
+    query = spark.createDataFrame([(query_text,)], "name string")
+    vector = vectors.embed(query.select(resolution.normalise_name("name").alias("name"))).first()["embedding"]
+    return vectors.nearest_to(entity_index_build(spark, root), vector, k)
 
 
 def candidate_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -164,8 +164,8 @@ def entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_resolution_from_replies(spark: SparkSession, root: str) -> DataFrame:
-    resolved = resolution.resolve(_masters(spark, root), _entity_index(spark, root))
-    return resolution.resolve_from_replies(resolved, read_table(spark, root, "match_replies"))
+    requests = resolution.with_candidates(_masters(spark, root), _entity_index(spark, root))
+    return resolution.resolve_from_replies(requests, read_table(spark, root, "match_replies"))
 
 
 def resolution_outcome_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -27,19 +27,21 @@ READ_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a folder of CSV files with the declared schema of ``table``."""
-    return spark.read.schema(schemas.BY_NAME[table]).options(**READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = False) -> DataFrame:
+    """Read a folder of CSV files with the declared schema of ``table``.
+
+    Large files are split among tasks, unless quoted fields may hold ``line_breaks``.
+    """
+    return spark.read.schema(schemas.BY_NAME[table]).options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
 
 
 def load_headlines(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, "headlines")
+    return read_csv(spark, path, "headlines", line_breaks=True)
 
 
 def load_exposures(spark: SparkSession, path: str) -> DataFrame:

@@ -103,10 +103,3 @@ BY_NAME = {
     "member_limits": MEMBER_LIMITS,
     "member_registry": MEMBER_REGISTRY,
 }
-
-# The stored index: one row per entity id with its name and name vector.
-INDEX = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("embedding", T.ArrayType(T.FloatType())),
-])

@@ -49,7 +49,7 @@ def test_news_exposure_impact(spark):
     assert sorted((r.headline_id, r.position_id) for r in matched) == [(10, 1), (10, 1), (10, 2), (10, 2)]
     unmatched = sorted((r.headline_id, r.exposure_asset) for r in out if r.position_id is None)
     assert unmatched == [(11, "None"), (12, "None"), (13, "Oil")]
-    forced = impact.news_exposure_impact(_news(spark), _positions(spark), max_broadcast_rows=0).collect()
+    forced = impact.news_exposure_impact(_news(spark), _positions(spark), max_broadcast_bytes=0).collect()
     assert sorted(map(tuple, forced), key=str) == sorted(map(tuple, out), key=str)
 
 
@@ -125,3 +125,17 @@ def test_default_window_is_utc():
     from riskloom.operators.impact import DEFAULT_WINDOW
 
     assert [t.isoformat() for t in DEFAULT_WINDOW] == ["2026-03-02T00:00:00+00:00", "2026-03-03T00:00:00+00:00"]
+
+
+def test_impact_is_the_same_when_neither_side_fits_a_broadcast(spark):
+    whole = impact.news_exposure_impact(_news(spark), _positions(spark)).collect()
+    split = impact.news_exposure_impact(_news(spark), _positions(spark), max_broadcast_bytes=0).collect()
+    assert sorted(map(str, whole)) == sorted(map(str, split))
+
+
+def test_no_cell_of_the_grid_gets_all_rows_of_a_key(spark):
+    from riskloom.plans.joins import dealt
+
+    rows = spark.range(4000).selectExpr("'DAX' AS asset", "id")
+    sizes = [r["count"] for r in dealt(rows, "_row", "_column").groupBy("asset", "_row", "_column").count().collect()]
+    assert len(sizes) == 256 and max(sizes) < 400

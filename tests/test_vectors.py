@@ -142,3 +142,16 @@ def test_centroids_come_from_all_rows(spark):
     centroids = vectors.kmeans_centroids(table, 12)
     assert np.allclose(np.linalg.norm(centroids, axis=1), 1)
     assert (centroids @ np.array([0.0, 0.0, 1.0])).max() > 0.99 and (centroids @ np.array([1.0, 0.0, 0.0])).max() > 0.99
+
+
+def test_one_vector_is_searched_like_many(spark):
+    # Made-up company names for the test.
+    names = [(5, "Larkmoor Shipping"), (2, "Larkmoor Shipping"), (3, "Larkmoor Ships"), (4, "Tarnwick Foods"), (6, None), (7, "")]
+    index = vectors.embed(spark.createDataFrame(names, "id long, name string").repartition(3)).select("id", "name", "embedding")
+    query = vectors.embed(spark.createDataFrame([("larkmoor shipping",)], "name string")).first()["embedding"]
+    got = [(r.rank, r.id, round(r.similarity, 6)) for r in vectors.nearest_to(index, query, 3).collect()]
+    assert [g[:2] for g in got] == [(1, 2), (2, 5), (3, 3)] and got[0][2] == got[1][2] == 1.0
+    many = vectors.knn_exact(spark.createDataFrame([(1, query)], "qid long, vec array<float>"),
+                             index.withColumnRenamed("embedding", "vec"), k=3).orderBy("rank").collect()
+    assert got == [(r["rank"], r.id, round(r.similarity, 6)) for r in many]
+    assert vectors.nearest_to(index, None, 3).count() == 0
