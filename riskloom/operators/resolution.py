@@ -198,10 +198,10 @@ def resolve_from_replies(requests: DataFrame, match_replies: DataFrame, key: str
     """The latest recorded model verdict for each request, checked against its ``candidates``; an earlier verdict is replaced."""
     latest = match_replies.groupBy(key).agg(
         F.max_by(F.struct("reply", "error"), F.struct("replied_at", "reply_id")).alias("r")
-    )
+    ).select(key, R.verdict("r.reply", "r.error").alias("_verdict"))  # read once per reply, before the join
     j = requests.join(latest, key, "left")
-    v = R.verdict(F.col("r.reply"), F.col("r.error"))
-    has_reply = F.col("r").isNotNull()
+    v = F.col("_verdict")
+    has_reply = v.isNotNull()
     valid = has_reply & v["is_valid"]
     in_list = (v["best_match"] == NO_MATCHING) | F.array_contains("candidates", v["best_match"])
     no_cands = F.size("candidates") == 0
