@@ -4,7 +4,8 @@ A small network sees the words left and right of a masked position and gives
 probabilities for the word in between. A document's pseudo-log-likelihood is
 the sum over its positions. Frequent words are classes of their own and the
 others go by length, so the network's whole output fits into one table and a
-position costs one look-up.
+position costs one look-up. Within its class a word is as likely as its share
+of the class's occurrences, counted for every word of all texts.
 
 Every document takes part in training: each task counts the word triples of
 its share and trains on them from a common start, and the tasks' weights are
@@ -22,24 +23,56 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import wordhash
 from riskloom.llm.wordhash import KeySet
+from riskloom.sources.tables import stored
 
 CLASSES, LENGTHS, WIDTH = 256, 15, 24  # class 0 is a text's edge, the next 15 are rare words by length
 BATCH, EPOCHS, RATE = 2048, 6, 0.02
+#: Words whose counts every worker holds. Those of the others are joined, so this changes the cost and no score.
+HELD_WORDS = 400_000
 SHAPES = ((CLASSES, WIDTH), (CLASSES, WIDTH), (WIDTH, CLASSES), (1, CLASSES))
 
 
-def frequent_words(docs: DataFrame, n: int = CLASSES - LENGTHS - 1) -> np.ndarray:
-    """Hashes of the ``n`` most frequent words, counted over all texts."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, size, n) of every word of all texts: its hash, its class by length and how often it occurs."""
 
     def run(batches):
         for batch in batches:
-            hashes = [w.hashes for w in wordhash.words(batch.column("text"))]
-            words, counts = np.unique(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "n"])
+            parts = [(w.hashes, np.minimum(w.ends - w.starts, LENGTHS)) for w in wordhash.words(batch.column("text"))]
+            if parts:
+                hashes, sizes = (np.concatenate(x) for x in zip(*parts))
+                words, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(sizes[first], pa.int64()), pa.array(n, pa.int64())], names=["word", "size", "n"])
+
+    return docs.select("text").mapInArrow(run, "word long, size long, n long").groupBy("word", "size").agg(F.sum("n").alias("n"))
+
+
+def _hashes(words) -> np.ndarray:
+    return words.to_numpy(dtype=np.int64).view(np.uint64)
+
+
+def frequent_words(counts: DataFrame, n: int = CLASSES - LENGTHS - 1) -> np.ndarray:
+    """Hashes of the ``n`` most frequent words."""
+    return _hashes(counts.orderBy(F.desc("n"), "word").limit(n).toPandas()["word"])
+
+
+def held_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the most frequent words, ``HELD_WORDS`` at most."""
+    words = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+    fits = words["n"][words["words"].cumsum() <= HELD_WORDS]
+    held = counts.where(F.col("n") >= int(fits.min())) if len(fits) else counts.limit(0)
+    held = held.select("word", "n").toPandas()
+    order = np.argsort(_hashes(held["word"]))
+    return _hashes(held["word"])[order], held["n"].to_numpy(dtype=np.float64)[order]
+
 
-    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(n).toPandas()
-    return top["word"].to_numpy(dtype=np.int64).view(np.uint64)
+def class_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How many occurrences each class by length has; 1 for the other classes, which are one word each."""
+    rare = counts.where(~F.col("word").isin(frequent.view(np.int64).tolist()))
+    sums = rare.groupBy("size").agg(F.sum("n").alias("n")).toPandas()
+    total = np.ones(CLASSES)
+    total[sums["size"].to_numpy(dtype=np.int64)] = sums["n"]
+    return total
 
 
 def triples(w: wordhash.Words, frequent: KeySet) -> np.ndarray:
@@ -130,23 +163,37 @@ def _table(weights: bytes) -> np.ndarray:
     return np.concatenate([log_chances(layers, p // CLASSES, p % CLASSES)[1].ravel() for p in np.array_split(pairs, 32)])
 
 
-def score(docs: DataFrame, frequent: np.ndarray, weights: list[np.ndarray]) -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, weights: list[np.ndarray]) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) of every document; see ``score_documents``."""
     flat = np.concatenate([w.ravel() for w in weights]).astype(np.float32).tobytes()
+    held = docs.sparkSession.sparkContext.broadcast(held_counts(counts))
+    of_class = np.log(class_sizes(counts, frequent))
 
     def run(batches):
         known, table = KeySet(frequent), _table(flat)
+        words, times = held.value
+        counted, logs = KeySet(words), np.append(np.log(times), 0)  # the last one is for words that are not held
         for batch in batches:
             for w in wordhash.words(batch.column("text")):
-                n = np.diff(w.offsets)
-                total = wordhash.row_sums(table[triples(w, known)].astype(np.float64), w.offsets)
+                n, which = np.diff(w.offsets), triples(w, known)
+                rare = which % CLASSES <= LENGTHS
+                found = counted.find(w.hashes)
+                chances = table[which] + np.where(rare, logs[found], 0) - of_class[which % CLASSES]
+                others = np.flatnonzero(rare & (found < 0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(w.first_row, len(n)), pa.array(n, pa.int64()), pa.array(total),
-                     pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                    names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+                    [*(batch.column(c).slice(w.first_row, len(n)) for c in ("row", "doc_id")), pa.array(n, pa.int64()),
+                     pa.array(wordhash.row_sums(chances, w.offsets)),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(others, w.offsets), pa.int32()), pa.array(w.hashes[others].view(np.int64)))],
+                    names=["row", "doc_id", "n_words", "held", "others"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    scored = stored(numbered.mapInArrow(run, "row long, doc_id long, n_words long, held double, others array<long>"), "scored")
+    # A word that occurs once adds log 1, so only the others need their counts.
+    joined = scored.select("row", F.explode("others").alias("word")).join(counts.where("n > 1"), "word").groupBy("row").agg(
+        F.sum(F.log("n")).alias("joined"))
+    total = F.col("held") + F.coalesce("joined", F.lit(0.0))
+    return scored.join(joined, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -156,5 +203,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``mean_log_likelihood``, which is null for null texts and texts without words. Repeated rows are
     each scored and count each time in training. Other columns are ignored.
     """
-    frequent = frequent_words(docs)
-    return score(docs, frequent, train(docs, frequent))
+    counts = stored(word_counts(docs), "word_counts")
+    frequent = frequent_words(counts)
+    return score(docs, counts, frequent, train(docs, frequent))

@@ -86,6 +86,16 @@ def test_likelihood_prefers_the_usual_order(spark):
     assert got[51].n_words == 0 and got[51].mean_log_likelihood is None
 
 
+@pytest.mark.parametrize("held", [0, masked_lm.HELD_WORDS])
+def test_likelihood_tells_rare_words_of_equal_length_apart(spark, monkeypatch, held):
+    monkeypatch.setattr(masked_lm, "HELD_WORDS", held)
+    usual = " ".join(f"c{100 + i}" for i in range(240))
+    # "qzxvkwj" is made up for the test.
+    rows = [(i, f"{usual} {usual} harbour") for i in range(10)] + [(20, "c101 harbour c102"), (21, "c101 qzxvkwj c102")]
+    got = {r.doc_id: r.log_likelihood for r in masked_lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(got) == 12 and got[20] - got[21] == pytest.approx(np.log(11))
+
+
 def test_mix_meets_repeat_limit_and_keeps_all(spark):
     rows = [(i, "a", "x y") for i in range(3000)] + [(10_000 + i, "b", "x y") for i in range(300)] + [(20_000, None, "x y"), (20_001, "c", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
