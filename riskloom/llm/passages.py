@@ -60,7 +60,7 @@ def _paragraph_sets(batch: pa.RecordBatch):
 
 
 def _signatures(docs: DataFrame, bands: int) -> DataFrame:
-    """(sig, node, doc) for each paragraph and band; of equal ones in a batch the first two go on."""
+    """(sig, node, doc) for each paragraph and band; of equal ones in a batch those of the first two documents go on."""
 
     def run(batches):
         for batch in batches:
@@ -78,6 +78,8 @@ def _signatures(docs: DataFrame, bands: int) -> DataFrame:
             order = np.lexsort((doc, node, sig))
             sig, node, doc = sig[order], node[order], doc[order]
             same = np.append(False, (sig[1:] == sig[:-1]) & (node[1:] == node[:-1]))
+            new = ~(same & np.append(False, doc[1:] == doc[:-1]))  # a document may hold a paragraph several times
+            sig, node, doc, same = sig[new], node[new], doc[new], same[new]
             keep = ~(same & np.append(False, same[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sig[keep].view(np.int64)), pa.array(node[keep].view(np.int64)), pa.array(doc[keep])],

@@ -79,6 +79,14 @@ def test_shared_passages_anywhere_in_a_line(spark):
     assert {r.doc_id for r in got if not r.removable} == {0}
 
 
+def test_shared_passage_that_repeats_in_its_first_document(spark):
+    rnd = random.Random(5)
+    passage = words(rnd, 70, "p")
+    rows = [(0, f"{passage} {words(rnd, 50)} {passage} {words(rnd, 50)} {passage}")] + [(i, f"{words(rnd, 80)} {passage}") for i in (1, 2)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    assert {(r.doc_id, r.removable) for r in got} == {(0, False), (1, True), (2, True)}
+
+
 def test_likelihood_prefers_the_usual_order(spark):
     rows = [(i, "one two three four five six seven eight " * 8) for i in range(40)] + [(50, "eight three one seven five two six four " * 8), (51, None)]
     got = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
