@@ -15,7 +15,10 @@ their union. The join is size-aware:
   documents then meet for what is their own, not for a licence or a menu. Sets
   that consist mostly of common shingles are listed with all of them.
 
-Sets on one list are candidates, which ``setlinks`` counts exactly.
+Sets on one list are candidates, which ``setlinks`` counts exactly. Below 90 %
+parts are so small that many unrelated sets share a list; there the sets of each
+list are first compared by counts of their values in a few buckets, which rule
+out nearly all unrelated pairs and no linked one.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from riskloom.sources.tables import stored
 SMALLEST_COMMON_PART = 4  # common shingles that a part must hold to make a list
 OWN_SHARE = 0.5  # sets with at least this share of uncommon shingles are listed by those
 COMMON_IN_BATCH, COMMON_KEPT = 8, 1_000_000
+BUCKETS = 64
 
 
 class Sizes:
@@ -159,8 +163,11 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(sig, node, peer) for ``setlinks.candidate_groups``; of equal sets or signatures in a batch one goes on."""
+def signatures(docs: DataFrame, words: int, percent: int, lists: bool = False) -> DataFrame:
+    """(sig, node, peer) for ``setlinks.candidate_groups``; of equal sets or signatures in a batch one goes on.
+
+    With ``lists``, all sets with a signature have a row for it, and ``peer`` is null.
+    """
     often = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
     def run(batches):
@@ -182,6 +189,9 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             if not found:
                 continue
             sig, node = (np.concatenate(x) for x in zip(*found))
+            if lists:
+                yield pa.RecordBatch.from_arrays([_signed(sig), _signed(node), pa.nulls(len(sig), pa.int64())], names=["sig", "node", "peer"])
+                continue
             _, first, which = np.unique(sig, return_index=True, return_inverse=True)
             centre = node[first][which]
             alone = np.zeros(len(sig), dtype=bool)
@@ -196,6 +206,33 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "sig long, node long, peer long")
 
 
+def sketches(docs: DataFrame, words: int) -> DataFrame:
+    """(node, values) of every different set: how many of its values each bucket has, as 32-bit numbers."""
+
+    def run(batches):
+        for batch in batches:
+            for _, values, offsets, ids in _sets(batch, words):
+                row = np.repeat(np.arange(len(ids)), np.diff(offsets))
+                counts = np.bincount(row * BUCKETS + (mix(values) % U64(BUCKETS)).astype(np.int64), minlength=len(ids) * BUCKETS)
+                column = pa.Array.from_buffers(pa.binary(BUCKETS * 4), len(ids), [None, pa.py_buffer(counts.astype(np.int32))])
+                yield pa.RecordBatch.from_arrays([_signed(ids), column.cast(pa.binary())], names=["node", "values"])
+
+    return docs.select("text").mapInArrow(run, "node long, values binary").groupBy("node").agg(F.first("values").alias("values"))
+
+
+def close_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component): sets that share a list and may link by their sketches, transitively."""
+    listed = stored(signatures(docs, words, percent, lists=True).select("sig", "node"), "listed")
+    # Lists with the same sets are compared once.
+    shared = stored(listed.groupBy("sig").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("component")).where(
+        "low != high").select("sig", "component"), "shared")
+    members = stored(listed.join(setlinks.copied_if_small(shared), "sig").select("component", "node").distinct(), "members")
+    cells = setlinks.cells(members, F.lit(BUCKETS)).withColumn("copies", F.lit(1).cast("long"))
+    close = setlinks.verified_links(cells.join(stored(sketches(docs, words), "sketches"), "node"), percent, sketches=True)
+    return setlinks.connected_components(stored(close.where("node != root").select("node", "root").distinct(), "close"), "node", "root")
+
+
 def set_values(picked: DataFrame, words: int) -> DataFrame:
     """``picked`` with ``values``, the document's shingle set as bytes, in place of ``text``.
 
@@ -242,7 +279,8 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     classes = profile.where(linkable).groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n"))
-    groups = setlinks.candidate_groups(signatures(docs, words, percent)).withColumnRenamed("node", "set_id")
+    groups = setlinks.candidate_groups(signatures(docs, words, percent)) if percent >= 90 else close_groups(docs, words, percent)
+    groups = groups.withColumnRenamed("node", "set_id")
     members = groups.join(classes, "set_id").withColumnRenamed("set_id", "node")
     links = linked_sets(members, docs, words, percent)
     reach = setlinks.link_classes(links)

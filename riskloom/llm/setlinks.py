@@ -13,7 +13,7 @@ large group of near copies has to fit into one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,19 +63,22 @@ def cells(members: DataFrame, size: Column) -> DataFrame:
 LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("links", pa.int64()), ("whole", pa.bool_())])
 
 
-def verified_links(sets: DataFrame, percent: int) -> DataFrame:
+def verified_links(sets: DataFrame, percent: int, sketches: bool = False) -> DataFrame:
     """(node, root, links, whole) for sets that link with another one: 100 * shared >= percent * all values of both.
 
     ``sets`` has ``component``, ``low``, ``high``, ``block``, ``node``, ``copies`` and ``values``, the
     sorted distinct 64-bit values as bytes. ``links`` counts the partners' copies; a set of a group of
     several blocks has several rows, whose links add up. ``root`` is a set that ``node`` reaches: the
     same one for all of its class where ``whole`` is true, as one task then saw the whole group.
+
+    With ``sketches``, ``values`` has 32-bit counts of a set's values by bucket instead. Two sets share at
+    most what their counts have in common, so every true link is found, and few others.
     """
     key = ["component", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches, key):
-            found = _cell_links(rows, percent)
+            found = _cell_links(rows, percent, _common_counts if sketches else _shared_values)
             if found is not None:
                 whole = pa.array(np.full(len(found[0]), rows["blocks"][0].as_py() == 1))
                 yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), whole], schema=LINKS)
@@ -111,20 +114,14 @@ def _runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def _cell_links(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+def _cell_links(rows: pa.Table, percent: int, compare: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     nodes = rows["node"].to_numpy()
     if (nodes[1:] == nodes[:-1]).any():  # a repeated document gives its set again
         rows = rows.filter(pa.array(np.append(True, nodes[1:] != nodes[:-1])))
     n = rows.num_rows
     if n < 2:
         return None
-    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows["values"]]
-    sizes = np.array([len(x) for x in sets], dtype=np.int64)
-    if n == 2:
-        shared = np.zeros((2, 2))
-        shared[0, 1] = shared[1, 0] = len(np.intersect1d(*sets, assume_unique=True))
-    else:
-        shared = _overlaps(np.concatenate(sets), sizes)
+    sizes, shared = compare(rows["values"])
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     np.fill_diagonal(linked, False)
     block = rows["block"].to_numpy()
@@ -145,6 +142,26 @@ def _cell_links(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, n
     return node[has], node[root[has]], (linked @ rows["copies"].to_numpy())[has]
 
 
+def _shared_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set, and how many values each two share."""
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in column]
+    sizes = np.array([len(x) for x in sets], dtype=np.int64)
+    if len(sets) > 2:
+        return sizes, _overlaps(np.concatenate(sets), sizes)
+    shared = np.zeros((2, 2))
+    shared[0, 1] = shared[1, 0] = len(np.intersect1d(*sets, assume_unique=True))
+    return sizes, shared
+
+
+def _common_counts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set, and how many values each two can share at most, from counts by bucket."""
+    counts = np.stack([np.frombuffer(x.as_buffer(), dtype=np.int32) for x in column])
+    shared = np.zeros((len(counts), len(counts)), dtype=np.int64)
+    for bucket in counts.T:
+        shared += np.minimum(bucket[:, None], bucket[None, :])
+    return counts.sum(axis=1, dtype=np.int64), shared
+
+
 def _overlaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many values each two sets share: a matrix product over values that occur more than once, in strips."""
     n = len(sizes)

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskloom.llm import decontamination, language, masked_lm, mixing, nearest, passages, url_lists
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -87,6 +88,13 @@ def test_shared_passage_that_repeats_in_its_first_document(spark):
     assert {(r.doc_id, r.removable) for r in got} == {(0, False), (1, True), (2, True)}
 
 
+def test_corpus_drops_copies_that_are_80_percent_alike(spark):
+    text = words(random.Random(6), 100).split()
+    changed = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(text)]  # 86 of 106 different shingles are in both
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed)), (3, words(random.Random(7), 100))], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_likelihood_prefers_the_usual_order(spark):
     rows = [(i, "one two three four five six seven eight " * 8) for i in range(40)] + [(50, "eight three one seven five two six four " * 8), (51, None)]
     got = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
