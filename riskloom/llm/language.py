@@ -21,7 +21,8 @@ from riskloom.llm import wordhash
 from riskloom.llm.wordhash import U64, KeySet
 
 UNKNOWN = "und"
-LONGEST_WORD = 32  # longer runs of letters are cut, so that probabilities stay above the smallest float
+LONGEST_WORD = 32  # longer runs of letters are cut, so that tables of words stay small
+RESCALED = 8  # letters after which probabilities are scaled to 1 again, so that they stay above the smallest float
 CACHED_WORDS = 400_000
 LETTERS = re.compile(r"[^\W\d_]+")
 _STEP = U64(0x9E3779B97F4A7C15)
@@ -130,10 +131,15 @@ def word_scores(segments: Segmenter, chances: np.ndarray, words: list[str]) -> n
         part, of = runs[a:a + 20_000], owner[a:a + 20_000]
         forward = np.zeros((len(part[0]) + 1, len(part), chances.shape[1]))
         forward[0] = 1
+        scales = np.zeros(forward.shape[1:])
         for start, length, rows, found in segments.pieces_at(part):
+            if length == 1 and start and start % RESCALED == 0:
+                scale = forward[start, rows]
+                forward[start:start + segments.longest, rows] /= scale
+                scales[rows] += np.log(scale)
             forward[start + length, rows] += forward[start, rows] * chances[found]
         sizes = np.array([len(r) for r in part])
-        ends = np.log(forward[sizes, np.arange(len(part))])
+        ends = np.log(forward[sizes, np.arange(len(part))]) + scales
         for k in range(chances.shape[1]):
             out[:, k] += np.bincount(of, ends[:, k], len(words))
         out[:, -1] += np.bincount(of, [sum(map(str.isalpha, r)) for r in part], len(words))

@@ -44,6 +44,13 @@ def test_a_word_sums_all_segmentations():
     assert got == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
 
 
+def test_long_words_of_very_rare_letters_keep_a_finite_score():
+    segments = language.Segmenter(["a"])
+    chances = np.array([[1 - 1e-15, 1 - 1e-12], [1e-15, 1e-12]])  # the last row is that of an unseen letter
+    got = language.word_scores(segments, chances, ["ж" * 32, "ж" * 9 + "a", "a"])[:, :2]
+    assert got == pytest.approx(np.log(chances[1]) * np.array([[32], [9], [0]]), abs=1e-6)
+
+
 def test_benchmark_items_in_long_texts(spark):
     rnd = random.Random(2)
     items = [(i, words(rnd, n, "q")) for i, n in enumerate([3, 5, 9, 20, 33, 64, 70])] + [(90, None), (91, "")]
