@@ -6,6 +6,11 @@ document, even in the middle of a line. Paragraphs whose shingle sets collide
 in a MinHash band are candidates, and ``setlinks`` checks them exactly.
 Paragraphs of one class follow each other in runs; runs that are long enough
 are reported, and all but the first document of a class can lose them.
+
+Shared stretches begin and end within paragraphs, and short ones hold no whole
+paragraph. Equal words are therefore also found window by window: each window
+of the least length that counts is marked by the smallest hash of its shorter
+runs of words, and only windows whose mark several documents have are compared.
 """
 
 from __future__ import annotations
@@ -121,11 +126,103 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, number long, start long, end long, n_words long, node long")
 
 
+def _spans(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each position on, made of two shorter runs that overlap."""
+    have = 1
+    while have < size and len(hashes):
+        step = min(have, size - have)
+        hashes = wordhash.row_keys([hashes[:-step], hashes[step:]], have)
+        have += step
+    return hashes
+
+
+def _smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of the ``size`` values from each position on."""
+    have = 1
+    while have < size and len(values):
+        step = min(have, size - have)
+        values = np.minimum(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def _marked(w: wordhash.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of all windows of ``size`` words that lie within a row, their marks and their rows."""
+    part = max(1, size // 2)
+    marks = _smallest(_spans(w.hashes, part), size - part + 1)
+    row = np.repeat(np.arange(len(w)), np.diff(w.offsets))[:len(marks)]
+    at = np.flatnonzero(np.arange(len(marks)) + size <= w.offsets[row + 1])
+    return at, marks[at], row[at]
+
+
+def _shared_marks(docs: DataFrame, size: int) -> DataFrame:
+    """(mark) of windows in different documents."""
+
+    def run(batches):
+        for batch in batches:
+            docs_of = batch.column("doc_id").to_numpy()
+            for w in wordhash.words(batch.column("text")):
+                _, mark, row = _marked(w, size)
+                doc = docs_of[w.first_row + row]
+                order = np.lexsort((doc, mark))
+                mark, doc = mark[order], doc[order]
+                first = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])[:len(mark)])
+                last = np.append(first[1:], len(mark))[:len(first)] - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mark[first].view(np.int64)), pa.array(doc[first]), pa.array(doc[last])], names=["mark", "low", "high"])
+
+    return docs.mapInArrow(run, "mark long, low long, high long").groupBy("mark").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("mark")
+
+
+def _windows(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, number, mark, windows): a row for successive windows with one mark, each with hash, start and end."""
+
+    def run(batches):
+        for batch in batches:
+            docs_of = batch.column("doc_id").to_numpy()
+            for w in wordhash.words(batch.column("text")):
+                at, mark, row = _marked(w, size)
+                if not len(at):
+                    continue
+                letters = np.append(0, np.cumsum((w.data & 0xC0) != 0x80))
+                base = letters[w.row_starts[row]]
+                windows = pa.StructArray.from_arrays(
+                    [pa.array(_spans(w.hashes, size)[at].view(np.int64)), pa.array(letters[w.starts[at]] - base, pa.int64()),
+                     pa.array(letters[w.ends[at + size - 1]] - base, pa.int64())], names=["window", "start", "end"])
+                first = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs_of[w.first_row + row[first]]), pa.array(at[first] - w.offsets[row[first]], pa.int64()),
+                     pa.array(mark[first].view(np.int64)), pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), windows)],
+                    names=["doc_id", "number", "mark", "windows"])
+
+    return docs.mapInArrow(
+        run, "doc_id long, number long, mark long, windows array<struct<window: long, start: long, end: long>>")
+
+
+def equal_stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every stretch of at least ``min_words`` equal words in different documents; columns as in ``repeated_passages``."""
+    marks = setlinks.copied_if_small(stored(_shared_marks(docs, min_words), "marks"))
+    windows = stored(_windows(docs, min_words).join(marks, "mark").select("doc_id", "number", F.posexplode("windows").alias("k", "w")).select(
+        "doc_id", (F.col("number") + F.col("k")).alias("number"), "w.*"), "windows")
+    spread = windows.groupBy("window").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
+    shared = windows.join(setlinks.copied_if_small(stored(spread.drop("last"), "spread")), "window")
+    # Successive windows with the same keeper make one stretch.
+    successive = F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id", "keeper").orderBy("number"))
+    return shared.withColumn("stretch", successive).groupBy("doc_id", "keeper", "stretch").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("number") - F.min("number") + min_words).alias("n_words"),
+        F.min("window").alias("class_id")).select(
+        "doc_id", "start", "end", "n_words", "class_id", "keeper", (F.col("doc_id") != F.col("keeper")).alias("removable"))
+
+
 def repeated_passages(docs: DataFrame, percent: int = 80, recall: float = 0.95, min_words: int = 20) -> DataFrame:
-    """Every stretch of at least ``min_words`` words that other documents hold too, a row per paragraph.
+    """Every stretch of at least ``min_words`` words that other documents hold too.
+
+    A stretch of equal words has a row from its first word to its last, and each paragraph in a run of
+    equal or similar ones has a row too, so rows can overlap.
 
-    ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``; ``start`` and ``end`` of the paragraph in
-    code points, the end left out; ``n_words``; ``class_id``, the same for paragraphs that are equal or
+    ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``; ``start`` and ``end`` of the row's text in
+    code points, the end left out; ``n_words``; ``class_id``, the same for equal stretches and for paragraphs that are equal or
     at least ``percent`` hundredths alike by their 5-word shingles, directly or through others;
     ``keeper``, the smallest doc_id with the class; and ``removable``, true in all other documents.
     Null texts, texts without words and rows without doc_id have no rows, and neither do passages
@@ -157,7 +254,8 @@ def repeated_passages(docs: DataFrame, percent: int = 80, recall: float = 0.95,
     # Paragraphs that follow each other make one run: the words before them less the words of earlier ones.
     earlier = Window.partitionBy("doc_id").orderBy("number")
     run = Window.partitionBy("doc_id", "run")
-    return shared.withColumn("run", F.col("number") - F.sum("n_words").over(earlier) + F.col("n_words")).withColumn(
+    alike = shared.withColumn("run", F.col("number") - F.sum("n_words").over(earlier) + F.col("n_words")).withColumn(
         "run_words", F.sum("n_words").over(run)).where(F.col("run_words") >= min_words).select(
         "doc_id", "start", "end", "n_words", F.col("component").alias("class_id"), "keeper",
         (F.col("doc_id") != F.col("keeper")).alias("removable"))
+    return alike.unionByName(equal_stretches(docs, min_words))

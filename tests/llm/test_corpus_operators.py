@@ -102,6 +102,16 @@ def test_corpus_drops_copies_that_are_80_percent_alike(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_shared_stretches_of_any_length_are_whole(spark):
+    rnd = random.Random(8)
+    shared = {i: words(rnd, 19 + i % 40, "p") for i in range(80)}
+    rows = [(2 * i + k, f"{words(rnd, 30)} é {passage} {words(rnd, 40)}") for i, passage in shared.items() for k in (0, 1)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    whole = {(r.doc_id, r.removable) for r in got if dict(rows)[r.doc_id][r.start:r.end].removeprefix("é ") == shared[r.doc_id // 2]}
+    # "é" stands before both copies and belongs to what they share, so 19 words make a stretch of 20.
+    assert whole == {(i, i % 2 == 1) for i in range(160)}
+
+
 def test_likelihood_prefers_the_usual_order(spark):
     rows = [(i, "one two three four five six seven eight " * 8) for i in range(40)] + [(50, "eight three one seven five two six four " * 8), (51, None)]
     got = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
