@@ -77,7 +77,7 @@ def verified_links(sets: DataFrame, percent: int, sketches: bool = False) -> Dat
     key = ["component", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, key):
+        for rows in runs(batches, key):
             found = _cell_links(rows, percent, _common_counts if sketches else _shared_values)
             if found is not None:
                 whole = pa.array(np.full(len(found[0]), rows["blocks"][0].as_py() == 1))
@@ -95,7 +95,7 @@ def link_classes(links: DataFrame) -> DataFrame:
     return whole if parts.isEmpty() else whole.unionByName(connected_components(parts, "node", "root"))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
+def runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
     """Consecutive rows with equal keys, across batches."""
     held: list[pa.RecordBatch] = []
     last = None
