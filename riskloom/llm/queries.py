@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm import language, masked_lm
+from riskloom.llm.close_vectors import near_duplicate_vectors
 from riskloom.llm.credentials import find_credentials
 from riskloom.llm.decontamination import contaminated
 from riskloom.llm.mixing import mix_sources
@@ -70,3 +71,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document into token files and describe each from what the files hold."""
     return tokenized(table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Which embeddings are nearly the same, so that one of each class stays."""
+    return near_duplicate_vectors(table(spark, root, "embeddings"))
