@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -309,9 +309,10 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95) -> Data
     made = stored(balls(linkable, grids(linkable, similarity), math.acos(similarity)), "balls")
     links = stored(ball_links(made, similarity, kind), "links")
     edges = links.where("ball != root").select("ball", "root").distinct()
-    classes = connected_components(edges, "ball", "root").withColumnRenamed("node", "ball")
-    smallest = classes.join(made.select("ball", "low"), "ball").withColumn(
-        "smallest", F.min("low").over(Window.partitionBy("component"))).select("ball", "smallest")
+    classes = stored(connected_components(edges, "ball", "root").withColumnRenamed("node", "ball").join(
+        made.select("ball", "low"), "ball"), "classes")
+    lowest = stored(classes.groupBy("component").agg(F.min("low").alias("smallest")), "lowest")
+    smallest = classes.join(copied_if_small(lowest), "component").select("ball", "smallest")
     of_ball = links.where("place < 0").groupBy("ball").agg(F.sum("links").alias("of_ball"))
     of_place = links.where("place >= 0").groupBy("ball", "place").agg(F.sum("links").alias("of_place"))
     rows = made.select("ball", "low", "weight", F.explode(F.arrays_zip("ids", "places")).alias("row")).select(
