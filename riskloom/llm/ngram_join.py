@@ -185,13 +185,13 @@ def signatures(docs: DataFrame, words: int, percent: int, lists: bool = False) -
                 values, ids = values[np.repeat(new, n)], ids[new]
                 offsets = np.concatenate([[0], np.cumsum(n[new])])
                 for sig, row in (small_signatures(values, offsets, ids, sizes), *large_signatures(values, offsets, sizes, common)):
-                    found.append((sig, ids[row]))
+                    if lists:
+                        yield pa.RecordBatch.from_arrays([_signed(sig), _signed(ids[row]), pa.nulls(len(sig), pa.int64())], names=["sig", "node", "peer"])
+                    else:
+                        found.append((sig, ids[row]))
             if not found:
                 continue
             sig, node = (np.concatenate(x) for x in zip(*found))
-            if lists:
-                yield pa.RecordBatch.from_arrays([_signed(sig), _signed(node), pa.nulls(len(sig), pa.int64())], names=["sig", "node", "peer"])
-                continue
             _, first, which = np.unique(sig, return_index=True, return_inverse=True)
             centre = node[first][which]
             alone = np.zeros(len(sig), dtype=bool)

@@ -68,8 +68,9 @@ def verified_links(sets: DataFrame, percent: int, sketches: bool = False) -> Dat
 
     ``sets`` has ``component``, ``low``, ``high``, ``block``, ``node``, ``copies`` and ``values``, the
     sorted distinct 64-bit values as bytes. ``links`` counts the partners' copies; a set of a group of
-    several blocks has several rows, whose links add up. ``root`` is a set that ``node`` reaches: the
-    same one for all of its class where ``whole`` is true, as one task then saw the whole group.
+    several blocks has several rows, whose links add up. ``root`` is a set that ``node`` reaches, or ``node``
+    itself: the same one for all of its class where ``whole`` is true, as one task then saw the whole group.
+    Elsewhere the roots together join each class, with a number of links in proportion to its sets.
 
     With ``sketches``, ``values`` has 32-bit counts of a set's values by bucket instead. Two sets share at
     most what their counts have in common, so every true link is found, and few others.
@@ -124,22 +125,32 @@ def _cell_links(rows: pa.Table, percent: int, compare: Callable) -> tuple[np.nda
     sizes, shared = compare(rows["values"])
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     np.fill_diagonal(linked, False)
-    block = rows["block"].to_numpy()
+    block, root = rows["block"].to_numpy(), _classes(linked)
+    gives = np.ones(n, dtype=bool)  # whose row names a root
     if rows["low"][0].as_py() != rows["high"][0].as_py():
-        linked &= block[:, None] != block[None, :]  # pairs within a block are another cell's
-    has = np.flatnonzero(linked.any(axis=1))
+        # Each block's own cell joins the classes within it, so here one row for each of these is enough.
+        apart = block[:, None] != block[None, :]
+        gives = _classes(linked & ~apart) == np.arange(n)
+        linked &= apart  # pairs within a block are another cell's
+    root = np.where(gives, root, np.arange(n))
+    has = np.flatnonzero(linked.any(axis=1) | (root != np.arange(n)))
     if not len(has):
         return None
+    node = rows["node"].to_numpy()
+    return node[has], node[root[has]], (linked @ rows["copies"].to_numpy())[has]
+
+
+def _classes(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row reaches by links."""
+    n = len(linked)
     root = np.arange(n)
     while True:
         nearest = np.where(linked, root[None, :], n).min(axis=1)
         step = np.minimum(root, nearest)
         step = step[step]
         if (step == root).all():
-            break
+            return root
         root = step
-    node = rows["node"].to_numpy()
-    return node[has], node[root[has]], (linked @ rows["copies"].to_numpy())[has]
 
 
 def _shared_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

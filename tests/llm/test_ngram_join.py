@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
+from riskloom.llm import setlinks
 from riskloom.llm.ngram_join import jaccard_components
 
 SCHEMA = "doc_id long, text string"
@@ -65,8 +69,6 @@ def test_equals_all_pairs(spark):
 
 
 def test_a_large_group_is_cut_into_blocks(spark, monkeypatch):
-    from riskloom.llm import setlinks
-
     monkeypatch.setattr(setlinks, "BLOCK_SETS", 7)
     rnd = random.Random(2)
     base = [f"w{i}" for i in range(120)]
@@ -79,6 +81,27 @@ def test_a_large_group_is_cut_into_blocks(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_links_that_join_a_group_grow_with_its_size():
+    """Near copies in blocks of 50, every two of which are compared: roots named per copy stay the same."""
+
+    def named(copies):
+        rng = np.random.default_rng(1)
+        blocks = np.arange(copies) // 50
+        sets = [np.sort(np.append(np.arange(60), 100 + rng.integers(0, 10**6))).astype(np.uint64).tobytes() for _ in range(copies)]
+        n = 0
+        for low in range(copies // 50):
+            for high in range(low, copies // 50):
+                rows = np.flatnonzero((blocks == low) | (blocks == high))
+                cell = pa.table({"node": rows, "block": blocks[rows], "copies": np.ones(len(rows), dtype=np.int64),
+                                 "low": np.full(len(rows), low), "high": np.full(len(rows), high), "values": [sets[i] for i in rows]})
+                node, root, links = setlinks._cell_links(cell, 90, setlinks._shared_values)
+                assert links.sum() == (50 * 49 if low == high else 2 * 50 * 50)
+                n += (node != root).sum()
+        return n / copies
+
+    assert named(800) < 1.2 and named(200) < 1.2
+
+
 def test_odd_rows(spark):
     empty = jaccard_components(spark.createDataFrame([], SCHEMA))
     assert empty.columns == ["doc_id", "n_shingles", "component_id", "n_links"] and empty.count() == 0
