@@ -58,7 +58,7 @@ def mix_sources(docs: DataFrame, keep: list[str], max_repeats: float | None = 2.
     ``copies``, how often it is taken. ``budget`` is the mix's size in tokens (words between white
     space); left out, it is the smallest that uses every source whole at least once, so no document
     is lost. A null source is a source like others; one without any tokens is taken once. Repeated
-    rows with the same doc_id are taken or left together.
+    rows with the same doc_id are taken or left together. Columns of ``docs`` outside ``keep`` are ignored.
     """
     assert not {"weight", "place", "copies"} & set(keep)
     # Places are hashes; a source's order is cut into blocks of equal width, whose sums make a small table.
@@ -88,11 +88,12 @@ def mix_sources(docs: DataFrame, keep: list[str], max_repeats: float | None = 2.
         F.lit(None).cast("long").alias("whole_block"), F.max("block").alias("last_block"), F.max("place").alias("last_place"))
     ).groupBy("source").agg(*(F.max(c).alias(c) for c in ("whole_block", "last_block", "last_place")))
     plan = stored(_by_source(quotas, limits, "left").select(
-        F.col("source").alias("_source"), "weight", "passes", "whole_block", "last_block", "last_place"), "plan")
-    again = (block <= F.col("whole_block")) | ((block == F.col("last_block")) & (place <= F.col("last_place")))
-    copies = (F.col("passes") + F.coalesce(again, F.lit(False)).cast("long")).cast("int")
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *keep, "weight", place.alias("place"), copies.alias("copies"))
+        *(F.col(c).alias(f"_{c}") for c in ("source", "weight", "passes", "whole_block", "last_block", "last_place"))), "plan")
+    again = (block <= F.col("_whole_block")) | ((block == F.col("_last_block")) & (place <= F.col("_last_place")))
+    copies = (F.col("_passes") + F.coalesce(again, F.lit(False)).cast("long")).cast("int")
+    needed = docs.select(*dict.fromkeys([*keep, "doc_id", "source"]))
+    return needed.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
+        *keep, F.col("_weight").alias("weight"), place.alias("place"), copies.alias("copies"))
 
 
 def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def url_host(url: Column) -> Column:
     """The lower-case host of an address without user, port or final dot; null when there is none."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1)
     return F.nullif(F.lower(F.rtrim(host, F.lit("."))), F.lit(""))
 
 

@@ -138,13 +138,15 @@ def test_mix_meets_repeat_limit_and_keeps_all(spark):
     twice = mixing.mix_sources(docs, ["doc_id", "source"]).agg({"copies": "max"}).first()[0]
     assert twice <= 2
     assert mixing.mix_sources(docs.limit(0), ["doc_id"]).count() == 0
+    named = docs.selectExpr("*", "1 AS weight", "2 AS passes", "3 AS whole_block", "4 AS place")
+    assert mixing.mix_sources(named, ["doc_id", "source"]).columns == ["doc_id", "source", "weight", "place", "copies"]
 
 
 def test_lists_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
-    entries = [("ads", "Bad.example", "add", day(5)), ("ads", "bad.example", "remove", day(10)), ("spam", "b.bad.example", "add", day(7)), (None, "x", "add", day(1))]
+    entries = [("ads", "Bad.example", "add", day(5)), ("ads", "bad.example", "remove", day(10)), ("spam", "b.bad.example", "add", day(7)), (None, "x", "add", day(1)), ("nets", "[2001:db8::1]", "add", day(1))]
     captures = [(1, "http://a.bad.example/x", day(4)), (2, "http://u@a.BAD.example:80/x", day(5)), (3, "http://b.bad.example", day(8)),
-                (4, "https://b.bad.example?q", day(10)), (5, "http://notbad.example", day(8)), (6, None, day(8)), (7, "http://bad.example", None)]
+                (4, "https://b.bad.example?q", day(10)), (5, "http://notbad.example", day(8)), (6, None, day(8)), (7, "http://bad.example", None), (8, "http://[2001:db8::1]:80/x", day(8))]
     got = url_lists.judge_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
                                    spark.createDataFrame(entries, "list_name string, host string, action string, dated timestamp"))
-    assert {r.page_id: r.lists for r in got.collect()} == {1: [], 2: ["ads"], 3: ["ads", "spam"], 4: ["spam"], 5: [], 6: [], 7: []}
+    assert {r.page_id: r.lists for r in got.collect()} == {1: [], 2: ["ads"], 3: ["ads", "spam"], 4: ["spam"], 5: [], 6: [], 7: [], 8: ["nets"]}
