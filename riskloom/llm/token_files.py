@@ -31,7 +31,7 @@ from riskloom.session import work_path
 
 SEQUENCE = 2048
 BATCH = 256  # sequences in a record batch
-CACHED_WORDS = 400_000  # different words that a worker keeps, about 100 MB
+CACHED_WORDS = 1_500_000  # different words that a worker keeps, about 80 MB
 DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -56,13 +56,17 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = wordhash.WordNumbers()
         self.ends = np.zeros(1, dtype=np.int64)  # word k's ids are ids[ends[k]:ends[k + 1]]
         self.ids = np.zeros(0, dtype="<u4")
 
+    def _forget_rare(self) -> None:
+        kept = self.numbers.forget_rare(CACHED_WORDS // 2)
+        n = np.diff(self.ends)[kept]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        self.ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[kept] - ends[:-1], n)]
+        self.ends = ends
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one text; where each id's characters begin tells whose it is."""
         code = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -75,7 +79,7 @@ class WordEncoder:
         """The ids of each text, in order; a null text has none."""
         for w in wordhash.words(texts):
             if len(self.numbers) > CACHED_WORDS:
-                self._forget()
+                self._forget_rare()
             number = self.numbers.of(w, self._learn)
             n = self.ends[number + 1] - self.ends[number]
             before = np.concatenate([[0], np.cumsum(n)])

@@ -190,22 +190,45 @@ class KeySet:
 
 
 class WordNumbers:
-    """Numbers different words 0, 1, 2, ... as they come, so that work on a word is done once."""
+    """Numbers different words 0, 1, 2, ... as they come, so that work on a word is done once.
+
+    Hashes lie in one sorted array, at 20 bytes a word.
+    """
 
     def __init__(self):
-        self.known: dict[int, int] = {}
+        self.hashes = np.zeros(0, dtype=U64)
+        self.numbers = np.zeros(0, dtype=np.int32)  # of each hash
+        self.seen = np.zeros(0, dtype=np.int64)  # how often, by number
 
     def __len__(self) -> int:
-        return len(self.known)
+        return len(self.hashes)
 
     def of(self, w: Words, learn: Callable[[list[str]], None]) -> np.ndarray:
         """The number of each word of ``w``; new words go to ``learn`` first, in the order of their numbers."""
-        hashes, first, which = np.unique(w.hashes, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            data = w.data.tobytes()
-            spans = zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist())
-            learn([data[a:b].decode() for a, b in spans])
-            self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
-        return np.array(list(map(self.known.__getitem__, keys)), dtype=np.int64)[which]
+        hashes, first, which, n = np.unique(w.hashes, return_index=True, return_inverse=True, return_counts=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        inside = at < len(self)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if new.any():
+            data, fresh = w.data.tobytes(), np.flatnonzero(new)
+            learn([data[a:b].decode() for a, b in zip(w.starts[first[fresh]].tolist(), w.ends[first[fresh]].tolist())])
+            self.numbers = np.insert(self.numbers, at[fresh], np.arange(len(self), len(self) + len(fresh), dtype=np.int32))
+            self.hashes = np.insert(self.hashes, at[fresh], hashes[fresh])
+            self.seen = np.append(self.seen, np.zeros(len(fresh), dtype=np.int64))
+            at = np.searchsorted(self.hashes, hashes)
+        number = self.numbers[at]
+        self.seen[number] += n
+        return number[which]
+
+    def forget_rare(self, most: int) -> np.ndarray:
+        """Keep at most ``most`` words, those seen most often; returns their old numbers in the order of the new ones."""
+        often = 1
+        while (self.seen > often).sum() > most:
+            often *= 2
+        kept = self.seen > often
+        renumbered = np.cumsum(kept, dtype=np.int32) - 1
+        stays = kept[self.numbers]
+        self.hashes, self.numbers = self.hashes[stays], renumbered[self.numbers[stays]]
+        self.seen = self.seen[kept] // 2
+        return np.flatnonzero(kept)

@@ -10,6 +10,7 @@ import zlib
 import pyarrow as pa
 import pytest
 
+from riskloom.llm import wordhash
 from riskloom.llm.token_files import document_digests, write_token_files
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -56,3 +57,18 @@ def test_odd_rows(spark, tmp_path):
     write_token_files(repeated, str(tmp_path / "r"), VOCABULARY)
     got = document_digests(spark, str(tmp_path / "r")).orderBy("start").collect()
     assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(None, 0, 2), (3, 2, 2), (3, 4, 2), (3, 6, 2)]
+
+
+def test_forgotten_words_are_the_rare_ones():
+    import pyarrow as pa
+
+    numbers, learned = wordhash.WordNumbers(), []
+    for text in ["a b c a", "d a b", "e f g"]:
+        (w,) = wordhash.words(pa.array([text]))
+        got = numbers.of(w, learned.extend)
+        assert [learned[i] for i in got] == text.split()
+    kept = numbers.forget_rare(2)
+    assert sorted(learned[i] for i in kept) == ["a", "b"]
+    known = [learned[i] for i in kept]
+    (w,) = wordhash.words(pa.array(["b x a"]))
+    assert [known[i] for i in numbers.of(w, known.extend)] == ["b", "x", "a"]
