@@ -11,11 +11,13 @@ the batch wins are embedded again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import entities as E
-from riskloom.operators import vectors
+from riskloom.operators import search, vectors
 from riskloom.sources.versioned import VersionedTable
 
 
@@ -69,6 +71,17 @@ def build_index(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     return index_rows(store.read())
 
 
+def search_index(spark: SparkSession, root: str) -> search.StoredIndex:
+    """The latest version of the index under ``root``, laid out by cluster; done once, when a version is first searched."""
+    copies, latest = VersionedTable(spark, f"{root}/by_cluster"), VersionedTable(spark, root).latest()
+    rows = index_rows(VersionedTable(spark, root).read()).select("id", "name", F.col("embedding").alias("vec"))
+    if latest not in copies.versions():
+        path = f"{root}/by_cluster/{uuid.uuid4().hex}"
+        search.store_by_cluster(rows, path)
+        copies.publish(spark.createDataFrame([(path,)], "path string"), latest, {"path": path})
+    return search.open_index(spark, copies.meta(latest)["path"], rows.schema)
+
+
 def sync_index(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to the latest index version and publish the next version.
 

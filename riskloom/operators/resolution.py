@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import replies as R
 from riskloom.functions.text import core_words, legal_word_array, name_words, normalise_name
 from riskloom.functions.vocab import NO_CANDIDATES, NO_CANDIDATES_REASON, NO_MATCHING
-from riskloom.operators import vectors
+from riskloom.operators import search, vectors
 
 
 
@@ -91,12 +91,14 @@ def score_pairs(df: DataFrame, a_norm: str, b_norm: str, out: str = "s") -> Data
 # --------------------------------------------------------------------------- search
 
 
-def index_for_search(index: DataFrame) -> DataFrame:
-    """(id, name, vec) rows of an (id, name, embedding) index."""
+def index_for_search(index: DataFrame | search.StoredIndex) -> DataFrame | search.StoredIndex:
+    """(id, name, vec) rows of an (id, name, embedding) index; a stored index is ready as it is."""
+    if isinstance(index, search.StoredIndex):
+        return index
     return index.select("id", "name", F.col("embedding").alias("vec"))
 
 
-def name_hits(names: DataFrame, index: DataFrame, k: int = 5, approx: bool = False) -> DataFrame:
+def name_hits(names: DataFrame, index: DataFrame | search.StoredIndex, k: int = 5, approx: bool = False) -> DataFrame:
     """Top-k index rows per distinct normalised name in ``names.name_norm``.
 
     Returns (name_norm, rank, id, name, similarity).
@@ -104,13 +106,14 @@ def name_hits(names: DataFrame, index: DataFrame, k: int = 5, approx: bool = Fal
     distinct = names.select("name_norm").where(F.col("name_norm").isNotNull()).distinct()
     queries = vectors.embed(distinct, "name_norm", "vec").withColumnRenamed("name_norm", "qid")
     if approx:
-        hits = vectors.knn_ivf(queries, index_for_search(index), k=k, payload=["name"], nprobe=8)
+        rows = index.rows if isinstance(index, search.StoredIndex) else index_for_search(index)
+        hits = vectors.knn_ivf(queries, rows, k=k, payload=["name"], nprobe=8)
     else:
-        hits = vectors.knn_exact(queries, index_for_search(index), k=k, payload=["name"])
+        hits = search.knn_exact(queries, index_for_search(index), k=k, payload=["name"])
     return hits.withColumnRenamed("qid", "name_norm")
 
 
-def knn_join(masters: DataFrame, index: DataFrame, key: str = "master_id", text: str = "master_entity",
+def knn_join(masters: DataFrame, index: DataFrame | search.StoredIndex, key: str = "master_id", text: str = "master_entity",
              k: int = 5, approx: bool = False) -> DataFrame:
     """(key, rank, id, name, similarity) for every request row with a usable name."""
     req = masters.select(key, normalise_name(text).alias("name_norm"))
@@ -146,7 +149,7 @@ def no_candidates_result() -> Column:
     return _result(F.lit(NO_CANDIDATES), F.lit(0), F.lit(NO_CANDIDATES_REASON))
 
 
-def resolve(masters: DataFrame, index: DataFrame, key: str = "master_id", text: str = "master_entity",
+def resolve(masters: DataFrame, index: DataFrame | search.StoredIndex, key: str = "master_id", text: str = "master_entity",
             k: int = 5, approx: bool = False) -> DataFrame:
     """One row per request: candidates in rank order, the winning entity id and the verdict.
 
@@ -170,7 +173,7 @@ def resolve(masters: DataFrame, index: DataFrame, key: str = "master_id", text:
     )
 
 
-def with_candidates(masters: DataFrame, index: DataFrame, key: str = "master_id", text: str = "master_entity",
+def with_candidates(masters: DataFrame, index: DataFrame | search.StoredIndex, key: str = "master_id", text: str = "master_entity",
                     k: int = 5) -> DataFrame:
     """Every request with its candidate names in rank order, an empty list where search finds none."""
     req = masters.select(key, text, normalise_name(text).alias("name_norm"))
@@ -234,7 +237,7 @@ def resolve_names(names: DataFrame, index: DataFrame, text: str = "master_entity
         text, "entity_id", F.col("resolution_result.best_match").alias("best_match"), F.col("resolution_result.score").alias("score"))
 
 
-def drift(masters: DataFrame, old_index: DataFrame, new_index: DataFrame, k: int = 5) -> DataFrame:
+def drift(masters: DataFrame, old_index: DataFrame, new_index: DataFrame | search.StoredIndex, k: int = 5) -> DataFrame:
     """Each master name's outcome over two states of the index, and whether the entity it resolves to changed."""
     runs = masters.select("master_id", "master_entity")
     for run, ix in (("old", old_index), ("new", new_index)):
@@ -247,7 +250,7 @@ def drift(masters: DataFrame, old_index: DataFrame, new_index: DataFrame, k: int
         (~F.col("old_entity_id").eqNullSafe(F.col("new_entity_id"))).alias("changed"))
 
 
-def accuracy(registry: DataFrame, entities: DataFrame, index: DataFrame, k: int = 5) -> DataFrame:
+def accuracy(registry: DataFrame, entities: DataFrame, index: DataFrame | search.StoredIndex, k: int = 5) -> DataFrame:
     """Records per outcome and score when a register's legal names are resolved and its own links are the truth.
 
     ``right`` finds the registered record, ``twin`` another one of the same normalised name, ``wrong``

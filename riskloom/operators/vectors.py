@@ -6,15 +6,10 @@ MD5 (the first eight hex digits as an unsigned number, modulo 256, which is
 the value of hex digits seven and eight). Bucket ids are computed JVM-side;
 the dense count vectors are filled by NumPy over whole Arrow batches.
 
-Exact top-k: the index is split into chunks and the queries into blocks;
-every (block, chunk) pair is one cogroup task that scores a dense block of
-pairs with one matrix product and keeps the top k per query. A final window
-keeps the global top k. No pair ever becomes a Spark row, and each task's
-memory is bounded by the block sizes, whatever the table sizes.
-
-Approximate top-k: an inverted-file search. K-means over all rows splits the
+Exact search is in ``search``. Approximate top-k: an inverted-file search. K-means over all rows splits the
 index into clusters; each query is scored with the same kernel against the
-clusters nearest to it only. For neighbours within one table, a few rounds
+clusters nearest to it only; rows and queries of a cluster meet in blocks, so
+no pair becomes a Spark row. For neighbours within one table, a few rounds
 of neighbour-of-neighbour refinement then recover most of what the first
 pass missed.
 """
@@ -82,7 +77,7 @@ def embed(df: DataFrame, name_col: str = "name", out_col: str = "embedding") ->
 # --------------------------------------------------------------------------- scoring kernel
 
 
-def _matrix(series: pd.Series) -> np.ndarray:
+def matrix(series: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
 
 
@@ -90,25 +85,27 @@ def top_k_block(q_ids, q_mat, i_ids, i_mat, k: int, exclude_self: bool):
     """Top-k (by cosine, ties by index id ascending) of each query row against an index block.
 
     Returns arrays (query_id, index_pos, similarity). Cosine is dot / sqrt(|q|^2 |x|^2),
-    so equal integer-count vectors score exactly 1.0.
+    so equal integer-count vectors score exactly 1.0. A vector of zeros is near nothing.
     """
     order = np.argsort(i_ids, kind="stable")
     i_ids, i_mat = i_ids[order], i_mat[order]
-    dots = q_mat @ i_mat.T
-    qn = np.einsum("ij,ij->i", q_mat, q_mat)
-    inn = np.einsum("ij,ij->i", i_mat, i_mat)
-    sims = dots / np.sqrt(np.outer(qn, inn))
+    qn, inn = np.einsum("ij,ij->i", q_mat, q_mat), np.einsum("ij,ij->i", i_mat, i_mat)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        sims = q_mat @ i_mat.T / np.sqrt(np.outer(qn, inn))
+    left_out = np.isnan(sims)
     if exclude_self:
-        sims[q_ids[:, None] == i_ids[None, :]] = -np.inf
+        left_out |= q_ids[:, None] == i_ids[None, :]
+    sims[left_out] = -np.inf
     kk = min(k, sims.shape[1])
     thr = -np.partition(-sims, kk - 1, axis=1)[:, kk - 1]
-    rows, cols = np.nonzero(sims >= thr[:, None])
-    vals = sims[rows, cols]
+    # A product of matrices rounds by their shapes, so what comes close is worked out pair by pair.
+    rows, cols = np.nonzero((sims >= thr[:, None] - 1e-12) & ~left_out)
+    vals = np.concatenate([np.zeros(0), *(
+        np.einsum("ij,ij->i", q_mat[r], i_mat[c]) / np.sqrt(qn[r] * inn[c])
+        for r, c in ((rows[a:a + (1 << 16)], cols[a:a + (1 << 16)]) for a in range(0, len(rows), 1 << 16)))])
     srt = np.lexsort((cols, -vals, rows))
     rows, cols, vals = rows[srt], cols[srt], vals[srt]
-    first = np.searchsorted(rows, rows, side="left")
-    rank = np.arange(len(rows)) - first
-    keep = (rank < k) & np.isfinite(vals)
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") < k
     return q_ids[rows[keep]], order[cols[keep]], vals[keep]
 
 
@@ -121,7 +118,7 @@ def _cogroup_kernel(k: int, exclude_self: bool, payload: list[str], qid_is_text:
             return pd.DataFrame(empty)
         q_ids = query_pdf["qid"].to_numpy()
         i_ids = index_pdf["id"].to_numpy(np.int64)
-        qid, pos, sim = top_k_block(q_ids, _matrix(query_pdf["vec"]), i_ids, _matrix(index_pdf["vec"]), k, exclude_self)
+        qid, pos, sim = top_k_block(q_ids, matrix(query_pdf["vec"]), i_ids, matrix(index_pdf["vec"]), k, exclude_self)
         out = {"qid": qid, "id": i_ids[pos], "similarity": sim}
         for c in payload:
             out[c] = index_pdf[c].to_numpy()[pos]
@@ -130,60 +127,22 @@ def _cogroup_kernel(k: int, exclude_self: bool, payload: list[str], qid_is_text:
     return run
 
 
-def _pair_schema(q: DataFrame, ix: DataFrame, payload: list[str]) -> T.StructType:
+def pair_schema(q: DataFrame, ix: DataFrame, payload: list[str]) -> T.StructType:
     return T.StructType(
         [T.StructField("qid", q.schema["qid"].dataType), T.StructField("id", T.LongType()),
          T.StructField("similarity", T.DoubleType())] + [f for f in ix.schema.fields if f.name in payload]
     )
 
 
-def _usable(df: DataFrame, vec: str) -> DataFrame:
+def usable(df: DataFrame, vec: str) -> DataFrame:
     return df.where(F.col(vec).isNotNull() & (F.size(vec) > 0))
 
 
-def _rank_top_k(pairs: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:
+def rank_top_k(pairs: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:
     w = Window.partitionBy("qid").orderBy(F.col("similarity").desc(), F.col("id").asc())
     return pairs.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def knn_exact(
-    queries: DataFrame,
-    index: DataFrame,
-    k: int = 5,
-    exclude_self: bool = False,
-    payload: list[str] | None = None,
-    block_rows: int = 2048,
-) -> DataFrame:
-    """Exact top-k by cosine for every query row.
-
-    ``queries`` has columns (qid bigint, vec array); ``index`` has (id bigint,
-    vec array, *payload). Returns (qid, rank, id, similarity, *payload) with
-    ties broken by id ascending; queries or index rows with NULL or empty
-    vectors take no part.
-    """
-    payload = payload or []
-    # Materialise both sides once in the checkpoint folder: sizing counts and the
-    # scoring pass then read stored rows instead of embedding twice.
-    q = _usable(queries.select("qid", "vec"), "vec").checkpoint()
-    ix = _usable(index.select("id", "vec", *payload), "vec").checkpoint()
-    n_q = q.count()
-    n_i = ix.count()
-    if n_q == 0 or n_i == 0:
-        pairs = index.sparkSession.createDataFrame([], _pair_schema(q, ix, payload))
-        return pairs.withColumn("rank", F.lit(1)).select("qid", "rank", "id", "similarity", *payload)
-    blocks = max(1, math.ceil(n_q / block_rows))
-    chunks = max(1, math.ceil(n_i / block_rows))
-    qb = q.withColumn("b", F.pmod(F.xxhash64("qid"), F.lit(blocks)).cast("int")).withColumn(
-        "c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    ib = ix.withColumn("c", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int")).withColumn(
-        "b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    out_schema = _pair_schema(q, ix, payload)
-    partial = ib.groupBy("b", "c").cogroup(qb.groupBy("b", "c")).applyInPandas(
-        _cogroup_kernel(k, exclude_self, payload, isinstance(q.schema["qid"].dataType, T.StringType)), out_schema
-    )
-    return _rank_top_k(partial, k).select("qid", "rank", "id", "similarity", *payload)
-
-
 def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 5) -> DataFrame:
     """(rank, id, name, similarity) of the ``k`` rows of ``index`` nearest to one vector; none for a NULL vector.
 
@@ -201,7 +160,7 @@ def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 5) -> Data
                     [batch.column("id").take(pa.array(at)), batch.column("name").take(pa.array(at)), pa.array(similarity)],
                     names=["id", "name", "similarity"])
 
-    rows = _usable(index, "embedding").where(F.lit(bool(vector))).select("id", "name", "embedding")
+    rows = usable(index, "embedding").where(F.lit(bool(vector))).select("id", "name", "embedding")
     top = rows.mapInArrow(best, "id long, name string, similarity double").orderBy(F.desc("similarity"), "id").limit(k)
     # At most k rows are left to number.
     return top.select(F.row_number().over(Window.orderBy(F.desc("similarity"), "id")).alias("rank"), "id", "name", "similarity")
@@ -210,7 +169,7 @@ def nearest_to(index: DataFrame, vector: list[float] | None, k: int = 5) -> Data
 # --------------------------------------------------------------------------- approximate search
 
 
-def _unit(m: np.ndarray) -> np.ndarray:
+def unit(m: np.ndarray) -> np.ndarray:
     return m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), np.finfo(np.float64).tiny)
 
 
@@ -223,11 +182,11 @@ def kmeans_centroids(index: DataFrame, k: int, rounds: int = 8) -> np.ndarray:
     """
     group = F.pmod(F.xxhash64("id"), F.lit(k))
     first = index.groupBy(group.alias("cluster")).agg(F.min_by("vec", "id").alias("vec")).orderBy("cluster")
-    centroids = _unit(_matrix(first.toPandas()["vec"]))
+    centroids = unit(matrix(first.toPandas()["vec"]))
     for _ in range(rounds):
         sums = _cluster_sums(index, centroids).toPandas()
-        centroids[sums["cluster"].to_numpy()] = _matrix(sums["total"])
-        centroids = _unit(centroids)
+        centroids[sums["cluster"].to_numpy()] = matrix(sums["total"])
+        centroids = unit(centroids)
     return centroids
 
 
@@ -238,7 +197,7 @@ def _cluster_sums(index: DataFrame, centroids: np.ndarray) -> DataFrame:
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = _unit(_matrix(pdf["vec"]))
+            x = unit(matrix(pdf["vec"]))
             nearest = np.argmax(x @ centroids.T, axis=1)
             order = np.argsort(nearest, kind="stable")
             found, starts = np.unique(nearest[order], return_index=True)
@@ -247,7 +206,7 @@ def _cluster_sums(index: DataFrame, centroids: np.ndarray) -> DataFrame:
         yield pd.DataFrame({"cluster": np.array(list(total), dtype=np.int32), "total": list(total.values())})
 
     def merge(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"cluster": [key[0]], "total": [_matrix(pdf["total"]).sum(axis=0)]})
+        return pd.DataFrame({"cluster": [key[0]], "total": [matrix(pdf["total"]).sum(axis=0)]})
 
     schema = "cluster int, total array<double>"
     return index.select("vec").mapInPandas(add_up, schema).groupBy("cluster").applyInPandas(merge, schema)
@@ -259,7 +218,7 @@ def _assign(df: DataFrame, key: str, centroids: np.ndarray, nprobe: int) -> Data
         for pdf in it:
             if pdf.empty:
                 continue
-            sims = _unit(_matrix(pdf["vec"])) @ centroids.T
+            sims = unit(matrix(pdf["vec"])) @ centroids.T
             top = np.argsort(-sims, axis=1)[:, :nprobe]
             yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), top.shape[1]),
                                 "cluster": top.reshape(-1).astype(np.int32)})
@@ -283,11 +242,12 @@ def knn_ivf(
     chunks of about ``block_rows``, so no task holds more than one chunk of each.
     """
     payload = payload or []
-    q = _usable(queries.select("qid", F.col("vec").alias("vec")), "vec").checkpoint()
-    ix = _usable(index.select("id", "vec", *payload), "vec").checkpoint()
+    q = usable(queries.select("qid", F.col("vec").alias("vec")), "vec").checkpoint()
+    ix = usable(index.select("id", "vec", *payload), "vec").checkpoint()
     n_i = ix.count()
     if n_i == 0 or q.count() == 0:
-        return knn_exact(queries, index, k, exclude_self, payload, block_rows)
+        pairs = index.sparkSession.createDataFrame([], pair_schema(q, ix, payload))
+        return pairs.select("qid", F.lit(1).alias("rank"), "id", "similarity", *payload)
     centroids = kmeans_centroids(ix, clusters or max(1, math.isqrt(n_i)))
     ix_c = _assign(ix.withColumnRenamed("id", "qid"), "qid", centroids, 1).withColumnRenamed("qid", "id").checkpoint()
     q_c = _assign(q, "qid", centroids, nprobe).checkpoint()
@@ -306,9 +266,9 @@ def knn_ivf(
     key = ["cluster", "b", "c"]
     partial = ib.groupBy(*key).cogroup(qb.groupBy(*key)).applyInPandas(
         _cogroup_kernel(k, exclude_self, payload, isinstance(q.schema["qid"].dataType, T.StringType)),
-        _pair_schema(q, ix, payload),
+        pair_schema(q, ix, payload),
     )
-    return _rank_top_k(partial, k).select("qid", "rank", "id", "similarity", *payload)
+    return rank_top_k(partial, k).select("qid", "rank", "id", "similarity", *payload)
 
 
 def _local_join_kernel(k: int):
@@ -318,7 +278,7 @@ def _local_join_kernel(k: int):
             ids = grp["id"].to_numpy(np.int64)
             if len(ids) < 2:
                 continue
-            m = _matrix(grp["vec"])
+            m = matrix(grp["vec"])
             qid, pos, sim = top_k_block(ids, m, ids, m, k, exclude_self=True)
             outs.append(pd.DataFrame({"qid": qid, "id": ids[pos], "similarity": sim}))
         if not outs:
@@ -355,7 +315,7 @@ def refine_neighbors(graph: DataFrame, vecs: DataFrame, k: int, rounds: int = 2,
         cands = groups.groupBy("bucket").applyInPandas(
             _local_join_kernel(k), "qid long, id long, similarity double")
         merged = g.unionByName(cands).dropDuplicates(["qid", "id"])
-        g = _rank_top_k(merged, k).select("qid", "id", "similarity").checkpoint()
+        g = rank_top_k(merged, k).select("qid", "id", "similarity").checkpoint()
     return g
 
 
@@ -363,13 +323,13 @@ def knn_self_approx(vecs: DataFrame, k: int = 5, nprobe: int = 6, work_k: int =
                     clusters: int | None = None) -> DataFrame:
     """Approximate k nearest other rows for every row of (id, vec): an inverted-file pass for
     ``work_k`` candidates, then neighbour-of-neighbour refinement; returns the best k."""
-    v = _usable(vecs.select("id", "vec"), "vec").checkpoint()
+    v = usable(vecs.select("id", "vec"), "vec").checkpoint()
     n = v.count()
     clusters = clusters or max(1, int(math.sqrt(n) * 0.6))
     first = knn_ivf(v.withColumnRenamed("id", "qid"), v, k=work_k, exclude_self=True, clusters=clusters,
                     nprobe=nprobe)
     refined = refine_neighbors(first, v, work_k, rounds)
-    return _rank_top_k(refined, k).select("qid", "rank", "id", "similarity")
+    return rank_top_k(refined, k).select("qid", "rank", "id", "similarity")
 
 
 def embed_with_model(df: DataFrame, model, name_col: str = "name", out_col: str = "embedding",

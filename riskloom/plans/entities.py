@@ -1,8 +1,7 @@
 """Runnable entity jobs: embedding, index build and sync, search and resolution.
 
-Search queries embed the entity table on the fly with the default embedder,
-which yields the same rows as the stored index of ``entity_index_build``.
-Jobs that keep an index write it below the session's ``spark.checkpoint.dir``.
+Searches read the stored index of ``entity_index_build``, which the first of
+them builds and lays out by cluster below the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import is_blank
 from riskloom.operators import entities as E
-from riskloom.operators import graph, index, resolution, vectors
+from riskloom.operators import graph, index, resolution, search, vectors
 from riskloom.session import work_path
 from riskloom.sources.tables import read_table
 
@@ -42,6 +41,12 @@ def entity_index_build(spark: SparkSession, root: str) -> DataFrame:
     return index.build_index(spark, read_table(spark, root, "entities"), index_root(spark, root))
 
 
+def search_index(spark: SparkSession, root: str) -> search.StoredIndex:
+    """The stored index of ``entity_index_build``, ready for many searches."""
+    entity_index_build(spark, root)
+    return index.search_index(spark, index_root(spark, root))
+
+
 def entity_current_state(spark: SparkSession, root: str) -> DataFrame:
     return E.current_state(read_table(spark, root, "entities"), read_table(spark, root, "entity_changes"))
 
@@ -93,7 +98,7 @@ def _model_vectors(spark: SparkSession, root: str, model: str = DEFAULT_VECTOR_M
 
 def vector_neighbors(spark: SparkSession, root: str, k: int = 5, model: str = DEFAULT_VECTOR_MODEL) -> DataFrame:
     v = _model_vectors(spark, root, model)
-    hits = vectors.knn_exact(v.withColumnRenamed("id", "qid"), v, k=k, exclude_self=True)
+    hits = search.knn_exact(v.withColumnRenamed("id", "qid"), v, k=k, exclude_self=True)
     return hits.select(F.col("qid").alias("id"), "rank", F.col("id").alias("neighbor_id"), "similarity")
 
 
@@ -133,11 +138,11 @@ def _masters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return resolution.knn_join(_masters(spark, root), _entity_index(spark, root), k=k)
+    return resolution.knn_join(_masters(spark, root), search_index(spark, root), k=k)
 
 
 def name_knn_join_approx(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return resolution.knn_join(_masters(spark, root), _entity_index(spark, root), k=k, approx=True)
+    return resolution.knn_join(_masters(spark, root), search_index(spark, root), k=k, approx=True)
 
 
 def similarity_search(spark: SparkSession, root: str, query_text: str = "Velmora Capital", k: int = 5) -> DataFrame:
@@ -159,12 +164,12 @@ def entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Resolve every master name; the result is also written keyed by master_id."""
     from riskloom.sources.tables import save_overwrite
 
-    out = resolution.resolve(_masters(spark, root), _entity_index(spark, root)).drop("entity_id")
+    out = resolution.resolve(_masters(spark, root), search_index(spark, root)).drop("entity_id")
     return save_overwrite(out, work_path(spark, "tables", _slug(root), "entity_resolution"))
 
 
 def entity_resolution_from_replies(spark: SparkSession, root: str) -> DataFrame:
-    requests = resolution.with_candidates(_masters(spark, root), _entity_index(spark, root))
+    requests = resolution.with_candidates(_masters(spark, root), search_index(spark, root))
     return resolution.resolve_from_replies(requests, read_table(spark, root, "match_replies"))
 
 
@@ -178,7 +183,7 @@ def verdict_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def member_entity_linking(spark: SparkSession, root: str) -> DataFrame:
     members = resolution.member_names(read_table(spark, root, "exposures"))
-    out = resolution.resolve(members, _entity_index(spark, root), key="member_lei", text="member_name")
+    out = resolution.resolve(members, search_index(spark, root), key="member_lei", text="member_name")
     return out.select(
         "member_lei", "member_name", "entity_id",
         F.col("resolution_result.best_match").alias("best_match"), F.col("resolution_result.score").alias("score"),
@@ -188,20 +193,20 @@ def member_entity_linking(spark: SparkSession, root: str) -> DataFrame:
 def resolution_drift(spark: SparkSession, root: str) -> DataFrame:
     """Master names resolved before and after the entity table's recorded changes."""
     after = vectors.embed(entity_current_state(spark, root).select("id", "name"))
-    return resolution.drift(_masters(spark, root), _entity_index(spark, root), after)
+    return resolution.drift(_masters(spark, root), search_index(spark, root), after)
 
 
 def resolution_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """How far name resolution can be trusted per score, by a register that knows each firm's record."""
-    return resolution.accuracy(read_table(spark, root, "member_registry"), read_table(spark, root, "entities"), _entity_index(spark, root))
+    return resolution.accuracy(read_table(spark, root, "member_registry"), read_table(spark, root, "entities"), search_index(spark, root))
 
 
 def entity_duplicate_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Components of close-name pairs (rule score 3 or more) among each entity's k nearest others."""
-    ix = _entity_index(spark, root)
-    queries = ix.select(F.col("id").alias("qid"), F.col("embedding").alias("vec"))
-    hits = vectors.knn_exact(queries, resolution.index_for_search(ix), k=k, exclude_self=True, payload=["name"])
-    names = ix.select(F.col("id").alias("qid"), F.col("name").alias("qname"))
+    ix = search_index(spark, root)
+    queries = ix.rows.select(F.col("id").alias("qid"), "vec")
+    hits = search.knn_exact(queries, ix, k=k, exclude_self=True, payload=["name"])
+    names = ix.rows.select(F.col("id").alias("qid"), F.col("name").alias("qname"))
     pairs = hits.join(names, "qid").select(
         "qid", "id", resolution.normalise_name("qname").alias("a"), resolution.normalise_name("name").alias("b"))
     scored = resolution.score_pairs(pairs, "a", "b")

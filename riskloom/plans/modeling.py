@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import inference, learning, resolution, triage, vectors
+from riskloom.operators import inference, learning, resolution, triage
+from riskloom.plans.entities import search_index
 from riskloom.session import work_path
 from riskloom.sources.tables import read_table, save_overwrite
 
@@ -31,7 +32,7 @@ def structured_infer(spark: SparkSession, root: str, model: inference.Model | No
 
 def match_prompt(spark: SparkSession, root: str) -> DataFrame:
     masters = read_table(spark, root, "master_names").select("master_id", "master_entity")
-    ix = vectors.embed(read_table(spark, root, "entities").select("id", "name"))
+    ix = search_index(spark, root)
     found = resolution.resolve(masters, ix).where(F.size("candidates") > 0)
     return found.select("master_id", "master_entity", "candidates",
                         inference.match_messages("master_entity", "candidates").alias("messages"))
@@ -46,7 +47,7 @@ def news_triage_with_model(spark: SparkSession, root: str, model: inference.Mode
 
 def entity_resolution_with_model(spark: SparkSession, root: str, model: inference.Model | None = None) -> DataFrame:
     masters = read_table(spark, root, "master_names").select("master_id", "master_entity")
-    ix = vectors.embed(read_table(spark, root, "entities").select("id", "name"))
+    ix = search_index(spark, root)
     return inference.resolve_with_model(masters, ix, model or inference.RuleModel())
 
 

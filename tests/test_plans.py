@@ -28,6 +28,6 @@ def test_reports_read_only_what_they_use(spark, sf001, capsys):
 def test_search_never_plans_all_pairs(spark, sf001, capsys):
     for df in (entities.name_knn_join(spark, sf001), entities.vector_neighbors(spark, sf001)):
         plan = _plan(df, capsys)
-        assert "FlatMapCoGroupsInPandas" in plan
+        assert "MapInArrow" in plan
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan

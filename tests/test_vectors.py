@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.operators import vectors
+from riskloom.operators import search, vectors
 from riskloom.plans import entities as plans
 from riskloom.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def test_exact_knn_with_ties_and_small_blocks(spark):
     ids = list(range(100, 140))
     index = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, base)], "id long, vec array<float>")
     queries = index.withColumnRenamed("id", "qid")
-    got = vectors.knn_exact(queries, index, k=5, exclude_self=True, block_rows=7).collect()
+    got = search.knn_exact(queries, index, k=5, exclude_self=True, block_rows=7).collect()
     keep = [j for j in range(40) if base[j].any()]
     want = brute_top_k([ids[j] for j in keep], base[keep], [ids[j] for j in keep], base[keep], 5, exclude_self=True)
     by_q = {}
@@ -151,7 +151,37 @@ def test_one_vector_is_searched_like_many(spark):
     query = vectors.embed(spark.createDataFrame([("larkmoor shipping",)], "name string")).first()["embedding"]
     got = [(r.rank, r.id, round(r.similarity, 6)) for r in vectors.nearest_to(index, query, 3).collect()]
     assert [g[:2] for g in got] == [(1, 2), (2, 5), (3, 3)] and got[0][2] == got[1][2] == 1.0
-    many = vectors.knn_exact(spark.createDataFrame([(1, query)], "qid long, vec array<float>"),
+    many = search.knn_exact(spark.createDataFrame([(1, query)], "qid long, vec array<float>"),
                              index.withColumnRenamed("embedding", "vec"), k=3).orderBy("rank").collect()
     assert got == [(r["rank"], r.id, round(r.similarity, 6)) for r in many]
     assert vectors.nearest_to(index, None, 3).count() == 0
+
+
+def test_stored_clusters_change_no_result_and_are_skipped(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(12, 16)) * 10
+    rows = np.repeat(centres, 60, axis=0) + rng.normal(size=(720, 16))
+    rows[100:110] = rows[100]  # ties go by id
+    table = spark.createDataFrame([(i, v.tolist(), f"n{i % 50}") for i, v in enumerate(rows)] + [(900, None, ""), (901, [], ""), (902, [1.0], "")],
+                                  "id long, vec array<float>, name string")
+    same_length = table.where("size(vec) = 16")
+    search.store_by_cluster(same_length, f"{tmp_path}/ix")
+    index = search.open_index(spark, f"{tmp_path}/ix", table.schema)
+    asked = []
+    in_clusters = search._in_clusters
+    monkeypatch.setattr(search, "_in_clusters", lambda ix, compared, *rest: asked.append(compared.sum()) or in_clusters(ix, compared, *rest))
+    queries = table.where("id % 9 = 1 OR id > 899").select(F.col("id").alias("qid"), "vec")
+    for exclude in (True, False):
+        want = search.knn_exact(queries, same_length, 6, exclude, ["name"], block_rows=30).collect()
+        got = search.knn_exact(queries, index, 6, exclude, ["name"], block_rows=30)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want)) and len(want) == 80 * 6
+    assert sum(asked) < 0.5 * 2 * 80 * len(index.names)  # pairs of query and cluster
+    assert "PartitionFilters: [cluster" in search._in_clusters(index, np.eye(1, len(index.names), dtype=bool), np.array([1]), rows[:1], 6, False, []
+                                                                )._jdf.queryExecution().toString().replace("isnotnull(cluster", "cluster")
+
+
+def test_search_of_an_empty_stored_index(spark, tmp_path):
+    empty = spark.createDataFrame([], "id long, vec array<float>, name string")
+    search.store_by_cluster(empty, f"{tmp_path}/ix")
+    queries = spark.createDataFrame([(1, [1.0, 2.0])], "qid long, vec array<float>")
+    assert search.knn_exact(queries, search.open_index(spark, f"{tmp_path}/ix", empty.schema)).count() == 0
