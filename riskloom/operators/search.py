@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.vectors import pair_schema, rank_top_k, kmeans_centroids, matrix, top_k_block, unit, usable
+from riskloom.operators.vectors import pair_schema, rank_top_k, matrix, top_k_block, unit, usable
 
 QUERIES_AT_ONCE = 8192
 TILE_ROWS, TILE_QUERIES = 4096, 1024
 MOST_CLUSTERS = 2048
 ROWS_IN_FILE = 1_000_000
-CLUSTERS = "cluster int, centroid array<double>, radius double, n long"
+TRAINED_ON = 32_768
+CLUSTERS = "cluster int, centroid array<double>, radius double"
 
 
 @dataclass
@@ -47,20 +48,32 @@ class StoredIndex:
 
 
 def store_by_cluster(rows: DataFrame, path: str) -> None:
-    """Write (id, vec, ...) to a new folder ``path`` for ``open_index``; rows without a vector are left out."""
-    spark, rows = rows.sparkSession, usable(rows, "vec")
-    n = rows.count()
-    if n:
-        centroids = kmeans_centroids(rows, min(MOST_CLUSTERS, max(1, math.isqrt(n) // 2)), rounds=4)
-        placed = with_cluster(rows, centroids)
-        sizes = placed.groupBy("cluster").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n")).toPandas()
-        sizes.insert(1, "centroid", [centroids[c].tolist() for c in sizes["cluster"]])
-        clusters = spark.createDataFrame(sizes, CLUSTERS)
-    else:
-        placed, clusters = rows.select("*", F.lit(0).alias("cluster"), F.lit(0.0).alias("angle")), spark.createDataFrame([], CLUSTERS)
-    part = F.pmod(F.xxhash64("id"), F.lit(math.ceil(n / ROWS_IN_FILE) or 1))  # a large cluster is written by several tasks
-    placed.drop("angle").repartition("cluster", part).write.partitionBy("cluster").parquet(f"{path}/rows")
-    clusters.coalesce(1).write.parquet(f"{path}/clusters")
+    """Write (id, vec, ...) to a new folder ``path`` for ``open_index``; rows without a vector are left out.
+
+    Centroids are trained on about TRAINED_ON rows. They decide what a search reads, not what it finds.
+    """
+    rows = usable(rows, "vec")
+    n = max(rows.count(), 1)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(n)) < TRAINED_ON).limit(2 * TRAINED_ON).select("vec").toPandas()
+    centroids = _centroids(unit(matrix(sample["vec"])) if len(sample) else np.zeros((0, 1)), min(MOST_CLUSTERS, max(1, math.isqrt(n) // 2)))
+    placed = with_cluster(rows, centroids)
+    part = F.pmod(F.xxhash64("id"), F.lit(math.ceil(n / ROWS_IN_FILE)))  # a large cluster is written by several tasks
+    placed.repartition("cluster", part).write.partitionBy("cluster").parquet(f"{path}/rows")
+    written = rows.sparkSession.read.schema(placed.schema).parquet(f"{path}/rows")
+    found = written.groupBy("cluster").agg(F.max("angle").alias("radius")).toPandas()
+    found.insert(1, "centroid", [centroids[c].tolist() for c in found["cluster"]])
+    rows.sparkSession.createDataFrame(found, CLUSTERS).coalesce(1).write.parquet(f"{path}/clusters")
+
+
+def _centroids(sample: np.ndarray, k: int) -> np.ndarray:
+    """Up to ``k`` unit vectors in the midst of a sample, by k-means."""
+    centroids = sample[np.random.default_rng(0).permutation(len(sample))[:k]]
+    for _ in range(6 if len(sample) else 0):
+        near = (sample @ centroids.T).argmax(axis=1)
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, near, sample)
+        centroids = np.where(sums.any(axis=1, keepdims=True), unit(sums), centroids)
+    return centroids
 
 
 def open_index(spark: SparkSession, path: str, schema: T.StructType) -> StoredIndex:
@@ -71,7 +84,7 @@ def open_index(spark: SparkSession, path: str, schema: T.StructType) -> StoredIn
 
 
 def with_cluster(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """``rows`` with ``cluster``, the centroid nearest to ``vec``, and ``angle``, how far off it is."""
+    """``rows`` with ``cluster``, the number of the centroid nearest to ``vec``, and ``angle``, how far off it is."""
 
     def run(batches):
         for pdf in batches:
