@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from riskloom.functions import replies as R
@@ -77,7 +79,27 @@ def test_a_reply_is_exactly_one_json_value(spark):
 
     good, asset = '{"relevant": "1"}', '{"exposure_asset": "DAX"}'
     rows = [(good, asset), (f" {good}\n", asset), (good + " and more", asset + " text"), (good + good, asset + ",1"),
-            (good + ',"end"', asset + "]"), (good[:-1], "")]
+            (good + ',"end"] and more', asset + "]"), (good[:-1], "")]
     got = spark.createDataFrame(rows, "r string, a string").select(
         R.relevance_flag("r"), R.asset_label("a"), R.triage_problem(F.lit("relevance"), "r")).collect()
     assert [tuple(x) for x in got] == [(1, "DAX", None)] * 2 + [(None, None, "invalid_json")] * 4
+
+
+def test_replies_are_held_to_any_schema(spark):
+    """Made-up replies against a schema with every kind of rule."""
+    schema = """{"type": "object", "required": ["level", "who"], "properties": {
+        "level": {"type": ["integer", "null"], "minimum": 1, "maximum": 5}, "note": {"type": "string", "minLength": 2, "maxLength": 4},
+        "who": {"type": "object", "required": ["name"], "properties": {"name": {"enum": ["Ann", 7]}, "tags": {"type": "array"}}}}}"""
+    rows = {
+        '{"level": 3, "who": {"name": "Ann"}}': None, '{"level": null, "who": {"name": 7, "tags": []}, "more": 1}': None,
+        '{"level": 3.5, "who": {"name": "Ann"}}': ("bad_value", "level"), '{"level": 6, "who": {"name": "Ann"}}': ("bad_value", "level"),
+        '{"who": {"name": "Ann"}}': ("missing_field", "level"), '{"level": 1}': ("missing_field", "who"),
+        '{"level": 1, "who": []}': ("bad_value", "who"), '{"level": 1, "who": {}}': ("missing_field", "who.name"),
+        '{"level": 1, "who": {"name": "Bob"}}': ("bad_value", "who.name"), '{"level": 1, "who": {"name": 7, "tags": 1}}': ("bad_value", "who.tags"),
+        '{"level": 1, "note": "abcde", "who": {"name": 7}}': ("bad_value", "note"), "[1]": ("invalid_json", None), "": ("invalid_json", None),
+        None: ("call_failed", None),
+    }
+    got = spark.createDataFrame([(r,) for r in rows], "r string").select(R.reply_problem("r", schema)).collect()
+    assert [g[0] and tuple(g[0]) for g in got] == list(rows.values())
+    with pytest.raises(ValueError, match="pattern"):
+        R.reply_problem("r", {"type": "object", "pattern": "x"})
