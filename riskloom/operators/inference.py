@@ -12,6 +12,7 @@ calls, and results that must stay stable are written to a table before use.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import replies as R
-from riskloom.functions.vocab import ASSET_LABELS, LEGAL_WORDS, NO_ASSET, NO_MATCHING, SKIPPED, TOPIC_TERMS
+from riskloom.functions.vocab import ASSET_ALIASES, ASSET_LABELS, LEGAL_WORDS, NO_ASSET, NO_MATCHING, SKIPPED, TOPIC_TERMS
 from riskloom.operators import resolution
+from riskloom.operators.search import StoredIndex
 from riskloom.operators.triage import analysis_stamp, risk_priority
 
 Model = Callable[[list[str]], list[str]]
+CALLS = "prompt_hash string, prompt string, reply string, error string"
+PROMPTS_AT_ONCE = 100_000
 
 # Fixed instructions placed before the headline text. They state the default rules in words, from the
 # same vocabulary, so a model and the rule backend judge by one definition.
@@ -35,12 +39,13 @@ RELEVANCE_INSTRUCTION = (
     + '. Otherwise label it 0. Output {"relevant": "1"} or {"relevant": "0"} and nothing else. Headline: '
 )
 ASSET_INSTRUCTION = (
-    "Name the one market asset this headline is most about. Choose one of "
-    + ", ".join(ASSET_LABELS)
-    + ', or None when it is about none of them. Reply with JSON {"exposure_asset": "<label>"}. Headline: '
+    "Tags, each with the words that stand for it as a pattern. "
+    + "; ".join(f"{label}: {ASSET_ALIASES[label]}" for label in ASSET_LABELS)
+    + f"; {NO_ASSET}: no other tag fits. Tag the headline by whichever of these words comes first in it. "
+    'Output {"exposure_asset": tag} alone. Headline: '
 )
 MATCH_SYSTEM_PROMPT = (
-    "Two company names match at one of these levels. 5: equal apart from case, accents and spacing. "
+    "You get a JSON object with a company's name and a list of candidates. Two company names match at one of these levels. 5: equal apart from case, accents and spacing. "
     "4: equal once legal endings such as " + ", ".join(LEGAL_WORDS) + " are left out. 3: a spelling variant, one or two "
     "letters apart. 2: one is the initials of the other. Take the candidate with the highest level as "
     "best_match and the level as score. Below level 2, best_match is " + NO_MATCHING + " and the score is 1. "
@@ -89,14 +94,40 @@ def register_model(spark, name: str, model: Model, batch_size: int = 32) -> None
     spark.udf.register(name, _asker(model, batch_size))
 
 
-def _saved_replies(asked: DataFrame, path: str, on_error: str) -> DataFrame:
-    """Write ``asked`` (with its struct ``r``) and read it back; with ``on_error="raise"`` failed calls raise."""
-    asked.select("headline", "r.reply", "r.error").write.parquet(path)
-    saved = asked.sparkSession.read.parquet(path)
-    failed = saved.where("error IS NOT NULL").agg(F.count(F.lit(1)), F.min("error")).first() if on_error == "raise" else (0, None)
-    if failed[0]:
-        raise RuntimeError(f"{failed[0]} model calls failed, for example with {failed[1]}; all replies are in {path}")
-    return saved
+def with_replies(rows: DataFrame, prompt: Column, model: Model, record: str, on_error: str = "raise",
+                 at_once: int = PROMPTS_AT_ONCE) -> DataFrame:
+    """``rows`` with ``reply``, the model's answer to each row's ``prompt``; no prompt is answered twice.
+
+    ``record`` is a folder that keeps every call made of one model, and only prompts without a reply in it are sent. They
+    go in rounds of about ``at_once``, each saved when it ends, so a run that breaks off loses one round at most and the
+    next one goes on from there. Failed calls are saved with their error and sent again by the next run. They raise once
+    all others are saved; with ``on_error="keep"`` their rows have a NULL reply. NULL prompts are never sent.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], CALLS).write.mode("append").parquet(record)  # so that there is a table to read
+    keyed = rows.withColumn("_prompt", prompt).withColumn("_key", F.sha2("_prompt", 256))
+    asked = keyed.where(F.col("_prompt").isNotNull()).groupBy("_key").agg(F.first("_prompt").alias("prompt"))
+    owed = asked.join(_answers(spark, record), "_key", "left_anti").checkpoint()
+    rounds = math.ceil(owed.count() / at_once)
+    for r in range(rounds):
+        part = owed.where(F.pmod(F.xxhash64("_key"), F.lit(rounds)) == r)
+        part.withColumn("r", structured_infer("prompt", model)).select(
+            F.col("_key").alias("prompt_hash"), "prompt", "r.reply", "r.error").write.mode("append").parquet(record)
+    # Kept apart from the record: a plan that reads one folder at two moments may read it once, as it was at the first.
+    answers = _answers(spark, record).join(asked.select("_key"), "_key", "left_semi").checkpoint()
+    if on_error == "raise" and rounds:
+        failed = owed.join(answers, "_key", "left_anti").join(
+            spark.read.schema(CALLS).parquet(record).withColumnRenamed("prompt_hash", "_key"), "_key").agg(
+            F.count_distinct("_key"), F.min("error")).first()
+        if failed[0]:
+            raise RuntimeError(f"{failed[0]} model calls failed, for example with {failed[1]}; all replies are in {record}")
+    return keyed.join(answers, "_key", "left").drop("_key", "_prompt")
+
+
+def _answers(spark, record: str) -> DataFrame:
+    """One reply per prompt that has any; should two runs have asked at once, all readers take the same one."""
+    calls = spark.read.schema(CALLS).parquet(record).where("error IS NULL")
+    return calls.groupBy(F.col("prompt_hash").alias("_key")).agg(F.min("reply").alias("reply"))
 
 
 def triage_prompts(classified: DataFrame, text: str = "headline") -> DataFrame:
@@ -110,52 +141,44 @@ def match_messages(master: str | Column, candidates: str | Column) -> Column:
     """array<struct<role, content>>: the system rules and a user message naming the master and candidates."""
     m = F.col(master) if isinstance(master, str) else master
     c = F.col(candidates) if isinstance(candidates, str) else candidates
-    user = F.concat(
-        F.lit("Master entity: "), F.coalesce(m, F.lit("")), F.lit("\nCandidate entities: "), F.to_json(c),
-        F.lit("\nIs any candidate the same entity as the master entity?"),
-    )
+    user = F.to_json(F.struct(F.coalesce(m, F.lit("")).alias("name"), c.alias("candidates")))
     return F.array(
         F.struct(F.lit("system").alias("role"), F.lit(MATCH_SYSTEM_PROMPT).alias("content")),
         F.struct(F.lit("user").alias("role"), user.alias("content")),
     )
 
 
-def news_triage_with_model(headlines: DataFrame, model: Model, work_dir: str, as_of=None,
+def news_triage_with_model(headlines: DataFrame, model: Model, record: str, as_of=None,
                            on_error: str = "raise") -> DataFrame:
-    """Triage with a model: each distinct text is asked once, replies are stored, then joined back.
+    """Triage with a model: each distinct text is asked once, replies are kept in ``record``, then joined back.
 
-    Relevance is asked for every distinct non-NULL text and the asset only
-    for texts judged relevant. Replies are written to ``work_dir`` (a new
-    folder) before use, so the saved analysis never depends on calls being
-    repeated. A failed call raises; with ``on_error="keep"`` its headlines stay
-    without a relevance flag, and the error is kept beside the replies.
+    Relevance is asked for every distinct non-NULL text and the asset only for texts judged relevant. See
+    ``with_replies`` for ``record``, which lets a later run go on where this one ends, and for ``on_error``; with
+    ``"keep"``, headlines whose call failed stay without a relevance flag.
     """
     texts = headlines.select("headline").where(F.col("headline").isNotNull()).distinct()
-    rel = texts.withColumn("r", structured_infer(F.concat(F.lit(RELEVANCE_INSTRUCTION), F.col("headline")), model))
-    rel_t = _saved_replies(rel, f"{work_dir}/relevance_replies", on_error).select(
+    rel = with_replies(texts, F.concat(F.lit(RELEVANCE_INSTRUCTION), F.col("headline")), model, record, on_error).select(
         "headline", R.relevance_flag("reply").alias("is_relevant"))
-    ask = rel_t.where(F.col("is_relevant") == 1).select("headline")
-    asset = ask.withColumn("r", structured_infer(F.concat(F.lit(ASSET_INSTRUCTION), F.col("headline")), model))
-    asset_t = _saved_replies(asset, f"{work_dir}/asset_replies", on_error).select(
-        "headline", F.col("reply").alias("asset_pred_raw"))
-    per_text = rel_t.join(asset_t, "headline", "left").withColumn(
-        "exposure_asset",
-        F.when(F.col("is_relevant") == 1, R.asset_label(F.col("asset_pred_raw"))).otherwise(F.lit(SKIPPED)),
-    )
+    asset = F.when(F.col("is_relevant") == 1, F.concat(F.lit(ASSET_INSTRUCTION), F.col("headline")))
+    per_text = with_replies(rel, asset, model, record, on_error).withColumn(
+        "exposure_asset", F.when(F.col("is_relevant") == 1, R.asset_label("reply")).otherwise(F.lit(SKIPPED)))
     joined = headlines.select("headline_id", "headline").join(
-        per_text, headlines["headline"].eqNullSafe(per_text["headline"]), "left"
-    ).select(headlines["headline_id"], headlines["headline"], "is_relevant",
-             F.coalesce("exposure_asset", F.lit(SKIPPED)).alias("exposure_asset"))
+        per_text.select(F.col("headline").alias("_text"), "is_relevant", "exposure_asset"), F.col("headline") == F.col("_text"), "left"
+    ).select("headline_id", "headline", "is_relevant", F.coalesce("exposure_asset", F.lit(SKIPPED)).alias("exposure_asset"))
     return joined.withColumn("risk_priority", risk_priority()).withColumn("analysis_timestamp", analysis_stamp(as_of))
 
 
-def resolve_with_model(masters: DataFrame, index: DataFrame, model: Model, k: int = 5) -> DataFrame:
-    """Search candidates, then let ``model`` judge them; names without candidates are never sent."""
-    found = resolution.resolve(masters, index, k=k).drop("resolution_result", "entity_id")
+def resolve_with_model(masters: DataFrame, index: DataFrame | StoredIndex, model: Model, record: str, k: int = 5) -> DataFrame:
+    """Search candidates, then let ``model`` judge them, once for each distinct name; none without candidates is sent.
+
+    Replies are kept in ``record``, see ``with_replies``. A name whose call fails gets the verdict ``error``.
+    """
+    found = resolution.with_candidates(masters, index, k=k)
     has = F.size("candidates") > 0
     prompt = F.when(has, F.to_json(match_messages("master_entity", "candidates")))
-    asked = found.withColumn("r", structured_infer(prompt, model))
-    v = R.verdict(F.col("r.reply"), F.col("r.error"))
+    asked = with_replies(found, prompt, model, record, on_error="keep").withColumn(
+        "_verdict", R.verdict("reply", F.lit(None).cast("string")))
+    v = F.col("_verdict")
     in_list = (v["best_match"] == NO_MATCHING) | F.array_contains("candidates", v["best_match"])
     result = (
         F.when(~has, resolution.no_candidates_result())
@@ -196,9 +219,8 @@ class RuleModel:
                 out.append(json.dumps({"exposure_asset": label}))
             else:
                 messages = json.loads(p)
-                user = messages[-1]["content"]
-                master = user.split("Master entity: ", 1)[1].split("\nCandidate entities: ", 1)[0]
-                cands = json.loads(user.split("\nCandidate entities: ", 1)[1].split("\n", 1)[0])
+                user = json.loads(messages[-1]["content"])
+                master, cands = user["name"], user["candidates"]
                 key = re.sub("[^a-z0-9]+", " ", master.lower()).strip()
                 best = next((c for c in cands if re.sub("[^a-z0-9]+", " ", c.lower()).strip() == key), None)
                 out.append(json.dumps({

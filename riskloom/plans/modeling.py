@@ -33,22 +33,30 @@ def structured_infer(spark: SparkSession, root: str, model: inference.Model | No
 def match_prompt(spark: SparkSession, root: str) -> DataFrame:
     masters = read_table(spark, root, "master_names").select("master_id", "master_entity")
     ix = search_index(spark, root)
-    found = resolution.resolve(masters, ix).where(F.size("candidates") > 0)
+    found = resolution.with_candidates(masters, ix).where(F.size("candidates") > 0)
     return found.select("master_id", "master_entity", "candidates",
                         inference.match_messages("master_entity", "candidates").alias("messages"))
 
 
-def news_triage_with_model(spark: SparkSession, root: str, model: inference.Model | None = None) -> DataFrame:
+def _record(spark: SparkSession, name: str | None) -> str:
+    """Where calls of one model are kept; without a ``name`` the run starts from nothing."""
+    return work_path(spark, "tables", "model_calls", name or uuid.uuid4().hex)
+
+
+def news_triage_with_model(spark: SparkSession, root: str, model: inference.Model | None = None,
+                           record: str | None = None) -> DataFrame:
+    """Triage by ``model``. Give a ``record`` name to ask no headline again that an earlier run had answered."""
     h = read_table(spark, root, "headlines")
-    work = work_path(spark, "tables", "model_replies", uuid.uuid4().hex)
-    out = inference.news_triage_with_model(h, model or inference.RuleModel(), work)
+    out = inference.news_triage_with_model(h, model or inference.RuleModel(), _record(spark, record))
     return save_overwrite(out, work_path(spark, "tables", "headlines_risk_analysis_model"))
 
 
-def entity_resolution_with_model(spark: SparkSession, root: str, model: inference.Model | None = None) -> DataFrame:
+def entity_resolution_with_model(spark: SparkSession, root: str, model: inference.Model | None = None,
+                                 record: str | None = None) -> DataFrame:
+    """Resolution judged by ``model``, which is asked once per distinct name and, with a ``record``, once ever."""
     masters = read_table(spark, root, "master_names").select("master_id", "master_entity")
     ix = search_index(spark, root)
-    return inference.resolve_with_model(masters, ix, model or inference.RuleModel())
+    return inference.resolve_with_model(masters, ix, model or inference.RuleModel(), _record(spark, record))
 
 
 def relevance_model_train(spark: SparkSession, root: str) -> DataFrame:

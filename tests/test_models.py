@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import uuid
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from riskloom.operators import inference, learning, triage
+from riskloom.operators import inference, learning, triage, vectors
 from riskloom.sources.tables import read_table
 from tests.helpers import bag
 
@@ -73,8 +75,6 @@ class CountingEmbedder:
 
 
 def test_embedding_model_and_sql_registration(spark):
-    from riskloom.operators import vectors
-
     df = spark.createDataFrame([(1, "acme"), (2, None), (3, "  ")], "id long, name string")
     out = {r.id: r.embedding for r in vectors.embed_with_model(df, CountingEmbedder()).collect()}
     assert out[1] == [4.0, 1.0, 1.0, 1.0] and out[2] is None and out[3] is None
@@ -84,10 +84,6 @@ def test_embedding_model_and_sql_registration(spark):
 
 
 def test_failed_and_missing_replies_show(spark, tmp_path):
-    import pytest
-
-    from riskloom.operators import inference
-
     df = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "headline string").coalesce(1)
     got = df.select(inference.structured_infer("headline", lambda prompts: ["one"]).alias("r")).select("r.*").collect()
     assert [tuple(r) for r in got] == [("one", None)] * 3 + [(None, None)]
@@ -102,3 +98,48 @@ def test_failed_and_missing_replies_show(spark, tmp_path):
         inference.news_triage_with_model(news, down, str(tmp_path / "a"))
     kept = inference.news_triage_with_model(news, down, str(tmp_path / "b"), on_error="keep").collect()
     assert kept[0].is_relevant is None
+
+
+class Logged:
+    """A made-up model that notes its calls in a folder and is down for prompts with a word in ``fails``."""
+
+    def __init__(self, folder, *fails):
+        self.folder, self.fails = str(folder), fails
+
+    def __call__(self, prompts):
+        if any(f in p for p in prompts for f in self.fails):
+            raise ConnectionError("model is down")
+        for p in prompts:
+            with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+                f.write(p)
+        return inference.RuleModel()(prompts)
+
+    def asked(self):
+        return sorted(open(os.path.join(self.folder, f)).read() for f in os.listdir(self.folder))
+
+
+def test_a_second_run_asks_only_what_is_owed(spark, tmp_path):
+    news = spark.createDataFrame([(1, "DAX falls"), (2, "DAX falls"), (3, "Oil up"), (4, "Zoo opens"), (5, None)], "headline_id long, headline string")
+    (tmp_path / "calls").mkdir()
+    record = str(tmp_path / "record")
+    with pytest.raises(RuntimeError, match="1 model calls failed, for example with ConnectionError"):
+        inference.news_triage_with_model(news, Logged(tmp_path / "calls", "Oil up"), record)
+    before = Logged(tmp_path / "calls").asked()
+    assert len(before) == 2  # relevance of two texts
+    got = inference.news_triage_with_model(news, Logged(tmp_path / "calls"), record).drop("analysis_timestamp").collect()
+    assert bag(got) == bag(triage.news_triage(news).drop("analysis_timestamp").collect())
+    asked = Logged(tmp_path / "calls").asked()
+    assert len(asked) == len(set(asked)) == 5  # three texts, two of them about an asset
+
+
+def test_names_are_judged_once_each(spark, tmp_path):
+    # Made-up company names for the test.
+    names = [(1, "Larkmoor Shipping"), (2, "Larkmoor Shipping"), (3, "Tarnwick"), (4, None)]
+    firms = vectors.embed(spark.createDataFrame([(7, "larkmoor shipping"), (8, "Other Foods")], "id long, name string"))
+    masters = spark.createDataFrame(names, "master_id long, master_entity string")
+    (tmp_path / "calls").mkdir()
+    for _ in range(2):
+        got = inference.resolve_with_model(masters, firms, Logged(tmp_path / "calls"), str(tmp_path / "record"))
+        verdicts = {r.master_id: r.resolution_result.best_match for r in got.collect()}
+        assert verdicts == {1: "larkmoor shipping", 2: "larkmoor shipping", 3: "no_matching", 4: "no_candidates"}
+    assert len(Logged(tmp_path / "calls").asked()) == 2
