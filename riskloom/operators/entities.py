@@ -47,6 +47,29 @@ def current_state(entities: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.unionByName(changed)
 
 
+def table_state(entities: DataFrame) -> DataFrame:
+    """The state of an entity table before any change, for ``merge_changes``."""
+    return entities.select("id", "name", F.lit(None).cast("bigint").alias("last_version"), F.lit(None).cast("int").alias("last_precedence"),
+                           F.lit(False).alias("deleted"))
+
+
+def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """``state`` after a batch of changes. Deleted keys stay as rows with ``deleted``, so an older change that comes
+    in a later batch brings none of them back."""
+    decided = deciding_changes(changes).withColumn("last_precedence", change_precedence())
+    before = state.select("id", F.struct("last_version", "last_precedence").alias("before"))
+    later = decided.join(before, "id", "left").where(
+        F.col("before.last_version").isNull() | (F.struct("commit_version", "last_precedence") > F.col("before"))).select(
+        "id", F.when(F.col("change_type") != "delete", F.col("name")).alias("name"), F.col("commit_version").alias("last_version"),
+        "last_precedence", (F.col("change_type") == "delete").alias("deleted")).distinct()
+    return state.join(later.select("id"), "id", "left_anti").unionByName(later)
+
+
+def existing(state: DataFrame) -> DataFrame:
+    """The rows of a merged state that are not deleted."""
+    return state.where(~F.col("deleted")).select("id", "name", "last_version")
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Inserts, deletes and updates between two (id, name) snapshots; names compared NULL-safely."""
     o = old.select("id", F.col("name").alias("old_name"), F.lit(True).alias("in_old"))

@@ -12,12 +12,14 @@ the batch wins are embedded again.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import entities as E
-from riskloom.operators import search, vectors
+from riskloom.operators import search
+from riskloom.operators.vectors import TRIGRAMS, Embedder
 from riskloom.sources.versioned import VersionedTable
 
 
@@ -30,15 +32,15 @@ def index_rows(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select("id", "name", "embedding")
 
 
-def initial_state(source: DataFrame) -> DataFrame:
+def initial_state(source: DataFrame, embedder: Embedder = TRIGRAMS) -> DataFrame:
     """State of a fresh index over (id, name) rows; version 0 precedes every change."""
-    return vectors.embed(source.select("id", "name")).select(
+    return embedder.add(source.select("id", "name")).select(
         "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(0).alias("last_precedence"),
         F.lit(False).alias("deleted")
     )
 
 
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(state: DataFrame, changes: DataFrame, embedder: Embedder = TRIGRAMS) -> DataFrame:
     """New state after a batch of change rows; only keys whose change wins are embedded."""
     decided = E.deciding_changes(changes).select(
         "id", F.col("name").alias("c_name"), F.col("change_type").alias("c_type"),
@@ -51,7 +53,7 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
     deleted = winners.where(F.col("c_type") == "delete")
     live = winners.where(F.col("c_type") != "delete")
-    embedded = vectors.embed(live.select("id", F.col("c_name").alias("name"), "c_version", "c_precedence")).select(
+    embedded = embedder.add(live.select("id", F.col("c_name").alias("name"), "c_version", "c_precedence")).select(
         "id", "name", "embedding", F.col("c_version").alias("last_version"),
         F.col("c_precedence").alias("last_precedence"), F.lit(False).alias("deleted")
     )
@@ -63,40 +65,50 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(embedded).unionByName(tombstones)
 
 
-def build_index(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+def build_index(spark: SparkSession, source: DataFrame, root: str, embedder: Embedder = TRIGRAMS) -> DataFrame:
     """Build the index under ``root`` unless one exists; return the visible index rows."""
     store = VersionedTable(spark, root)
     if store.latest() is None:
-        store.publish(initial_state(source), 0, {"embedder": vectors.EMBEDDER_NAME, "last_applied_version": 0})
+        store.publish(initial_state(source, embedder), 0, {"embedder": embedder.name, "last_applied_version": 0})
     return index_rows(store.read())
 
 
-def search_index(spark: SparkSession, root: str) -> search.StoredIndex:
-    """The latest version of the index under ``root``, laid out by cluster; done once, when a version is first searched."""
-    copies, latest = VersionedTable(spark, f"{root}/by_cluster"), VersionedTable(spark, root).latest()
-    rows = index_rows(VersionedTable(spark, root).read()).select("id", "name", F.col("embedding").alias("vec"))
+def _meta(store: VersionedTable, embedder: Embedder) -> dict:
+    """What the latest version says of itself; refuses an index built by another embedder."""
+    if store.latest() is None:
+        raise FileNotFoundError(f"no index under {store.root}; build it first")
+    meta = store.meta(store.latest())
+    if meta.get("embedder") != embedder.name:
+        raise EmbedderMismatch(f"index built by {meta.get('embedder')!r}, not {embedder.name!r}")
+    return meta
+
+
+def search_index(spark: SparkSession, root: str, embedder: Embedder = TRIGRAMS) -> search.StoredIndex:
+    """The latest version of the index under ``root``, laid out by cluster; done once, when a version is first searched.
+
+    Names looked up in it are embedded by ``embedder``, which must be the index's own.
+    """
+    copies, store = VersionedTable(spark, f"{root}/by_cluster"), VersionedTable(spark, root)
+    _meta(store, embedder)
+    latest = store.latest()
+    rows = index_rows(store.read(latest)).select("id", "name", F.col("embedding").alias("vec"))
     if latest not in copies.versions():
         path = f"{root}/by_cluster/{uuid.uuid4().hex}"
         search.store_by_cluster(rows, path)
         copies.publish(spark.createDataFrame([(path,)], "path string"), latest, {"path": path})
-    return search.open_index(spark, copies.meta(latest)["path"], rows.schema)
+    return replace(search.open_index(spark, copies.meta(latest)["path"], rows.schema), embedder=embedder)
 
 
-def sync_index(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+def sync_index(spark: SparkSession, root: str, changes: DataFrame, embedder: Embedder = TRIGRAMS) -> DataFrame:
     """Apply a batch of changes to the latest index version and publish the next version.
 
     Refuses an index built by another embedder. A batch that is applied again,
     as after a restart, changes no row.
     """
     store = VersionedTable(spark, root)
-    current = store.latest()
-    if current is None:
-        raise FileNotFoundError(f"no index under {root}; build it first")
-    meta = store.meta(current)
-    if meta.get("embedder") != vectors.EMBEDDER_NAME:
-        raise EmbedderMismatch(f"index built by {meta.get('embedder')!r}, not {vectors.EMBEDDER_NAME!r}")
+    meta, current = _meta(store, embedder), store.latest()
     agg = changes.agg(F.max("commit_version").alias("m")).first()
     applied = max(int(meta.get("last_applied_version", 0)), int(agg["m"] or 0))
-    store.publish(apply_changes(store.read(current), changes), current + 1,
-                  {"embedder": vectors.EMBEDDER_NAME, "last_applied_version": applied})
+    store.publish(apply_changes(store.read(current), changes, embedder), current + 1,
+                  {"embedder": embedder.name, "last_applied_version": applied})
     return index_rows(store.read())

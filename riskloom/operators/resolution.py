@@ -104,7 +104,9 @@ def name_hits(names: DataFrame, index: DataFrame | search.StoredIndex, k: int =
     Returns (name_norm, rank, id, name, similarity).
     """
     distinct = names.select("name_norm").where(F.col("name_norm").isNotNull()).distinct()
-    queries = vectors.embed(distinct, "name_norm", "vec").withColumnRenamed("name_norm", "qid")
+    embedder = index.embedder if isinstance(index, search.StoredIndex) else vectors.TRIGRAMS
+    queries = embedder.add(distinct.withColumnRenamed("name_norm", "name")).select(
+        F.col("name").alias("qid"), F.col("embedding").alias("vec"))
     if approx:
         rows = index.rows if isinstance(index, search.StoredIndex) else index_for_search(index)
         hits = vectors.knn_ivf(queries, rows, k=k, payload=["name"], nprobe=8)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.vectors import pair_schema, rank_top_k, matrix, top_k_block, unit, usable
+from riskloom.operators.vectors import TRIGRAMS, Embedder, matrix, pair_schema, rank_top_k, top_k_block, unit, usable
 
 QUERIES_AT_ONCE = 8192
 TILE_ROWS, TILE_QUERIES = 4096, 1024
@@ -40,6 +40,7 @@ class StoredIndex:
     names: np.ndarray
     centroids: np.ndarray
     radius: np.ndarray  # the widest angle between the centroid and a row
+    embedder: Embedder = TRIGRAMS  # of names that are looked up
 
     def similarity_at_most(self, queries: np.ndarray) -> np.ndarray:
         """The highest similarity that any row of each cluster can have with each query."""

@@ -17,7 +17,8 @@ pass missed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -352,3 +353,19 @@ def embed_with_model(df: DataFrame, model, name_col: str = "name", out_col: str
             yield pd.Series(out)
 
     return df.withColumn(out_col, call.asNondeterministic()(F.col(name_col)))
+
+
+@dataclass(frozen=True)
+class Embedder:
+    """A way to turn names into vectors, under the name that an index keeps so that no other one is mixed in."""
+
+    name: str
+    add: Callable[[DataFrame], DataFrame]  # gives rows with ``name`` their ``embedding``
+
+
+TRIGRAMS = Embedder(EMBEDDER_NAME, embed)
+
+
+def model_embedder(name: str, model) -> Embedder:
+    """The embedder of a caller's model, see ``embed_with_model``."""
+    return Embedder(name, lambda df: embed_with_model(df, model))

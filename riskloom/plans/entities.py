@@ -16,6 +16,7 @@ from riskloom.operators import entities as E
 from riskloom.operators import graph, index, resolution, search, vectors
 from riskloom.session import work_path
 from riskloom.sources.tables import read_table
+from riskloom.sources.versioned import VersionedTable
 
 DEFAULT_VECTOR_MODEL = "name-embed-v2"
 
@@ -47,18 +48,34 @@ def search_index(spark: SparkSession, root: str) -> search.StoredIndex:
     return index.search_index(spark, index_root(spark, root))
 
 
-def entity_current_state(spark: SparkSession, root: str) -> DataFrame:
+def _current_state(spark: SparkSession, root: str) -> DataFrame:
     return E.current_state(read_table(spark, root, "entities"), read_table(spark, root, "entity_changes"))
 
 
+def entity_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every existing entity with its latest name, published as the next version of the merged entity table."""
+    return write_current_state(spark, root, work_path(spark, "tables", _slug(root), "entities"))
+
+
 def write_current_state(spark: SparkSession, root: str, table_root: str) -> DataFrame:
-    """Publish the merged entity table as the next version under ``table_root`` and return it."""
-    from riskloom.sources.versioned import VersionedTable
+    """Merge the change feed into the entity table, publish the next version under ``table_root`` and return its rows.
+
+    ``merge_entity_changes`` applies further batches to that table.
+    """
+    return _publish_state(spark, table_root, E.merge_changes(
+        E.table_state(read_table(spark, root, "entities")), read_table(spark, root, "entity_changes")))
+
+
+def merge_entity_changes(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
+    """Apply a batch of changes to the latest version of a merged entity table; batches may come in any order."""
+    return _publish_state(spark, table_root, E.merge_changes(VersionedTable(spark, table_root).read(), changes))
+
 
+def _publish_state(spark: SparkSession, table_root: str, state: DataFrame) -> DataFrame:
     store = VersionedTable(spark, table_root)
     latest = store.latest()
-    store.publish(entity_current_state(spark, root), 0 if latest is None else latest + 1, {"kind": "entities"})
-    return store.read()
+    store.publish(state, 0 if latest is None else latest + 1, {"kind": "entities"})
+    return E.existing(store.read())
 
 
 def entity_index_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +87,7 @@ def entity_index_sync(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     old = read_table(spark, root, "entities").select("id", "name")
-    return E.snapshot_diff(old, entity_current_state(spark, root))
+    return E.snapshot_diff(old, _current_state(spark, root))
 
 
 def entity_change_feed_validate(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +209,7 @@ def member_entity_linking(spark: SparkSession, root: str) -> DataFrame:
 
 def resolution_drift(spark: SparkSession, root: str) -> DataFrame:
     """Master names resolved before and after the entity table's recorded changes."""
-    after = vectors.embed(entity_current_state(spark, root).select("id", "name"))
+    after = vectors.embed(_current_state(spark, root).select("id", "name"))
     return resolution.drift(_masters(spark, root), search_index(spark, root), after)
 
 
@@ -218,25 +235,21 @@ def entity_duplicate_clusters(spark: SparkSession, root: str, k: int = 5) -> Dat
     )
 
 
-def entity_index_build_with_model(spark: SparkSession, root: str, model: str = DEFAULT_VECTOR_MODEL) -> DataFrame:
-    """The name index with vectors recorded from an external embedding model instead of the default embedder.
+def entity_index_build_with_model(spark: SparkSession, root: str, model: str = DEFAULT_VECTOR_MODEL, k: int = 1) -> DataFrame:
+    """Build the name index from vectors recorded from an external model, and search it: each entity's nearest others.
 
-    Exact copies of a vector row count once and other models' rows are left
-    out; entities without a vector keep a NULL embedding and are never found
-    by search. The index is stored like the default one, recording the model
-    as its embedder, so a sync with the default embedder refuses it.
+    Exact copies of a vector row count once and other models' rows are left out; entities without a vector are in the
+    index but never found. The index is stored like the default one under the model's name. To build, sync and search
+    with a model that can be called, give ``vectors.model_embedder`` to the functions of ``operators.index``.
     """
-    from riskloom.sources.versioned import VersionedTable
-
-    ents = read_table(spark, root, "entities").select("id", "name")
-    vec = _model_vectors(spark, root, model).withColumnRenamed("vec", "embedding")
-    rows = ents.join(vec, "id", "left").select(
-        "id", "name", "embedding", F.lit(0).cast("bigint").alias("last_version"), F.lit(0).alias("last_precedence"),
-        F.lit(False).alias("deleted"))
-    store = VersionedTable(spark, work_path(spark, "index", _slug(root), f"entities_idx_{_slug(model)}"))
-    if store.latest() is None:
-        store.publish(rows, 0, {"embedder": model, "last_applied_version": 0})
-    return index.index_rows(store.read()).withColumn("model", F.lit(model))
+    recorded = vectors.Embedder(model, lambda names: names.join(
+        _model_vectors(spark, root, model).withColumnRenamed("vec", "embedding"), "id", "left"))
+    where = work_path(spark, "index", _slug(root), f"entities_idx_{_slug(model)}")
+    index.build_index(spark, read_table(spark, root, "entities"), where, recorded)
+    ix = index.search_index(spark, where, recorded)
+    hits = search.knn_exact(ix.rows.select(F.col("id").alias("qid"), "vec"), ix, k=k, exclude_self=True, payload=["name"])
+    return hits.select(F.col("qid").alias("id"), "rank", F.col("id").alias("neighbor_id"), F.col("name").alias("neighbor_name"),
+                       "similarity", F.lit(model).alias("model"))
 
 
 # --------------------------------------------------------------------------- DuckDB reference SQL

@@ -89,7 +89,11 @@ def daily_asset_news_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_triage_from_replies(spark: SparkSession, root: str) -> DataFrame:
-    """Triage from recorded replies, saved as ``headlines_risk_analysis_from_replies``."""
+    """Triage from recorded replies, saved as ``headlines_risk_analysis_from_replies``.
+
+    Replies that break their contract are reported as by ``news_reply_validation``.
+    """
+    news_reply_validation(spark, root)
     out = triage.triage_from_replies(read_table(spark, root, "headlines"), read_table(spark, root, "news_replies"))
     return save_overwrite(out, work_path(spark, "tables", "headlines_risk_analysis_from_replies"))
 

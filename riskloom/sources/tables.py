@@ -31,7 +31,9 @@ def save_overwrite(df: DataFrame, path: str, table: str | None = None) -> DataFr
 
     Each run publishes a new version folder below ``path`` and, when
     ``table`` is given, points that catalog name at it, so a rerun replaces
-    the table rather than appending, and no file is ever deleted.
+    the table rather than appending, and no file is ever deleted. The name is
+    a view of the version, replaced in one step: readers find the old rows
+    or the new ones at any moment.
     """
     from riskloom.sources.versioned import VersionedTable
 
@@ -41,8 +43,9 @@ def save_overwrite(df: DataFrame, path: str, table: str | None = None) -> DataFr
     version = 0 if latest is None else latest + 1
     store.publish(df, version, {"kind": "table", "table": table})
     if table:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=store.version_dir(version), source="parquet")
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {table}")  # a name that was a plain table before
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{store.version_dir(version)}`")
     return store.read(version)
 
 

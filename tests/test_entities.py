@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import entities as E
 from riskloom.operators import index
+from riskloom.plans import entities as plans
 from riskloom.sources.tables import read_table
 from riskloom.sources.versioned import VersionedTable
 
@@ -112,8 +113,6 @@ def test_build_keeps_existing_and_refuses_other_embedder(spark):
 
 
 def test_current_state_is_published_as_versions(spark, sf0001):
-    from riskloom.plans import entities as plans
-
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "entities_current")
     first = plans.write_current_state(spark, sf0001, root).count()
     plans.write_current_state(spark, sf0001, root)
@@ -133,3 +132,38 @@ def test_same_version_changes_split_over_batches_equal_one_batch(spark):
             index.sync_index(spark, root, _changes(spark, batch))
         seen.append([r[:2] for r in _visible(spark, root)])
     assert seen == [[(1, "Acme Two")]] * 3
+
+
+def test_deleted_keys_stay_out_when_older_changes_come_later(spark, tmp_path):
+    # Made-up companies for the test.
+    root = str(tmp_path)
+    _ents(spark, [(1, "One"), (2, "Two"), (3, None)]).write.parquet(f"{root}/entities.parquet")
+    first = [(1, None, "delete", 5), (4, "Four", "insert", 2), (4, "Four Ltd", "update_postimage", 6)]
+    _changes(spark, first).write.parquet(f"{root}/entity_changes.parquet")
+    table = f"{root}/merged"
+    want = {(2, "Two", None), (3, None, None), (4, "Four Ltd", 6)}
+    assert {tuple(r) for r in plans.write_current_state(spark, root, table).collect()} == want
+    late = _changes(spark, [(1, "One again", "update_postimage", 3), (4, "Fourth", "update_postimage", 4)])
+    assert {tuple(r) for r in plans.merge_entity_changes(spark, table, late).collect()} == want
+    back = plans.merge_entity_changes(spark, table, _changes(spark, [(1, "One", "insert", 9)]))
+    assert {tuple(r) for r in back.collect()} == want | {(1, "One", 9)}
+
+
+class Letters:
+    """A made-up embedding model: how often each of five letters occurs."""
+
+    def __call__(self, texts):
+        return [[t.lower().count(c) for c in "aeiou"] for t in texts]
+
+
+def test_an_index_is_built_synced_and_searched_by_the_callers_model(spark, tmp_path):
+    from riskloom.operators import resolution, vectors
+
+    letters, root = vectors.model_embedder("letters", Letters()), str(tmp_path / "ix")
+    index.build_index(spark, _ents(spark, [(1, "Banana"), (2, "Kiwi"), (3, None)]), root, letters)
+    index.sync_index(spark, root, _changes(spark, [(4, "Poco", "insert", 1), (2, None, "delete", 2)]), letters)
+    names = spark.createDataFrame([(1, "bonbon"), (2, "anagram")], "master_id long, master_entity string")
+    hits = resolution.knn_join(names, index.search_index(spark, root, letters), k=1)
+    assert {(r.master_id, r.name) for r in hits.collect()} == {(1, "Poco"), (2, "Banana")}
+    with pytest.raises(index.EmbedderMismatch):
+        index.search_index(spark, root)

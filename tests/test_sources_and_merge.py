@@ -84,3 +84,15 @@ def test_merge_is_idempotent_and_cutoff_free(spark, sf001):
     all_at_once = _keyed(merge.latest_per_id(merge.triage_keyed(h)).collect())
     assert results[0] == results[1] == all_at_once
     assert len(all_at_once) == h.select("headline_id").distinct().count()
+
+
+def test_saving_again_replaces_rows_and_schema_under_one_name(spark, tmp_path):
+    from riskloom.sources.tables import save_overwrite
+
+    name, path = "saved_twice", str(tmp_path / "t")
+    save_overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "id long, x string"), path, name)
+    before = spark.table(name)
+    save_overwrite(spark.createDataFrame([(3, 0.5)], "id long, y double"), path, name)
+    assert spark.table(name).columns == ["id", "y"] and [tuple(r) for r in spark.table(name).collect()] == [(3, 0.5)]
+    assert sorted(tuple(r) for r in before.collect()) == [(1, "a"), (2, "b")]  # a reader that had begun
+    spark.sql(f"DROP VIEW {name}")
