@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from riskloom.operators import entities as E
 from riskloom.operators import search
 from riskloom.operators.vectors import TRIGRAMS, Embedder
-from riskloom.sources.versioned import VersionedTable
+from riskloom.sources.versioned import VersionedTable, id_bucket
+
+LEAST_BUCKETS, ROWS_IN_BUCKET = 8, 200_000
 
 
 class EmbedderMismatch(RuntimeError):
@@ -69,7 +71,8 @@ def build_index(spark: SparkSession, source: DataFrame, root: str, embedder: Emb
     """Build the index under ``root`` unless one exists; return the visible index rows."""
     store = VersionedTable(spark, root)
     if store.latest() is None:
-        store.publish(initial_state(source, embedder), 0, {"embedder": embedder.name, "last_applied_version": 0})
+        store.publish_buckets(initial_state(source, embedder), 0, {"embedder": embedder.name, "last_applied_version": 0},
+                              max(LEAST_BUCKETS, source.count() // ROWS_IN_BUCKET))
     return index_rows(store.read())
 
 
@@ -102,13 +105,15 @@ def search_index(spark: SparkSession, root: str, embedder: Embedder = TRIGRAMS)
 def sync_index(spark: SparkSession, root: str, changes: DataFrame, embedder: Embedder = TRIGRAMS) -> DataFrame:
     """Apply a batch of changes to the latest index version and publish the next version.
 
-    Refuses an index built by another embedder. A batch that is applied again,
-    as after a restart, changes no row.
+    Only buckets with a changed id are read and written. Refuses an index built by another embedder. A
+    batch that is applied again, as after a restart, changes no row.
     """
     store = VersionedTable(spark, root)
     meta, current = _meta(store, embedder), store.latest()
-    agg = changes.agg(F.max("commit_version").alias("m")).first()
-    applied = max(int(meta.get("last_applied_version", 0)), int(agg["m"] or 0))
-    store.publish(apply_changes(store.read(current), changes, embedder), current + 1,
-                  {"embedder": embedder.name, "last_applied_version": applied})
+    count = meta["count"]
+    touched = changes.groupBy(id_bucket(count).alias("bucket")).agg(F.max("commit_version").alias("m")).toPandas()
+    applied = max([int(meta.get("last_applied_version", 0)), *touched["m"].dropna().astype(int)])
+    state = store.read_buckets(current, touched["bucket"].astype(str).tolist())
+    store.publish_buckets(apply_changes(state, changes, embedder), current + 1,
+                          {"embedder": embedder.name, "last_applied_version": applied}, count, current)
     return index_rows(store.read())

@@ -8,6 +8,10 @@ so readers see a version whole or not at all, and a failed attempt is simply
 an unpublished folder that readers ignore. Paths go through the Hadoop
 FileSystem API, so the same code works on a local disk, HDFS or an object
 store.
+
+A large table that changes a little at a time is kept in buckets by id. A
+version then writes only the buckets that changed and names the folders of
+earlier versions for all others.
 """
 
 from __future__ import annotations
@@ -15,11 +19,17 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 META = "_meta.json"
 
 
+def id_bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(count))
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,19 +77,46 @@ class VersionedTable:
         version = self.latest() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no published version under {self.root}")
-        return self.spark.read.parquet(self.version_dir(version))
+        parts = self.meta(version).get("buckets")
+        return self.spark.read.parquet(self.version_dir(version)) if parts is None else self.read_buckets(version, list(parts))
+
+    def read_buckets(self, version: int, buckets: list[str]) -> DataFrame:
+        """The rows of some buckets of a version that ``publish_buckets`` wrote; all of its columns, whatever buckets there are."""
+        meta = self.meta(version)
+        schema = T.StructType.fromJson(meta["schema"])
+        paths = [f"{self.root}/{meta['buckets'][b]}" for b in buckets if b in meta["buckets"]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def publish(self, df: DataFrame, version: int, meta: dict) -> bool:
         """Write ``df`` as ``version``; returns False when that version is already published."""
         if version in self.versions():
             return False
-        folder = f"v={version:012d}.{uuid.uuid4().hex}"
+        folder = self._new_folder(version)
         df.write.parquet(f"{self.root}/{folder}")
+        return self._finish(folder, version, meta)
+
+    def publish_buckets(self, df: DataFrame, version: int, meta: dict, count: int, based_on: int | None = None) -> bool:
+        """Write ``df`` as ``version`` in ``count`` buckets by ``id``; buckets without rows in it stay as in ``based_on``."""
+        if version in self.versions():
+            return False
+        folder = self._new_folder(version)
+        df.withColumn("bucket", id_bucket(count)).repartition(count, "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder))]
+        written = {n.removeprefix("bucket="): f"{folder}/{n}" for n in names if n.startswith("bucket=")}
+        before = {} if based_on is None else self.meta(based_on)["buckets"]
+        return self._finish(folder, version, {**meta, "buckets": before | written, "count": count, "schema": df.schema.jsonValue()})
+
+    @staticmethod
+    def _new_folder(version: int) -> str:
+        return f"v={version:012d}.{uuid.uuid4().hex}"
+
+    def _finish(self, folder: str, version: int, meta: dict) -> bool:
         tmp = self._path(folder, f"{META}.tmp")
         out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps({**meta, "version": version}).encode("utf-8")))
         finally:
             out.close()
-        self._fs.rename(tmp, self._path(folder, META))
+        if not self._fs.rename(tmp, self._path(folder, META)):
+            raise OSError(f"could not publish version {version} under {self.root}")
         return True

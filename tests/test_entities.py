@@ -167,3 +167,14 @@ def test_an_index_is_built_synced_and_searched_by_the_callers_model(spark, tmp_p
     assert {(r.master_id, r.name) for r in hits.collect()} == {(1, "Poco"), (2, "Banana")}
     with pytest.raises(index.EmbedderMismatch):
         index.search_index(spark, root)
+
+
+def test_one_change_writes_one_bucket(spark, tmp_path):
+    root = str(tmp_path / "ix")
+    index.build_index(spark, _ents(spark, [(i, f"Name {i}") for i in range(200)]), root)
+    store = VersionedTable(spark, root)
+    got = {r.id: r.name for r in index.sync_index(spark, root, _changes(spark, [(7, "Seven", "update_postimage", 1)])).collect()}
+    assert got == {i: "Seven" if i == 7 else f"Name {i}" for i in range(200)}
+    before, after = store.meta(0)["buckets"], store.meta(1)["buckets"]
+    assert len(before) == len(after) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert store.read_buckets(1, [b for b in before if before[b] != after[b]]).count() < 60
