@@ -27,12 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import setlinks, wordhash
 from riskloom.llm.wordhash import U64, KeySet, mix
-from riskloom.sources.tables import stored, stored_for_now
+from riskloom.sources.tables import stored
 
 SMALLEST_COMMON_PART = 4  # common shingles that a part must hold to make a list
 OWN_SHARE = 0.5  # sets with at least this share of uncommon shingles are listed by those
@@ -222,12 +222,14 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 def close_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component): sets that share a list and may link by their sketches, transitively."""
-    with stored_for_now(signatures(docs, words, percent, lists=True).select("sig", "node"), "listed") as listed:
-        # Lists with the same sets are compared once.
-        shared = stored(listed.groupBy("sig").agg(
-            F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("component")).where(
-            "low != high").select("sig", "component"), "shared")
-        members = stored(listed.join(setlinks.copied_if_small(shared), "sig").select("component", "node").distinct(), "members")
+    # Nearly all lists have one set, and go before anything is written.
+    of_list = Window.partitionBy("sig").orderBy("node")
+    listed = signatures(docs, words, percent, lists=True).select(
+        "sig", "node", F.lag("node").over(of_list).alias("before"), F.lead("node").over(of_list).alias("after"))
+    listed = stored(listed.where("before != node OR after != node").select("sig", "node"), "listed")
+    # Lists with the same sets are compared once.
+    shared = listed.distinct().groupBy("sig").agg(F.bit_xor(F.xxhash64("node")).alias("component"))
+    members = stored(listed.join(shared, "sig").select("component", "node").distinct(), "members")
     cells = setlinks.cells(members, F.lit(BUCKETS)).withColumn("copies", F.lit(1).cast("long"))
     close = setlinks.verified_links(cells.join(stored(sketches(docs, words), "sketches"), "node"), percent, sketches=True)
     return setlinks.connected_components(stored(close.where("node != root").select("node", "root").distinct(), "close"), "node", "root")
