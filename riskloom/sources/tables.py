@@ -7,8 +7,6 @@ declared schema so column pruning and filter pushdown reach the Parquet scan.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,17 +57,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like ``stored``, for a large table that only the steps within the ``with`` block read; its folder then goes."""
-    spark = df.sparkSession
-    path = work_path(spark, "stored", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    yield spark.read.schema(df.schema).parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
     """A catalog table by (up to three-part) name, keeping only ``columns`` so the scan reads just those."""
     df = spark.table(name)
