@@ -24,6 +24,8 @@ from riskloom.functions.vocab import ASSET_ALIASES, ASSET_LABELS, LEGAL_WORDS, N
 from riskloom.operators import resolution
 from riskloom.operators.search import StoredIndex
 from riskloom.operators.triage import analysis_stamp, risk_priority
+from riskloom.sources.schemas import NEWS_REPLIES as REPLIES
+from riskloom.sources.tables import stored
 
 Model = Callable[[list[str]], list[str]]
 CALLS = "prompt_hash string, prompt string, reply string, error string"
@@ -168,6 +170,51 @@ def news_triage_with_model(headlines: DataFrame, model: Model, record: str, as_o
     return joined.withColumn("risk_priority", risk_priority()).withColumn("analysis_timestamp", analysis_stamp(as_of))
 
 
+def triage_catch_up(headlines: DataFrame, replies: DataFrame, model: Model, log: str, at_once: int = PROMPTS_AT_ONCE) -> DataFrame:
+    """Triage from recorded replies, asking ``model`` only the questions that have no valid reply yet.
+
+    ``headlines`` has one row per ``headline_id``. New replies are appended to the folder ``log`` as rows like those of
+    ``replies``, and count from then on: a later run over the same log asks only what is still owed. Each text is sent once,
+    in rounds of about ``at_once`` that are saved as they end. Failed calls are logged with their error and
+    leave NULL. ``asked`` counts the answers of a row that this run got from the model.
+    """
+    spark = headlines.sparkSession
+    columns = [f.name for f in REPLIES]
+    spark.createDataFrame([], REPLIES).write.mode("append").parquet(log)  # so that there is a table to read
+
+    def recorded() -> DataFrame:
+        return replies.select(*columns).unionByName(spark.read.schema(REPLIES).parquet(log))
+
+    def next_id() -> int:
+        return (recorded().agg(F.max("reply_id")).first()[0] or 0) + 1
+
+    first = next_id()
+
+    def answered() -> DataFrame:
+        valid = recorded().where(R.triage_problem("task", "reply").isNull())
+        latest = {t: F.max_by(F.struct("reply", (F.col("reply_id") >= first).cast("int").alias("new")),
+                              F.when(F.col("task") == t, F.struct("replied_at", "reply_id"))).alias(t) for t in ("relevance", "asset")}
+        chosen = valid.groupBy("headline_id").agg(*latest.values())
+        known = headlines.select("headline_id", "headline").join(chosen, "headline_id", "left").withColumn(
+            "is_relevant", R.relevance_flag("relevance.reply"))
+        relevant = F.coalesce(F.col("is_relevant") == 1, F.lit(False))
+        return known.select(
+            "headline_id", "headline", "is_relevant", F.when(relevant, R.asset_label("asset.reply")).otherwise(SKIPPED).alias("exposure_asset"),
+            (F.coalesce("relevance.new", F.lit(0)) + F.when(relevant, F.coalesce("asset.new", F.lit(0))).otherwise(0)).alias("asked"))
+
+    for task, instruction, lacking in (("relevance", RELEVANCE_INSTRUCTION, "is_relevant IS NULL"), ("asset", ASSET_INSTRUCTION, "exposure_asset IS NULL")):
+        owed = stored(answered().where(lacking).where("headline IS NOT NULL").select("headline_id", "headline"), "owed")
+        rounds = math.ceil(owed.count() / at_once)
+        for r in range(rounds):
+            part = owed.where(F.pmod(F.xxhash64("headline"), F.lit(rounds)) == r)
+            texts = part.select("headline").distinct().withColumn("r", structured_infer(F.concat(F.lit(instruction), F.col("headline")), model))
+            part.join(texts, "headline").select(
+                (F.lit(next_id()) + F.monotonically_increasing_id()).alias("reply_id"), "headline_id", F.lit(task).alias("task"),
+                F.lit(getattr(model, "__name__", type(model).__name__)).alias("model"), "r.reply", "r.error",
+                F.current_timestamp().alias("replied_at")).write.mode("append").parquet(log)
+    return answered().select("headline_id", "headline", "is_relevant", "exposure_asset", risk_priority().alias("risk_priority"), "asked")
+
+
 def resolve_with_model(masters: DataFrame, index: DataFrame | StoredIndex, model: Model, record: str, k: int = 5) -> DataFrame:
     """Search candidates, then let ``model`` judge them, once for each distinct name; none without candidates is sent.
 

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import is_blank
+from riskloom.functions.text import is_blank, is_relevant_by_rules
 
 
 def _pipeline(num_features: int = 1 << 16) -> Pipeline:
@@ -61,3 +61,18 @@ def held_out_accuracy(model: PipelineModel, held_out: DataFrame) -> float:
         ((vector_to_array("probability")[1] >= 0.5).cast("double") == F.col("label")).cast("double").alias("ok")
     )
     return float(pred.agg(F.avg("ok")).first()[0] or 0.0)
+
+
+def missed_relevance_terms(headlines: DataFrame) -> DataFrame:
+    """(word, missed, irrelevant, share) for the words of relevant headlines that the default rules flag 0.
+
+    A word is a run of letters of any script. ``missed`` counts the headlines with the word that people called relevant,
+    ``irrelevant`` those that they did not, and ``share`` is the part of the first in both.
+    """
+    passed_over = headlines.where(F.col("relevant").isin(0, 1) & (is_relevant_by_rules("headline") == 0)).select(
+        "headline_id", "relevant", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("headline"), F.lit(r"\p{L}+"), 0))).alias("word"))
+    # First per word and headline: a word that a third of all headlines hold is then only counted.
+    per_headline = passed_over.where("headline_id IS NOT NULL").groupBy("word", "headline_id").agg(
+        F.max("relevant").alias("missed"), (1 - F.min("relevant")).alias("irrelevant"))
+    counts = per_headline.groupBy("word").agg(F.sum("missed").alias("missed"), F.sum("irrelevant").alias("irrelevant"))
+    return counts.where("missed > 0").withColumn("share", F.col("missed") / (F.col("missed") + F.col("irrelevant")))

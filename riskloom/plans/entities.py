@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import is_blank
 from riskloom.operators import entities as E
-from riskloom.operators import graph, index, resolution, search, vectors
+from riskloom.functions.vocab import LEGAL_WORDS
+from riskloom.operators import graph, index, other_names, resolution, search, vectors
 from riskloom.session import work_path
 from riskloom.sources.tables import read_table
 from riskloom.sources.versioned import VersionedTable
@@ -218,6 +219,12 @@ def resolution_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return resolution.accuracy(read_table(spark, root, "member_registry"), read_table(spark, root, "entities"), search_index(spark, root))
 
 
+def resolution_by_other_names(spark: SparkSession, root: str) -> DataFrame:
+    """Requested names that are a company's former name or abbreviation, which name search misses."""
+    entities, changes = (read_table(spark, root, t).select("id", "name") for t in ("entities", "entity_changes"))
+    return other_names.resolve_by_other_names(_masters(spark, root), _current_state(spark, root), entities.unionByName(changes))
+
+
 def entity_duplicate_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Components of close-name pairs (rule score 3 or more) among each entity's k nearest others."""
     ix = search_index(spark, root)
@@ -278,3 +285,25 @@ SELECT coalesce(n.id, o.id) AS id,
 FROM (SELECT id, name FROM entities) o FULL OUTER JOIN ({ENTITY_CURRENT_STATE_SQL}) n ON o.id = n.id
 WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name
 """
+
+
+def _duck_norm(name: str) -> str:
+    return f"nullif(trim(regexp_replace(lower({name}), '[^a-z0-9]+', ' ', 'g')), '')"
+
+
+RESOLUTION_BY_OTHER_NAMES_SQL = f"""
+WITH now AS (SELECT DISTINCT id, {_duck_norm('name')} AS norm FROM ({ENTITY_CURRENT_STATE_SQL}) WHERE {_duck_norm('name')} IS NOT NULL),
+asked AS (SELECT master_id, {_duck_norm('master_entity')} AS norm FROM master_names),
+former AS (SELECT DISTINCT o.norm AS alias, now.norm, now.id
+           FROM (SELECT id, {_duck_norm('name')} AS norm FROM entities UNION SELECT id, {_duck_norm('name')} FROM entity_changes) o
+           JOIN now ON now.id = o.id AND now.norm <> o.norm),
+core AS (SELECT id, norm, trim(regexp_replace(' ' || norm, '( ({'|'.join(LEGAL_WORDS)}))+$', '')) AS words FROM now),
+short AS (SELECT regexp_replace(words, '([^ ])[^ ]* ?', '\\1', 'g') AS alias, norm, id FROM core WHERE contains(words, ' ')),
+found AS (
+  SELECT master_id, 'former_name' AS via, former.norm, former.id FROM asked JOIN former ON former.alias = asked.norm
+  UNION ALL
+  SELECT master_id, 'abbreviation', short.norm, short.id FROM asked JOIN short ON short.alias = replace(asked.norm, ' ', '')
+  WHERE asked.norm NOT IN (SELECT alias FROM former))
+SELECT master_id, via, count(DISTINCT norm) AS companies, CASE WHEN count(DISTINCT norm) = 1 THEN min(id) END AS entity_id
+FROM found WHERE master_id NOT IN (SELECT master_id FROM asked WHERE norm IN (SELECT norm FROM now)) GROUP BY master_id, via
+"""

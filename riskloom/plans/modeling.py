@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import inference, learning, resolution, triage
+from riskloom.operators import inference, learning, quality, resolution, triage
 from riskloom.plans.entities import search_index
 from riskloom.session import work_path
 from riskloom.sources.tables import read_table, save_overwrite
@@ -51,6 +51,17 @@ def news_triage_with_model(spark: SparkSession, root: str, model: inference.Mode
     return save_overwrite(out, work_path(spark, "tables", "headlines_risk_analysis_model"))
 
 
+def triage_catch_up(spark: SparkSession, root: str, model: inference.Model | None = None, log: str | None = None) -> DataFrame:
+    """Finish a half-answered triage and save it as ``headlines_risk_analysis_complete``.
+
+    Give the ``log`` of an earlier run by name to go on from its replies.
+    """
+    current = quality.headline_current(read_table(spark, root, "headlines"))
+    out = inference.triage_catch_up(current, read_table(spark, root, "news_replies"), model or inference.RuleModel(),
+                                    work_path(spark, "tables", "reply_log", log or uuid.uuid4().hex))
+    return save_overwrite(out, work_path(spark, "tables", "headlines_risk_analysis_complete"))
+
+
 def entity_resolution_with_model(spark: SparkSession, root: str, model: inference.Model | None = None,
                                  record: str | None = None) -> DataFrame:
     """Resolution judged by ``model``, which is asked once per distinct name and, with a ``record``, once ever."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import exposure_history, impact, monitoring, resolution, triage
+from riskloom.operators import company_risk, exposure_history, impact, monitoring, resolution, triage
+from riskloom.plans.entities import search_index
 from riskloom.plans.impact import DUCK_POSITIONS, DUCK_WINDOW_NEWS, Window_
 from riskloom.plans.news import DUCK_CHECKED_REPLIES, DUCK_TRIAGED
 from riskloom.sources.tables import read_catalog_table, read_table, save_overwrite, stage_view
@@ -38,6 +39,21 @@ def member_exposure_breach(spark: SparkSession, root: str, window: Window_ = imp
         read_table(spark, root, "member_limits"), window[1])
 
 
+def limit_breach_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each clearing member's exposure was above the limit then in force, and by how much at worst."""
+    return exposure_history.limit_breach_periods(
+        read_table(spark, root, "exposures"), read_table(spark, root, "position_history"), read_table(spark, root, "member_limits"))
+
+
+def requested_company_exposure(spark: SparkSession, root: str, window: Window_ = impact.DEFAULT_WINDOW) -> DataFrame:
+    """Requested company names answered with the exposure of the members that are this company."""
+    masters = read_table(spark, root, "master_names").select("master_id", "master_entity")
+    resolved = resolution.resolve(masters, search_index(spark, root)).select("master_id", "master_entity", "resolution_result.*")
+    return company_risk.company_exposure(
+        resolved, read_table(spark, root, "entities"), read_table(spark, root, "member_registry"), read_table(spark, root, "exposures"),
+        impact.in_window(_triaged(spark, root), window))
+
+
 def market_risk_report(spark: SparkSession, headlines: str, exposures: str, folder: str,
                        analysis_table: str = "headlines_risk_analysis", report_table: str = "market_risk_report") -> DataFrame:
     """From two catalog tables to a saved report: per member and asset, which news hits how much exposure.
@@ -143,3 +159,23 @@ held AS (SELECT member_lei, asset_key, count(*) AS positions, CAST(sum(exposure_
 SELECT member_lei, asset_key AS exposure_asset, member_name, headlines, headline_id, headline, published_at, positions, exposed_value
 FROM held JOIN hits USING (asset_key) JOIN latest USING (asset_key) JOIN names USING (member_lei)
 """
+
+LIMIT_BREACH_PERIODS_SQL = """
+WITH held AS (SELECT DISTINCT position_id, member_lei FROM exposures WHERE member_lei IS NOT NULL),
+steps AS (SELECT position_id, valid_from AS t, arg_max(coalesce(exposure_value, 0), change_id) AS value
+          FROM position_history WHERE valid_from IS NOT NULL GROUP BY ALL),
+limits AS (SELECT member_lei, valid_from AS t, arg_max(struct_pack(amount := exposure_limit), limit_id).amount AS amount
+           FROM member_limits WHERE valid_from IS NOT NULL AND member_lei IS NOT NULL GROUP BY ALL),
+instants AS (SELECT member_lei, t FROM steps JOIN held USING (position_id) UNION SELECT member_lei, t FROM limits),
+asked AS (SELECT i.member_lei, i.t, h.position_id FROM instants i LEFT JOIN held h ON h.member_lei = i.member_lei),
+exposure AS (SELECT a.member_lei, a.t, coalesce(sum(s.value), 0) AS value
+             FROM asked a ASOF LEFT JOIN steps s ON a.position_id = s.position_id AND a.t >= s.t GROUP BY ALL),
+state AS (SELECT e.member_lei, e.t, e.value - l.amount AS excess, coalesce(e.value > l.amount, false) AS above
+          FROM exposure e ASOF LEFT JOIN limits l ON e.member_lei = l.member_lei AND e.t >= l.t),
+runs AS (SELECT *, lead(t) OVER (PARTITION BY member_lei ORDER BY t) AS following,
+                row_number() OVER (PARTITION BY member_lei ORDER BY t) - row_number() OVER (PARTITION BY member_lei, above ORDER BY t) AS run
+         FROM state)
+SELECT member_lei, min(t) AS breach_start, arg_max(struct_pack(f := following), t).f AS breach_end,
+       CAST(max(excess) AS DECIMAL(28, 2)) AS max_excess
+FROM runs WHERE above GROUP BY member_lei, run
+"""

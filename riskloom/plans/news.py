@@ -168,6 +168,36 @@ def near_duplicate_headlines(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_pairs(read_table(spark, root, "headlines").select("headline"))
 
 
+def news_stories(spark: SparkSession, root: str, max_gap_seconds: int = 7200) -> DataFrame:
+    """Re-sent, syndicated and reworded headlines as stories, with who published each first."""
+    from riskloom.operators import stories
+
+    return stories.news_stories(read_table(spark, root, "headlines"), max_gap_seconds)
+
+
+def missed_relevance_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words that could be added to the word lists, as they mark relevant headlines that the default rules miss."""
+    from riskloom.operators import learning
+
+    return learning.missed_relevance_terms(read_table(spark, root, "headlines"))
+
+
+def reply_schema_check(spark: SparkSession, root: str, schemas: dict[str, str] | None = None) -> DataFrame:
+    """Everything that recorded replies break in the JSON schema of their kind: ``relevance``, ``asset`` or ``match``.
+
+    Kinds missing in ``schemas`` are held to the default ones.
+    """
+    from riskloom.functions import replies as R
+
+    of = {**R.DEFAULT_SCHEMAS, **(schemas or {})}
+    news = read_table(spark, root, "news_replies").where(F.col("task").isin("relevance", "asset")).select(
+        F.col("task").alias("kind"), "reply_id",
+        F.when(F.col("task") == "relevance", R.reply_problems("reply", of["relevance"])).otherwise(
+            R.reply_problems("reply", of["asset"])).alias("problems"))
+    return news.unionByName(read_table(spark, root, "match_replies").select(
+        F.lit("match").alias("kind"), "reply_id", R.reply_problems("reply", of["match"]).alias("problems")))
+
+
 CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
@@ -369,3 +399,36 @@ SELECT CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS day, exposure_asset, cou
 FROM ({DUCK_TRIAGED}) WHERE is_relevant = 1 AND published_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+MISSED_RELEVANCE_TERMS_SQL = f"""
+SELECT word, count(DISTINCT headline_id) FILTER (WHERE relevant = 1) AS missed,
+       count(DISTINCT headline_id) FILTER (WHERE relevant = 0) AS irrelevant,
+       count(DISTINCT headline_id) FILTER (WHERE relevant = 1)
+       / (count(DISTINCT headline_id) FILTER (WHERE relevant = 1) + count(DISTINCT headline_id) FILTER (WHERE relevant = 0)) AS share
+FROM (SELECT headline_id, relevant, unnest(regexp_extract_all(lower(headline), '\\p{{L}}+')) AS word
+      FROM headlines WHERE relevant IN (0, 1) AND {DUCK_FLAG} = 0)
+GROUP BY word HAVING missed > 0
+"""
+
+TRIAGE_CATCH_UP_SQL = f"""
+WITH current AS (
+  SELECT headline_id, arg_max(struct_pack(h := headline), struct_pack(t := received_at, given := headline IS NOT NULL, h := coalesce(headline, ''))).h AS headline
+  FROM headlines GROUP BY headline_id),
+valid AS (
+  SELECT headline_id, task, arg_max(json_extract_string(j, k), struct_pack(t := replied_at, r := reply_id)) AS answer
+  FROM ({DUCK_CHECKED_REPLIES}) WHERE problem IS NULL GROUP BY headline_id, task),
+first AS (
+  SELECT c.*, coalesce(CAST(r.answer AS INTEGER), {DUCK_FLAG}) AS is_relevant, a.answer AS label,
+         CAST(r.answer IS NULL AND headline IS NOT NULL AS INTEGER) AS asked
+  FROM current c LEFT JOIN valid r ON r.headline_id = c.headline_id AND r.task = 'relevance'
+                 LEFT JOIN valid a ON a.headline_id = c.headline_id AND a.task = 'asset'),
+second AS (
+  SELECT headline_id, headline, is_relevant,
+         CASE WHEN is_relevant = 1 THEN coalesce(label, CASE WHEN headline IS NOT NULL THEN {DUCK_LABEL} END) ELSE 'N/A' END AS exposure_asset,
+         asked + CASE WHEN is_relevant = 1 AND label IS NULL AND headline IS NOT NULL THEN 1 ELSE 0 END AS asked
+  FROM first)
+SELECT headline_id, headline, is_relevant, exposure_asset,
+       CASE WHEN is_relevant = 1 AND exposure_asset NOT IN ('None', 'N/A') THEN 'HIGH_PRIORITY'
+            WHEN is_relevant = 1 AND exposure_asset IS NOT NULL THEN 'MEDIUM_PRIORITY' ELSE 'LOW_PRIORITY' END AS risk_priority, asked
+FROM second
+"""

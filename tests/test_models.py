@@ -143,3 +143,43 @@ def test_names_are_judged_once_each(spark, tmp_path):
         verdicts = {r.master_id: r.resolution_result.best_match for r in got.collect()}
         assert verdicts == {1: "larkmoor shipping", 2: "larkmoor shipping", 3: "no_matching", 4: "no_candidates"}
     assert len(Logged(tmp_path / "calls").asked()) == 2
+
+
+def test_catch_up_asks_only_what_is_owed_and_goes_on_after_failures(spark, tmp_path):
+    asked = str(tmp_path / "asked")
+    os.mkdir(asked)
+
+    class Model(inference.RuleModel):
+        def __init__(self, broken):
+            self.broken = broken
+
+        def __call__(self, prompts):
+            if any(self.broken and p.endswith("again") for p in prompts):
+                raise TimeoutError("made-up failure")
+            for p in prompts:
+                open(f"{asked}/{uuid.uuid4().hex}", "w").close()
+            return super().__call__(prompts)
+
+    headlines = spark.createDataFrame(
+        [(1, "DAX falls"), (2, "Oil falls again"), (3, None), (4, "DAX falls"), (5, "Cats purr"), (6, "Bunds rise")], "headline_id long, headline string")
+    # Made-up replies: a valid one that differs from the rules, a broken one, one for a headline that never came.
+    replies = spark.createDataFrame(
+        [(7, 1, "relevance", "m", '{"relevant": "0"}', None, None), (8, 6, "relevance", "m", '{"relevant": 1}', None, None),
+         (9, 99, "relevance", "m", '{"relevant": "1"}', None, None)], inference.REPLIES)
+    log = str(tmp_path / "log")
+
+    def run(broken):
+        out = inference.triage_catch_up(headlines, replies, Model(broken), log)
+        return {r.headline_id: (r.is_relevant, r.exposure_asset, r.risk_priority, r.asked) for r in out.collect()}
+
+    first = {1: (0, "N/A", "LOW_PRIORITY", 0), 2: (None, "N/A", "LOW_PRIORITY", 0), 3: (None, "N/A", "LOW_PRIORITY", 0),
+             4: (1, "DAX", "HIGH_PRIORITY", 2), 5: (0, "N/A", "LOW_PRIORITY", 1), 6: (1, "Bund_Futures", "HIGH_PRIORITY", 2)}
+    assert run(broken=True) == first
+    assert len(os.listdir(asked)) == 5
+    done = {k: (*v[:3], 0) for k, v in first.items()} | {2: (1, "Oil", "HIGH_PRIORITY", 2)}
+    assert run(broken=False) == done
+    assert len(os.listdir(asked)) == 7
+    assert run(broken=False) == {k: (*v[:3], 0) for k, v in done.items()}
+    assert len(os.listdir(asked)) == 7
+    ids = [r.reply_id for r in spark.read.parquet(log).collect()]
+    assert len(ids) == len(set(ids)) and min(ids) > 9

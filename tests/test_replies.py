@@ -103,3 +103,16 @@ def test_replies_are_held_to_any_schema(spark):
     assert [g[0] and tuple(g[0]) for g in got] == list(rows.values())
     with pytest.raises(ValueError, match="pattern"):
         R.reply_problem("r", {"type": "object", "pattern": "x"})
+
+
+def test_all_broken_rules_of_a_schema_are_listed(spark):
+    schema = """{"type": "object", "required": ["label", "score"], "properties": {
+        "label": {"type": "string", "enum": ["up", "down"]}, "score": {"type": "integer", "minimum": 1, "maximum": 5}, "note": {"type": "string"}}}"""
+    cases = [  # made-up replies
+        (None, ["call_failed"]), ("", ["invalid_json"]), ('{"label": "up"', ["invalid_json"]), ("[1]", ["type"]), ("null", ["type"]),
+        (' {"label": "up", "score": 4.0, "more": []}\n', []), ("{}", ["label:required", "score:required"]),
+        ('{"label": "flat", "score": 9}', ["label:enum", "score:maximum"]), ('{"label": 1, "score": 0, "note": null}', ["label:type", "note:type", "score:minimum"]),
+        ('{"label": "down", "score": "9"}', ["score:type"]), ('{"label": "down", "score": 4.5}', ["score:type"]), ('{"label": "down", "score": 1e0}', [])]
+    df = spark.createDataFrame([(i, r) for i, (r, _) in enumerate(cases)], "i int, reply string")
+    got = {r.i: r.p for r in df.select("i", R.reply_problems("reply", schema).alias("p")).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
