@@ -21,7 +21,7 @@ from riskloom.llm import wordhash
 from riskloom.llm.wordhash import U64, KeySet
 
 UNKNOWN = "und"
-LONGEST_WORD = 32  # longer runs of letters are cut, so that tables of words stay small
+LONG_RUN = 64  # longer runs of letters are worked through one by one, shorter ones many at a time
 RESCALED = 8  # letters after which probabilities are scaled to 1 again, so that they stay above the smallest float
 CACHED_WORDS = 400_000
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -74,11 +74,26 @@ class Segmenter:
                     rows = np.flatnonzero(found >= 0)
                     yield start, length, rows, found[rows]
 
+    def pieces_along(self, run: str) -> Iterator[np.ndarray]:
+        """For slices of one long run: a row per letter with the piece of each length that starts there.
+
+        ``len(self)`` stands for a letter outside the vocabulary and ``len(self) + 1`` for no piece.
+        """
+        for a in range(0, len(run), 10_000):
+            part = run[a:a + 10_000 + self.longest - 1]
+            codes = (np.frombuffer(part.encode("utf-32-le"), dtype=np.uint32).astype(U64) + U64(1)) * U64(0xD6E8FEB86659FD93)
+            out = np.full((len(part), self.longest), len(self) + 1)
+            key = np.zeros(len(part) + 1, dtype=U64)
+            for length in range(1, min(self.longest, len(part)) + 1):
+                key = key[:-1] * _STEP + codes[length - 1:]
+                found = self.keys.find(key)
+                out[:len(key), length - 1] = np.where(found < 0, len(self) + (length > 1), found)
+            yield out[:10_000]
+
 
 def _runs(words: list[str]) -> tuple[list[str], np.ndarray]:
     """The runs of letters in each word, from long to short, and which word each is of."""
-    runs = [(r[a:a + LONGEST_WORD], i) for i, w in enumerate(words) for r in LETTERS.findall(w.lower())
-            for a in range(0, len(r), LONGEST_WORD)]
+    runs = [(r, i) for i, w in enumerate(words) for r in LETTERS.findall(w.lower())]
     runs.sort(key=lambda x: -len(x[0]))
     return [r for r, _ in runs], np.array([i for _, i in runs], dtype=np.int64)
 
@@ -106,6 +121,11 @@ def train(docs: DataFrame, pieces: list[str]) -> tuple[list[str], np.ndarray]:
                 counts = more
             runs, owner = _runs(strings)
             total = np.zeros((len(names), len(segments) + 1))
+            long = sum(len(r) > LONG_RUN for r in runs)
+            for run, of in zip(runs[:long], owner):
+                for found in segments.pieces_along(run):
+                    total += np.outer(counts[:, of], np.bincount(found.ravel(), minlength=len(segments) + 2)[:-1])
+            runs, owner = runs[long:], owner[long:]
             for _, _, rows, found in segments.pieces_at(runs):
                 for k in range(len(names)):
                     total[k] += np.bincount(found % (len(segments) + 1), counts[k, owner[rows]], len(segments) + 1)
@@ -123,23 +143,51 @@ def train(docs: DataFrame, pieces: list[str]) -> tuple[list[str], np.ndarray]:
     return langs, counts / counts.sum(axis=0)
 
 
+def _long_run_score(segments: Segmenter, chances: np.ndarray, run: str) -> np.ndarray:
+    """Log-probability of one run of letters in each language."""
+    chances = np.vstack([chances, np.zeros(chances.shape[1])])
+    ahead = np.zeros((segments.longest + 1, chances.shape[1]))  # from the present position on
+    ahead[0], scales, at = 1, np.zeros(chances.shape[1]), 0
+    for found in segments.pieces_along(run):
+        for row in found:
+            if at % RESCALED == 0:
+                scale = ahead[0].copy()
+                ahead /= scale
+                scales += np.log(scale)
+            ahead[1:] += ahead[0] * chances[row]
+            ahead[:-1] = ahead[1:]
+            ahead[-1] = 0
+            at += 1
+    return np.log(ahead[0]) + scales
+
+
 def word_scores(segments: Segmenter, chances: np.ndarray, words: list[str]) -> np.ndarray:
     """Log-probability of each word in each language, and in a last column how many letters it has."""
     out = np.zeros((len(words), chances.shape[1] + 1))
     runs, owner = _runs(words)
-    for a in range(0, len(runs), 20_000):
+    long = sum(len(r) > LONG_RUN for r in runs)
+    for run, of in zip(runs[:long], owner):
+        out[of] += np.append(_long_run_score(segments, chances, run), sum(map(str.isalpha, run)))
+    for a in range(long, len(runs), 20_000):
         part, of = runs[a:a + 20_000], owner[a:a + 20_000]
-        forward = np.zeros((len(part[0]) + 1, len(part), chances.shape[1]))
+        # A piece reaches no further than the longest one, so that many positions are kept at a time, however long a run is.
+        kept = segments.longest + 1
+        forward = np.zeros((kept, len(part), chances.shape[1]))
         forward[0] = 1
-        scales = np.zeros(forward.shape[1:])
+        scales, ends = np.zeros(forward.shape[1:]), np.zeros(forward.shape[1:])
+        going = len(part)
         for start, length, rows, found in segments.pieces_at(part):
-            if length == 1 and start and start % RESCALED == 0:
-                scale = forward[start, rows]
-                forward[start:start + segments.longest, rows] /= scale
-                scales[rows] += np.log(scale)
-            forward[start + length, rows] += forward[start, rows] * chances[found]
-        sizes = np.array([len(r) for r in part])
-        ends = np.log(forward[sizes, np.arange(len(part))]) + scales
+            if length == 1:
+                ends[len(rows):going] = forward[start % kept, len(rows):going]  # runs that have just ended
+                going = len(rows)
+                forward[(start - 1) % kept, :going] = 0
+                if start and start % RESCALED == 0:
+                    scale = forward[start % kept, :going].copy()
+                    forward[:, :going] /= scale
+                    scales[:going] += np.log(scale)
+            forward[(start + length) % kept, rows] += forward[start % kept, rows] * chances[found]
+        ends[:going] = forward[len(part[0]) % kept, :going]
+        ends = np.log(ends) + scales
         for k in range(chances.shape[1]):
             out[:, k] += np.bincount(of, ends[:, k], len(words))
         out[:, -1] += np.bincount(of, [sum(map(str.isalpha, r)) for r in part], len(words))

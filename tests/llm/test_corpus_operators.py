@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -44,6 +45,28 @@ def test_a_word_sums_all_segmentations():
     assert got == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
 
 
+def test_runs_of_any_length_are_summed_over_all_segmentations():
+    """Against a plain forward sum in numbers of unlimited range, for runs on both sides of every internal limit."""
+    pieces = ["a", "aaaa", "ab", "abc", "b", "bca", "ca", "cabca"]
+    segments, random = language.Segmenter(pieces), np.random.default_rng(1)
+    chances = random.dirichlet(np.ones(len(pieces) + 1), 2).T
+    number = {p: int(segments.keys.find(np.array([segments._key(p)], dtype=np.uint64))[0]) for p in pieces}
+
+    def summed(word, k):
+        forward = [Decimal(1)] + [Decimal(0)] * len(word)
+        for start in range(len(word)):
+            for length in range(1, segments.longest + 1):
+                piece = word[start:start + length]
+                if len(piece) == length and (length == 1 or piece in number):
+                    forward[start + length] += forward[start] * Decimal(float(chances[number.get(piece, -1), k]))
+        return float(forward[-1].ln())
+
+    words = ["".join(random.choice(list("abcd"), n)) for n in (1, 2, 7, 8, 9, 31, 32, 33, 63, 64, 65, 300, 10_003)]
+    got = language.word_scores(segments, chances, words)
+    assert np.allclose(got[:, :2], [[summed(w, k) for k in range(2)] for w in words], rtol=1e-12)
+    assert got[:, 2].tolist() == [len(w) for w in words]
+
+
 def test_long_words_of_very_rare_letters_keep_a_finite_score():
     segments = language.Segmenter(["a"])
     chances = np.array([[1 - 1e-15, 1 - 1e-12], [1e-15, 1e-12]])  # the last row is that of an unseen letter
