@@ -185,3 +185,21 @@ def test_search_of_an_empty_stored_index(spark, tmp_path):
     search.store_by_cluster(empty, f"{tmp_path}/ix")
     queries = spark.createDataFrame([(1, [1.0, 2.0])], "qid long, vec array<float>")
     assert search.knn_exact(queries, search.open_index(spark, f"{tmp_path}/ix", empty.schema)).count() == 0
+
+
+def test_copies_of_a_vector_are_compared_once():
+    vectors_ = np.repeat(np.eye(3, dtype=np.float32), [500, 1, 2], axis=0)
+    ids = np.arange(503)[::-1].copy()
+    group = search.Copies(vectors_, ids, k=4)
+    assert len(group.rows.vectors) == 3
+    q, at, similarity = group.hits(search.Rows(np.eye(3, dtype=np.float32)[:1]), np.array([0]), np.array([3]), np.array([-np.inf]), 4)
+    best = sorted(zip(-similarity, ids[at]))[:4]
+    assert len(at) <= 7 and [i for _, i in best] == [4, 5, 6, 7]  # 3 is the query's own
+
+
+def test_neighbours_within_a_table_of_vectors_of_two_lengths(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.integers(0, 4, 6 if i % 3 else 5).astype(float).tolist()) for i in range(90)] + [(90, None), (91, [0.0] * 6)]
+    table = spark.createDataFrame(rows, "id long, vec array<float>")
+    want = search.knn_exact(table.withColumnRenamed("id", "qid"), table, 4, True).collect()
+    assert sorted(map(tuple, search.knn_within(table, f"{tmp_path}/ix", 4).collect())) == sorted(map(tuple, want))
