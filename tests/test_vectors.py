@@ -203,3 +203,9 @@ def test_neighbours_within_a_table_of_vectors_of_two_lengths(spark, tmp_path):
     table = spark.createDataFrame(rows, "id long, vec array<float>")
     want = search.knn_exact(table.withColumnRenamed("id", "qid"), table, 4, True).collect()
     assert sorted(map(tuple, search.knn_within(table, f"{tmp_path}/ix", 4).collect())) == sorted(map(tuple, want))
+
+
+def test_approximate_neighbours_copy_no_vectors(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], "id long, vec array<float>")
+    plan = vectors.knn_self_approx(table, k=2)._jdf.queryExecution().toString()
+    assert "vec" not in plan.split("== Physical Plan ==")[1]
