@@ -107,9 +107,10 @@ def name_hits(names: DataFrame, index: DataFrame | search.StoredIndex, k: int =
     embedder = index.embedder if isinstance(index, search.StoredIndex) else vectors.TRIGRAMS
     queries = embedder.add(distinct.withColumnRenamed("name_norm", "name")).select(
         F.col("name").alias("qid"), F.col("embedding").alias("vec"))
-    if approx:
-        rows = index.rows if isinstance(index, search.StoredIndex) else index_for_search(index)
-        hits = vectors.knn_ivf(queries, rows, k=k, payload=["name"], nprobe=8)
+    if approx and isinstance(index, search.StoredIndex):
+        hits = search.knn_probed(queries, index, k=k, payload=["name"], probes=8)
+    elif approx:
+        hits = vectors.knn_ivf(queries, index_for_search(index), k=k, payload=["name"], nprobe=8)
     else:
         hits = search.knn_exact(queries, index_for_search(index), k=k, payload=["name"])
     return hits.withColumnRenamed("qid", "name_norm")
