@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import uuid
 
 from riskloom.operators.graph import connected_components
 
@@ -32,3 +34,15 @@ def test_components(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == _union_find(edges)
+
+
+def test_edges_are_computed_once(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def run(batches):
+        open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+        yield from batches
+
+    edges = spark.range(1, 4, 1, 1).selectExpr("id AS src", "id + 1 AS dst").mapInPandas(run, "src long, dst long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 1) for i in range(1, 5)}
+    assert len(os.listdir(folder)) == 1
