@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.llm import setlinks
-from riskloom.llm.ngram_join import jaccard_components
+from riskloom.llm.ngram_join import jaccard_components, sketches
 
 SCHEMA = "doc_id long, text string"
 
@@ -128,3 +128,11 @@ def test_common_passages_hide_no_links(spark):
     for words, percent in ((3, 90), (5, 80)):
         got = sorted(map(tuple, jaccard_components(docs, words, percent).collect()))
         assert got == brute_force(rows, words, percent)
+
+
+def test_sketches_take_a_byte_for_each_count_where_that_is_enough(spark):
+    short, long = (" ".join(f"w{i}" for i in range(n)) for n in (300, 30_000))
+    rows = sketches(spark.createDataFrame([(1, short), (2, long)], SCHEMA), 3).collect()
+    assert sorted(len(r["values"]) for r in rows) == [setlinks.BUCKETS, 4 * setlinks.BUCKETS]
+    sizes, shared = setlinks._common_counts(pa.chunked_array([[bytes(r["values"]) for r in rows]]))
+    assert sorted(sizes.tolist()) == [298, 29_998] and shared[0, 1] == shared[1, 0] == 298

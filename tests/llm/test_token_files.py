@@ -10,7 +10,7 @@ import zlib
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import wordhash
+from riskloom.llm import token_files, wordhash
 from riskloom.llm.token_files import document_digests, write_token_files
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -72,3 +72,19 @@ def test_forgotten_words_are_the_rare_ones():
     known = [learned[i] for i in kept]
     (w,) = wordhash.words(pa.array(["b x a"]))
     assert [known[i] for i in numbers.of(w, known.extend)] == ["b", "x", "a"]
+
+
+def test_new_words_reach_the_tokenizer_in_short_texts():
+    encoder = token_files.WordEncoder(VOCABULARY)
+    tokenizer, sizes = encoder.tokenizer, []
+
+    class Spy:
+        def encode(self, text, **options):
+            sizes.append(len(text.split()))
+            return tokenizer.encode(text, **options)
+
+    encoder.tokenizer = Spy()
+    text = " ".join(f"word{i}é" for i in range(5000))
+    (ids,) = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 5000 and max(sizes) <= 2048
