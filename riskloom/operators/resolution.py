@@ -132,6 +132,20 @@ def scored_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def close_names(index: search.StoredIndex, k: int = 5) -> DataFrame:
+    """(id, other_id, score): each row of the index with the ``k`` others nearest to it and their rule score.
+
+    Rows of one normalised name have the same vector, so each name is searched and scored once. One hit more than
+    ``k`` is enough for all of its rows, as a row only leaves out itself.
+    """
+    rows = index.rows.select("id", normalise_name("name").alias("name_norm"))
+    hits = scored_hits(name_hits(rows, index, k + 1))
+    lists = hits.groupBy("name_norm").agg(F.array_sort(F.collect_list(F.struct("rank", "id", "score"))).alias("hits"))
+    others = F.slice(F.filter("hits", lambda h: h["id"] != F.col("id")), 1, k)
+    return rows.join(lists, "name_norm").select("id", F.explode(others).alias("hit")).select(
+        "id", F.col("hit.id").alias("other_id"), F.col("hit.score").alias("score"))
+
+
 def verdict_per_name(scored: DataFrame) -> DataFrame:
     """Per normalised name: ordered candidate names and ids, and the winning candidate."""
     ordered = F.array_sort(F.collect_list(F.struct("rank", "name", "id")))

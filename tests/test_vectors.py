@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.operators import search, vectors
+from riskloom.operators import resolution, search, vectors
 from riskloom.plans import entities as plans
 from riskloom.sources.tables import read_table
 
@@ -209,3 +209,36 @@ def test_approximate_neighbours_copy_no_vectors(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], "id long, vec array<float>")
     plan = vectors.knn_self_approx(table, k=2)._jdf.queryExecution().toString()
     assert "vec" not in plan.split("== Physical Plan ==")[1]
+
+
+def test_runs_of_similar_rows_are_passed_over_without_losing_a_close_one():
+    rng = np.random.default_rng(2)
+    centres = np.repeat(rng.normal(size=(64, 24)), search.RUN_ROWS, axis=0)
+    rows = (centres + 0.05 * rng.normal(size=centres.shape))[rng.permutation(len(centres))]
+    part = search.similar_parts(vectors.unit(rows))
+    assert np.bincount(part).max() <= search.RUN_ROWS
+    rows, part = rows[np.argsort(part, kind="stable")], np.sort(part)
+    rows[5] = 0  # near nothing
+    group = search.Copies(rows, np.arange(len(rows)), 3, part)
+    queries = search.Rows(rows[::7])
+    q, at = group.close(queries.units, np.full(len(queries.units), 0.9), queries.error)
+    with np.errstate(invalid="ignore"):
+        want = np.argwhere(queries.units @ group.rows.units.T >= 0.9)
+    assert {tuple(x) for x in want.tolist()} <= set(zip(q.tolist(), at.tolist())) and len(q) < 1.1 * len(want)
+    bound = group.high @ np.maximum(queries.units, 0).T + group.low @ np.minimum(queries.units, 0).T
+    assert (bound >= 0.9).mean() < 0.3
+
+
+def test_each_row_leaves_only_itself_out_of_its_closest_names(spark, tmp_path, monkeypatch):
+    # Made-up company names for the test.
+    names = ["Larkmoor Shipping"] * 4 + ["LARKMOOR shipping", "Larkmoor Shiping", "Tarnwick Foods", "Tarnwick Foods Ltd", None, " "]
+    rows = vectors.embed(spark.createDataFrame(list(enumerate(names)), "id long, name string")).withColumnRenamed("embedding", "vec")
+    search.store_by_cluster(rows, f"{tmp_path}/ix")
+    index = search.open_index(spark, f"{tmp_path}/ix", rows.schema)
+    want = {(r.qid, r.id) for r in search.knn_exact(rows.withColumnRenamed("id", "qid"), rows, 3, True).collect()}
+    asked, knn_exact = [], search.knn_exact
+    monkeypatch.setattr(search, "knn_exact", lambda queries, *rest, **more: asked.append(queries.count()) or knn_exact(queries, *rest, **more))
+    got = {(r.id, r.other_id): r.score for r in resolution.close_names(index, 3).collect()}
+    assert set(got) == want and len(got) == 8 * 3
+    assert asked == [4]  # once for each different name
+    assert got[0, 1] == 5 and got[6, 7] == 4
