@@ -242,3 +242,14 @@ def test_each_row_leaves_only_itself_out_of_its_closest_names(spark, tmp_path, m
     assert set(got) == want and len(got) == 8 * 3
     assert asked == [4]  # once for each different name
     assert got[0, 1] == 5 and got[6, 7] == 4
+
+
+def test_recorded_vectors_are_searched_for_every_twentieth_entity(spark, sf001):
+    vectors_ = read_table(spark, sf001, "entity_vectors").where(
+        (F.col("model") == plans.DEFAULT_VECTOR_MODEL) & F.col("embedding").isNotNull()).dropDuplicates(["id"])
+    known = vectors_.join(read_table(spark, sf001, "entities").select("id"), "id", "left_semi").orderBy("id").collect()
+    ids, rows = [r.id for r in known], np.array([r.embedding for r in known])
+    asked = [i for i, x in enumerate(ids) if x % 20 == 0]
+    want = brute_top_k([ids[i] for i in asked], rows[asked], ids, rows, 1, exclude_self=True)
+    got = plans.entity_index_build_with_model(spark, sf001).collect()
+    assert {r.id: r.neighbor_id for r in got} == {q: hits[0][0] for q, hits in want.items()} and len(got) == len(asked)
