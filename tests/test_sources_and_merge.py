@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import merge
 from riskloom.sources import csv_files, schemas
 from riskloom.sources.tables import read_table
+from riskloom.sources.versioned import VersionedTable
 from tests.helpers import bag
 
 WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -96,3 +97,10 @@ def test_saving_again_replaces_rows_and_schema_under_one_name(spark, tmp_path):
     assert spark.table(name).columns == ["id", "y"] and [tuple(r) for r in spark.table(name).collect()] == [(3, 0.5)]
     assert sorted(tuple(r) for r in before.collect()) == [(1, "a"), (2, "b")]  # a reader that had begun
     spark.sql(f"DROP VIEW {name}")
+
+
+def test_each_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.publish_buckets(spark.range(400).repartition(3), 0, {}, 8)
+    tasks = [f.name.split("-")[1] for f in tmp_path.glob("t/v=*/bucket=*/part-*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 8

@@ -253,3 +253,13 @@ def test_recorded_vectors_are_searched_for_every_twentieth_entity(spark, sf001):
     want = brute_top_k([ids[i] for i in asked], rows[asked], ids, rows, 1, exclude_self=True)
     got = plans.entity_index_build_with_model(spark, sf001).collect()
     assert {r.id: r.neighbor_id for r in got} == {q: hits[0][0] for q, hits in want.items()} and len(got) == len(asked)
+
+
+
+def test_stored_vectors_are_read_as_bytes_in_their_own_precision(spark, tmp_path):
+    rows = np.random.default_rng(4).normal(size=(50, 6))
+    for kind, numpy_kind in (("float", np.float32), ("double", np.float64)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"id long, vec array<{kind}>")
+        search.store_by_cluster(table, f"{tmp_path}/{kind}")
+        stored = search.open_index(spark, f"{tmp_path}/{kind}", table.schema).rows.orderBy("id").collect()
+        assert (np.array([np.frombuffer(r.vec, dtype=numpy_kind) for r in stored]) == rows.astype(numpy_kind)).all()
