@@ -255,6 +255,12 @@ def test_recorded_vectors_are_searched_for_every_twentieth_entity(spark, sf001):
     assert {r.id: r.neighbor_id for r in got} == {q: hits[0][0] for q, hits in want.items()} and len(got) == len(asked)
 
 
+def test_both_states_of_a_changed_table_are_searched_by_cluster(spark, sf001, monkeypatch):
+    searched, knn_exact = [], search.knn_exact
+    monkeypatch.setattr(search, "knn_exact", lambda queries, index, *rest, **more: searched.append(index) or knn_exact(queries, index, *rest, **more))
+    plans.resolution_drift(spark, sf001)
+    assert [type(index) for index in searched] == [search.StoredIndex] * 2
+
 
 def test_stored_vectors_are_read_as_bytes_in_their_own_precision(spark, tmp_path):
     rows = np.random.default_rng(4).normal(size=(50, 6))
