@@ -7,6 +7,7 @@ import decimal
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,13 @@ def test_each_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
     table.publish_buckets(spark.range(400).repartition(3), 0, {}, 8)
     tasks = [f.name.split("-")[1] for f in tmp_path.glob("t/v=*/bucket=*/part-*.parquet")]
     assert len(tasks) == len(set(tasks)) == 8
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 8000, 1, 1).select(F.repeat(F.lit("ten bytes "), 300).alias("text"))
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 24_000_000 and max(found) < 9 << 20
